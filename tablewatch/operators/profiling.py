@@ -112,12 +112,13 @@ def column_metadata(spark: SparkSession, fields: Sequence[StructField]) -> DataF
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def column_stats(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Exact per-column statistics from one scan of ``df``.
+def value_counts(df: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFrame, list[tuple[str, DataType]]]:
+    """First stage of the profile: one row per group, column and distinct value, with its count.
 
-    Returns ``(_g1.., _ord, rows, nulls, distinct_count, min_value, max_value)``
-    with one row per group and column that has at least one row. ``group_cols``
-    lets one scan profile several logical tables, e.g. one per source file.
+    Returns ``(_g1.., _ord, _s1.._sT, _n)`` and the slot layout ``[(name, type)]``.
+    NULLs of a column form one row whose slots are all NULL. The result is also
+    the exact state an incremental profile keeps: merging two of them is a
+    union followed by a sum of ``_n``.
     """
     renamed, fields = _positional(df, group_cols)
     gcols = [f"_g{i}" for i in range(1, len(group_cols) + 1)]
@@ -133,16 +134,16 @@ def column_stats(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
         if key not in slots:
             slots[key] = (f"_s{len(slots) + 1}", dt)
         per_column.append((i, slots[key][0], expr))
-
-    slot_names = [name for name, _ in slots.values()]
     if not per_column:
         raise ValueError("a table without columns has nothing to profile")
+    layout = list(slots.values())
+    slot_names = [name for name, _ in layout]
 
     # One struct per column, gathered in an array and exploded: every struct
     # has the same slot layout, so the array is well typed.
     def row_for(i: int, slot: str | None, expr: Column | None) -> Column:
         fields_ = [F.lit(i).alias("_ord")]
-        for name, dt in slots.values():
+        for name, dt in layout:
             if slot == name and expr is not None:
                 fields_.append(expr.alias(name))
             else:
@@ -152,13 +153,23 @@ def column_stats(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     stacked = renamed.select(
         *gcols, F.inline(F.array(*[row_for(i, s, e) for i, s, e in per_column]))
     )
-    value_counts = stacked.groupBy(*gcols, "_ord", *slot_names).agg(F.count(F.lit(1)).alias("_n"))
+    counts = stacked.groupBy(*gcols, "_ord", *slot_names).agg(F.count(F.lit(1)).alias("_n"))
+    return counts, layout
+
 
+def stats_from_counts(counts: DataFrame, layout: Sequence[tuple[str, DataType]],
+                      group_cols: Sequence[str] = ()) -> DataFrame:
+    """Second stage: fold value counts into per-column statistics.
+
+    Returns ``(_g1.., _ord, rows, nulls, distinct_count, min_value, max_value)``.
+    """
+    gcols = [f"_g{i}" for i in range(1, len(group_cols) + 1)]
+    slot_names = [name for name, _ in layout]
     has_value = F.lit(False)
     for name in slot_names:
         has_value = has_value | F.col(name).isNotNull()
 
-    numeric_slots = [(name, dt) for name, dt in slots.values() if is_numeric(dt)]
+    numeric_slots = [(name, dt) for name, dt in layout if is_numeric(dt)]
     aggs = [
         F.sum("_n").alias("rows"),
         F.coalesce(F.sum(F.when(~has_value, F.col("_n"))), F.lit(0)).alias("nulls"),
@@ -166,7 +177,7 @@ def column_stats(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     ]
     for name, _ in numeric_slots:
         aggs += [F.min(name).alias(f"{name}_min"), F.max(name).alias(f"{name}_max")]
-    stats = value_counts.groupBy(*gcols, "_ord").agg(*aggs)
+    stats = counts.groupBy(*gcols, "_ord").agg(*aggs)
 
     def rendered(suffix: str) -> Column:
         parts = [render_number(F.col(f"{name}_{suffix}"), dt) for name, dt in numeric_slots]
@@ -183,6 +194,24 @@ def column_stats(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def column_stats(df: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Exact per-column statistics from one scan of ``df``.
+
+    Returns ``(_g1.., _ord, rows, nulls, distinct_count, min_value, max_value)``
+    with one row per group and column that has at least one row. ``group_cols``
+    lets one scan profile several logical tables, e.g. one per source file.
+    """
+    counts, layout = value_counts(df, group_cols)
+    return stats_from_counts(counts, layout, group_cols)
+
+
+def profile_from_stats(spark: SparkSession, fields: Sequence[StructField], stats: DataFrame) -> DataFrame:
+    """Join per-column statistics onto the column list: one profile row per column."""
+    meta = column_metadata(spark, fields)
+    joined = meta.join(stats, "_ord", "left")
+    return joined.select(*_finish())
+
+
 def _finish() -> list[Column]:
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     distinct = F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint")
@@ -206,14 +235,10 @@ def table_profile(df: DataFrame) -> DataFrame:
     counted), duplicate_count (rows - distinct, so NULLs are duplicates),
     min_value and max_value (numeric columns only, as text), data_type.
     """
-    fields = list(df.schema.fields)
-    meta = column_metadata(df.sparkSession, fields)
-    stats = column_stats(df)
-    # The metadata side holds one row per column of the schema: its size is
-    # bounded by the schema, never by the data. Joining from it keeps a row for
+    # The statistics side has one row per column: its size is bounded by the
+    # schema, never by the data. Joining from the column list keeps a row for
     # every column even when the table is empty.
-    joined = F.broadcast(meta).join(stats, "_ord", "left")
-    return joined.select(*_finish())
+    return profile_from_stats(df.sparkSession, list(df.schema.fields), column_stats(df))
 
 
 def grouped_profile(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:

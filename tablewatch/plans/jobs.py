@@ -55,12 +55,18 @@ def csv_profile_job(spark: SparkSession, root: str, store: HistoryStore, run_id:
 def jdbc_profile_job(spark: SparkSession, settings: JdbcSettings, table: str, store: HistoryStore,
                      run_id: str, run_time, datasource: str = "postgresql",
                      partition_column: str | None = None, lower_bound: int | None = None,
-                     upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
-    """Read ``table`` over JDBC (validated, parallel), profile it and append the profile."""
+                     upper_bound: int | None = None, num_partitions: int | None = None,
+                     table_name: str | None = None, column_types: dict[str, str] | None = None) -> DataFrame:
+    """Read ``table`` over JDBC (validated, parallel), profile it and append the profile.
+
+    The profile is stored under ``(datasource, table_name)``; ``table_name``
+    defaults to ``table``.
+    """
     settings.validate(table)
-    df = read_jdbc(spark, settings, table, partition_column, lower_bound, upper_bound, num_partitions)
+    df = read_jdbc(spark, settings, table, partition_column, lower_bound, upper_bound, num_partitions,
+                   column_types=column_types)
     profile = table_profile(df)
-    records = profile_records(profile, datasource, table, run_id, run_time)
+    records = profile_records(profile, datasource, table_name or table, run_id, run_time)
     store.append("data_profile", records, scope=F.col("run_id") == F.lit(run_id))
     stored = store.read("data_profile").where(F.col("run_id") == F.lit(run_id))
     return stored.join(profile.select("column_name", "data_type"), "column_name").select(

@@ -97,40 +97,67 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+class Generations:
+    """Versions of one table kept as ``<path>/generation=<n>`` folders.
+
+    A one-line JSON entry per version, appended to ``<path>/_generations``,
+    records which versions are complete; the highest one is current. A new
+    version is always written to a new folder, so readers of the current one
+    are never disturbed, and a crash before the log entry leaves the old
+    version current.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._current: int | None = None
+        self._known = False
+
+    def folder(self, generation: int) -> str:
+        return f"{self.path}/generation={generation}"
+
+    def current(self) -> int | None:
+        if not self._known:
+            try:
+                log = self.spark.read.schema("generation long").json(f"{self.path}/{_GENERATION_LOG}")
+                row = log.agg(F.max("generation")).first()
+                self._current = None if row is None else row[0]
+            except AnalysisException:
+                self._current = None
+            self._known = True
+        return self._current
+
+    def next(self) -> int:
+        g = self.current()
+        return 0 if g is None else g + 1
+
+    def commit(self, generation: int) -> None:
+        entry = self.spark.range(1).select(F.lit(generation).cast("long").alias("generation"))
+        entry.coalesce(1).write.mode("append").json(f"{self.path}/{_GENERATION_LOG}")
+        self._current, self._known = generation, True
+
+
 class HistoryStore:
     """The monitor's history tables under one root path."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._generation: dict[str, int | None] = {}
+        self._tables: dict[str, Generations] = {}
 
     # -- layout ---------------------------------------------------------
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _log_path(self, name: str) -> str:
-        return f"{self.table_path(name)}/{_GENERATION_LOG}"
-
-    def _data_path(self, name: str, generation: int) -> str:
-        return f"{self.table_path(name)}/generation={generation}"
+    def _versions(self, name: str) -> Generations:
+        if name not in self._tables:
+            self._tables[name] = Generations(self.spark, self.table_path(name))
+        return self._tables[name]
 
     def generation(self, name: str) -> int | None:
         """Current generation of a table, or None when the table does not exist yet."""
-        if name not in self._generation:
-            try:
-                log = self.spark.read.schema("generation long").json(self._log_path(name))
-                row = log.agg(F.max("generation")).first()
-                self._generation[name] = None if row is None else row[0]
-            except AnalysisException:
-                self._generation[name] = None
-        return self._generation[name]
-
-    def _record_generation(self, name: str, generation: int) -> None:
-        entry = self.spark.range(1).select(F.lit(generation).cast("long").alias("generation"))
-        entry.coalesce(1).write.mode("append").json(self._log_path(name))
-        self._generation[name] = generation
+        return self._versions(name).current()
 
     # -- reads ----------------------------------------------------------
 
@@ -143,14 +170,15 @@ class HistoryStore:
         g = self.generation(name)
         if g is None:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._data_path(name, g))
+        return self.spark.read.schema(schema).parquet(self._versions(name).folder(g))
 
     # -- writes ---------------------------------------------------------
 
     def create_if_missing(self, name: str) -> None:
         if not self.exists(name):
-            empty_frame(self.spark, SCHEMAS[name]).write.mode("append").parquet(self._data_path(name, 0))
-            self._record_generation(name, 0)
+            versions = self._versions(name)
+            empty_frame(self.spark, SCHEMAS[name]).write.mode("append").parquet(versions.folder(0))
+            versions.commit(0)
 
     def conform(self, name: str, df: DataFrame) -> DataFrame:
         """Select the table's columns in order and types, failing the job on a NULL required field."""
@@ -181,11 +209,11 @@ class HistoryStore:
         if scope is not None:
             stored = stored.where(scope)
         new = batch.join(stored.select("id"), "id", "left_anti")
-        new.write.mode("append").parquet(self._data_path(name, self.generation(name)))
+        new.write.mode("append").parquet(self._versions(name).folder(self.generation(name)))
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's content: written to a new generation, then made current."""
-        g = self.generation(name)
-        nxt = 0 if g is None else g + 1
-        self.conform(name, rows).write.mode("overwrite").parquet(self._data_path(name, nxt))
-        self._record_generation(name, nxt)
+        versions = self._versions(name)
+        nxt = versions.next()
+        self.conform(name, rows).write.mode("overwrite").parquet(versions.folder(nxt))
+        versions.commit(nxt)
