@@ -450,3 +450,69 @@ FROM v
 """
 
 ALERT_DELIVERY_JOB_SQL = ALERT_NOTIFICATIONS_SQL
+
+# ---------------------------------------------------------------------------
+# Several tables
+# ---------------------------------------------------------------------------
+
+# Types that get a minimum and maximum.
+_NUMERIC_LABELS = (
+    "'LongType()', 'IntegerType()', 'ShortType()', 'ByteType()', 'DoubleType()', 'FloatType()'"
+)
+
+# One table's profile; {distinct} and {minmax_cols} let map columns be
+# compared by sorted entries and left out of min/max.
+_TABLE_BLOCK = """
+SELECT '{t}' AS table_name, l.ordinal_position::INTEGER AS ordinal, n.column_name,
+       CASE WHEN tot.total_rows = 0 THEN NULL
+            ELSE printf('%.2f', (tot.total_rows - n.non_null)::DOUBLE / tot.total_rows * 100)::DOUBLE
+       END AS null_percentage,
+       d.distinct_count, tot.total_rows - d.distinct_count AS duplicate_count,
+       CASE WHEN l.data_type IN ({numeric}) OR l.data_type LIKE 'DecimalType(%' THEN lo.v END AS min_value,
+       CASE WHEN l.data_type IN ({numeric}) OR l.data_type LIKE 'DecimalType(%' THEN hi.v END AS max_value,
+       l.data_type
+FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE non_null) n
+CROSS JOIN (SELECT count(*) AS total_rows FROM {t}) tot
+JOIN (UNPIVOT (SELECT {distinct} FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE distinct_count) d
+  USING (column_name)
+JOIN labels l ON l.table_name = '{t}' AND l.column_name = n.column_name
+LEFT JOIN (UNPIVOT (SELECT min(COLUMNS({minmax_cols}))::VARCHAR FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE v) lo
+  ON lo.column_name = n.column_name
+LEFT JOIN (UNPIVOT (SELECT max(COLUMNS({minmax_cols}))::VARCHAR FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE v) hi
+  ON hi.column_name = n.column_name
+"""
+
+
+def _table_block(table: str, maps: tuple[str, ...] = (), others: tuple[str, ...] = ()) -> str:
+    if maps:
+        excluded = ", ".join(maps)
+        distinct = f"count(DISTINCT COLUMNS(* EXCLUDE ({excluded})))" + "".join(
+            f", count(DISTINCT list_sort(map_entries({m}))) AS {m}" for m in maps
+        )
+    else:
+        distinct = "count(DISTINCT COLUMNS(*))"
+    skip = maps + others
+    minmax_cols = f"* EXCLUDE ({', '.join(skip)})" if skip else "*"
+    return _TABLE_BLOCK.format(t=table, distinct=distinct, minmax_cols=minmax_cols, numeric=_NUMERIC_LABELS)
+
+
+MULTI_TABLE_PROFILE_SQL = "WITH " + _SPARK_LABELS + "\n" + "\nUNION ALL\n".join(
+    [
+        _table_block("crm_contacts", maps=("prefs",), others=("tags", "address", "avatar_hash")),
+        _table_block("contact_feed"),
+        _table_block("data_profile"),
+        _table_block("lineitem"),
+        _table_block("orders"),
+        _table_block("events"),
+        _table_block("documents"),
+        _table_block("pages"),
+        _table_block("embeddings", others=("embedding",)),
+    ]
+)
+
+SCHEMA_SNAPSHOT_SQL = "WITH " + _SPARK_LABELS + """
+SELECT table_name, map_from_entries(list((column_name, data_type) ORDER BY ordinal_position)) AS detected_schema
+FROM labels
+WHERE table_name IN ('crm_contacts', 'contact_feed', 'lineitem', 'embeddings')
+GROUP BY table_name
+"""
