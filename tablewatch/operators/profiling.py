@@ -26,11 +26,14 @@ dots, spaces or backticks never need quoting; the real names travel as data.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
+    DateType,
     DecimalType,
     DoubleType,
     FloatType,
@@ -41,6 +44,8 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
+    TimestampType,
     VariantType,
 )
 
@@ -98,6 +103,33 @@ def _canonical(value: Column, data_type: DataType) -> tuple[str, DataType, Colum
     return data_type.json(), data_type, value
 
 
+def _slot_value(value: Column, data_type: DataType) -> tuple[str, DataType, Column] | None:
+    """Like ``_canonical``, but fixed-width non-numeric types share the bigint slot.
+
+    Booleans, dates and timestamps map to bigints one-to-one (0/1, days and
+    microseconds since the epoch), which keeps the grouping key narrow without
+    changing which values are equal. Their min and max are never rendered.
+    """
+    if isinstance(data_type, BooleanType):
+        return "long", LongType(), value.cast("bigint")
+    if isinstance(data_type, DateType):
+        return "long", LongType(), F.unix_date(value).cast("bigint")
+    if isinstance(data_type, TimestampType):
+        return "long", LongType(), F.unix_micros(value)
+    if isinstance(data_type, TimestampNTZType):
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return "long", LongType(), F.timestamp_diff("MICROSECOND", epoch, value)
+    return _canonical(value, data_type)
+
+
+@dataclass(frozen=True)
+class SlotLayout:
+    """Slots of the stacked rows, and the ordinals whose min and max are reported."""
+
+    slots: tuple[tuple[str, DataType], ...]
+    numeric_ordinals: tuple[int, ...]
+
+
 def column_metadata(spark: SparkSession, fields: Sequence[StructField]) -> DataFrame:
     """One row per column: ordinal (1-based), real name and type label."""
     rows = [
@@ -112,10 +144,10 @@ def column_metadata(spark: SparkSession, fields: Sequence[StructField]) -> DataF
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def value_counts(df: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFrame, list[tuple[str, DataType]]]:
+def value_counts(df: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFrame, SlotLayout]:
     """First stage of the profile: one row per group, column and distinct value, with its count.
 
-    Returns ``(_g1.., _ord, _s1.._sT, _n)`` and the slot layout ``[(name, type)]``.
+    Returns ``(_g1.., _ord, _s1.._sT, _n)`` and the slot layout.
     NULLs of a column form one row whose slots are all NULL. The result is also
     the exact state an incremental profile keeps: merging two of them is a
     union followed by a sum of ``_n``.
@@ -126,7 +158,7 @@ def value_counts(df: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFra
     slots: dict[str, tuple[str, DataType]] = {}
     per_column: list[tuple[int, str | None, Column | None]] = []
     for i, f in enumerate(fields, 1):
-        canon = _canonical(F.col(f"_c{i}"), f.dataType)
+        canon = _slot_value(F.col(f"_c{i}"), f.dataType)
         if canon is None:
             per_column.append((i, None, None))
             continue
@@ -136,14 +168,15 @@ def value_counts(df: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFra
         per_column.append((i, slots[key][0], expr))
     if not per_column:
         raise ValueError("a table without columns has nothing to profile")
-    layout = list(slots.values())
-    slot_names = [name for name, _ in layout]
+    slot_list = list(slots.values())
+    slot_names = [name for name, _ in slot_list]
+    layout = SlotLayout(tuple(slot_list), tuple(i for i, f in enumerate(fields, 1) if is_numeric(f.dataType)))
 
     # One struct per column, gathered in an array and exploded: every struct
     # has the same slot layout, so the array is well typed.
     def row_for(i: int, slot: str | None, expr: Column | None) -> Column:
         fields_ = [F.lit(i).alias("_ord")]
-        for name, dt in layout:
+        for name, dt in slot_list:
             if slot == name and expr is not None:
                 fields_.append(expr.alias(name))
             else:
@@ -157,19 +190,18 @@ def value_counts(df: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFra
     return counts, layout
 
 
-def stats_from_counts(counts: DataFrame, layout: Sequence[tuple[str, DataType]],
-                      group_cols: Sequence[str] = ()) -> DataFrame:
+def stats_from_counts(counts: DataFrame, layout: SlotLayout, group_cols: Sequence[str] = ()) -> DataFrame:
     """Second stage: fold value counts into per-column statistics.
 
     Returns ``(_g1.., _ord, rows, nulls, distinct_count, min_value, max_value)``.
     """
     gcols = [f"_g{i}" for i in range(1, len(group_cols) + 1)]
-    slot_names = [name for name, _ in layout]
+    slot_names = [name for name, _ in layout.slots]
     has_value = F.lit(False)
     for name in slot_names:
         has_value = has_value | F.col(name).isNotNull()
 
-    numeric_slots = [(name, dt) for name, dt in layout if is_numeric(dt)]
+    numeric_slots = [(name, dt) for name, dt in layout.slots if is_numeric(dt)]
     aggs = [
         F.sum("_n").alias("rows"),
         F.coalesce(F.sum(F.when(~has_value, F.col("_n"))), F.lit(0)).alias("nulls"),
@@ -181,7 +213,11 @@ def stats_from_counts(counts: DataFrame, layout: Sequence[tuple[str, DataType]],
 
     def rendered(suffix: str) -> Column:
         parts = [render_number(F.col(f"{name}_{suffix}"), dt) for name, dt in numeric_slots]
-        return F.coalesce(*parts, F.lit(None).cast("string")) if parts else F.lit(None).cast("string")
+        if not parts or not layout.numeric_ordinals:
+            return F.lit(None).cast("string")
+        # The bigint slot also holds booleans, dates and timestamps: only
+        # numeric columns report a min and max.
+        return F.when(F.col("_ord").isin(*layout.numeric_ordinals), F.coalesce(*parts))
 
     return stats.select(
         *gcols,

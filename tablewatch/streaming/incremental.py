@@ -39,7 +39,7 @@ class IncrementalProfile:
         if batch.schema != self.schema:
             batch = batch.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in self.schema.fields])
         counts, layout = value_counts(batch)
-        slots = [name for name, _ in layout]
+        slots = [name for name, _ in layout.slots]
         old = self._state()
         merged = counts
         if old is not None:
