@@ -124,14 +124,30 @@ def drift_columns(current: Column, previous: Column) -> list[Column]:
     ]
 
 
+def _paired_snapshots(rows: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
+    """Dated rows paired with their predecessor in ``(detected_on, id)`` order within ``keys``.
+
+    Stored copies (same ``id``) sort next to each other, and a copy's
+    predecessor is the copy before it; dropping rows whose predecessor has
+    their own id removes the copies in the same pass, without a separate
+    shuffle by id. The next row's predecessor is then a copy, which holds the
+    same values.
+    """
+    dated = rows.where(F.col("detected_on").isNotNull())
+    paired = with_previous(dated, keys, "detected_on", "id", ["id", *carry])
+    return paired.where(~F.col("prev_id").eqNullSafe(F.col("id")))
+
+
 def drift_history(schema_versions: DataFrame) -> DataFrame:
     """Every dated snapshot paired with its predecessor, with the three drift lists.
 
     Columns: id, datasource, table_name, detected_on, schema, previous_id,
     previous_schema, added, removed, type_changed, change_detected.
     """
-    snaps = stored_snapshots(schema_versions).select("id", *IDENTITY, "detected_on", "schema")
-    paired = with_previous(snaps, IDENTITY, "detected_on", "id", ["id", "schema"])
+    snaps = schema_versions.select(
+        "id", *IDENTITY, "detected_on", parse_schema(F.col("detected_schema")).alias("schema")
+    )
+    paired = _paired_snapshots(snaps, IDENTITY, ["schema"])
     out = paired.select(
         "id",
         *IDENTITY,
@@ -201,12 +217,14 @@ def column_type_history(schema_versions: DataFrame) -> DataFrame:
     built from change points only, so its length is the number of type changes
     plus one, however long the history is.
     """
-    snaps = stored_snapshots(schema_versions).select("id", *IDENTITY, "detected_on", "schema")
+    snaps = schema_versions.where(F.col("detected_on").isNotNull()).select(
+        "id", *IDENTITY, "detected_on", parse_schema(F.col("detected_schema")).alias("schema")
+    )
     cols = snaps.select(
         "id", *IDENTITY, "detected_on", F.explode("schema").alias("column_name", "label")
     )
     keys = [*IDENTITY, "column_name"]
-    paired = with_previous(cols, keys, "detected_on", "id", ["label"])
+    paired = _paired_snapshots(cols, keys, ["label"])
     is_change = ~F.col("prev__exists") | ~F.col("prev_label").eqNullSafe(F.col("label"))
     changes = F.collect_list(F.when(is_change, F.struct("detected_on", "id", "label")))
     return paired.groupBy(*keys).agg(
@@ -224,7 +242,8 @@ def schema_drift_since(schema_versions: DataFrame, since) -> DataFrame:
     between do not show. Two ``max_by`` aggregates, no window.
     """
     since_ts = F.lit(since if not isinstance(since, str) else _dt.datetime.fromisoformat(since)).cast("timestamp")
-    snaps = schema_versions.dropDuplicates(["id"]).where(F.col("detected_on").isNotNull())
+    # max_by over a total order: stored copies cannot change the result.
+    snaps = schema_versions.where(F.col("detected_on").isNotNull())
     key = F.struct("detected_on", "id")
     per = snaps.groupBy(*IDENTITY).agg(
         F.max_by("detected_schema", key).alias("current_json"),

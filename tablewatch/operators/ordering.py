@@ -49,14 +49,11 @@ def with_previous(
     carried = list(dict.fromkeys([*carry, time_col, tie_col]))
     packed = F.struct(*[F.col(c).alias(c) for c in carried])
 
-    base = (
-        df.withColumn(b, F.date_trunc(bucket, F.col(time_col)))
-        .withColumn("__packed", packed)
-        .withColumn("__in_prev", F.lag("__packed").over(inner))
-    )
+    bucketed = df.withColumn(b, F.date_trunc(bucket, F.col(time_col)))
+    base = bucketed.withColumn("__in_prev", F.lag(packed).over(inner))
 
-    last_in_bucket = base.groupBy(*keys, b).agg(
-        F.max_by(F.col("__packed"), F.struct(*ordered)).alias("__last")
+    last_in_bucket = bucketed.groupBy(*keys, b).agg(
+        F.max_by(packed, F.struct(*ordered)).alias("__last")
     )
     across = Window.partitionBy(*keys).orderBy(b)
     carry_in = last_in_bucket.select(*keys, b, F.lag("__last").over(across).alias("__from_before"))

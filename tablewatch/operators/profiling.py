@@ -144,6 +144,24 @@ def column_metadata(spark: SparkSession, fields: Sequence[StructField]) -> DataF
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer partitions than the session has task slots.
+
+    Stacking multiplies every row by the number of columns, and the partial
+    aggregation after it is the heaviest step of the profile. A small table
+    whose files yield fewer partitions than there are cores would run that
+    step on a few cores only, so its rows are dealt round-robin first. Large
+    inputs already have many partitions and are left as they are, so they
+    take no extra shuffle.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def value_counts(df: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFrame, SlotLayout]:
     """First stage of the profile: one row per group, column and distinct value, with its count.
 
@@ -152,7 +170,7 @@ def value_counts(df: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFra
     the exact state an incremental profile keeps: merging two of them is a
     union followed by a sum of ``_n``.
     """
-    renamed, fields = _positional(df, group_cols)
+    renamed, fields = _positional(_spread(df), group_cols)
     gcols = [f"_g{i}" for i in range(1, len(group_cols) + 1)]
 
     slots: dict[str, tuple[str, DataType]] = {}

@@ -9,6 +9,12 @@ Everything that ranks or pairs runs works on run-level rows (one per run,
 built by a partially aggregated ``groupBy``), never on the per-column rows, and
 pairs runs with the bucketed predecessor lookup, so a table with far more runs
 than any other does not end up in one task.
+
+Stored rows can repeat exactly (same ``id``). Aggregates that copies cannot
+change (max, min, ``max_by``/``min_by`` on a total order, sets, distinct
+counts) run on the stored rows as they are, which saves a shuffle of the whole
+history by ``id``; copies are removed only where they would be counted or
+returned twice, and after filtering where possible.
 """
 
 from __future__ import annotations
@@ -31,11 +37,11 @@ def distinct_rows(data_profile: DataFrame) -> DataFrame:
 
 
 def runs(data_profile: DataFrame) -> DataFrame:
-    """One row per run: ``run_id, datasource, table_name, run_time, first_id, columns``.
+    """One row per run: ``run_id, datasource, table_name, run_time, first_id``.
 
     Runs whose rows all lack a ``profile_date`` have a NULL ``run_time``.
     """
-    return distinct_rows(data_profile).groupBy(*RUN).agg(
+    return data_profile.groupBy(*RUN).agg(
         F.max("profile_date").alias("run_time"),
         F.min("id").alias("first_id"),
     )
@@ -65,16 +71,14 @@ def latest_run_profile(data_profile: DataFrame, as_of=None) -> DataFrame:
     latest = r.groupBy(*IDENTITY).agg(
         F.max_by(F.struct("run_id", "run_time"), F.struct("run_time", "first_id")).alias("r")
     ).select(*IDENTITY, F.col("r.run_id").alias("run_id"), F.col("r.run_time").alias("run_time"))
-    rows = distinct_rows(data_profile)
-    return rows.join(latest, RUN, "inner").select(
-        *IDENTITY, "column_name", "id", "run_id", "run_time", *METRICS
-    )
+    # Only the latest runs' rows are de-duplicated, not the whole history.
+    rows = data_profile.join(latest, RUN, "inner").dropDuplicates(["id"])
+    return rows.select(*IDENTITY, "column_name", "id", "run_id", "run_time", *METRICS)
 
 
 def _one_row_per_column(data_profile: DataFrame) -> DataFrame:
     """One row per (run, column): the lowest id wins when a run repeats a column."""
-    rows = distinct_rows(data_profile)
-    best = rows.groupBy(*RUN, "column_name").agg(
+    best = data_profile.groupBy(*RUN, "column_name").agg(
         F.min_by(F.struct(*METRICS), F.col("id")).alias("m")
     )
     return best.select(*RUN, "column_name", *[F.col("m." + m).alias(m) for m in METRICS])
@@ -111,8 +115,7 @@ def profile_metric_deltas(data_profile: DataFrame) -> DataFrame:
 
 def column_first_last_seen(data_profile: DataFrame) -> DataFrame:
     """Per identity and exact column name: first and last profile time and number of runs."""
-    rows = distinct_rows(data_profile)
-    return rows.groupBy(*IDENTITY, "column_name").agg(
+    return data_profile.groupBy(*IDENTITY, "column_name").agg(
         F.min("profile_date").alias("first_seen"),
         F.max("profile_date").alias("last_seen"),
         F.count_distinct("run_id").alias("runs"),
@@ -121,13 +124,14 @@ def column_first_last_seen(data_profile: DataFrame) -> DataFrame:
 
 def run_summary(data_profile: DataFrame) -> DataFrame:
     """One line per run and identity: time, columns, rows, worst null share, all-NULL columns."""
-    rows = distinct_rows(data_profile)
-    return rows.groupBy(*RUN).agg(
+    all_null = F.when(F.col("null_percentage") == F.lit(100.0), F.col("id"))
+    return data_profile.groupBy(*RUN).agg(
         F.max("profile_date").alias("run_time"),
         F.count_distinct("column_name").alias("columns"),
         F.max(F.col("distinct_count") + F.col("duplicate_count")).alias("row_count"),
         F.max("null_percentage").alias("max_null_percentage"),
-        F.count_if(F.col("null_percentage") == F.lit(100.0)).alias("all_null_columns"),
+        # Rows, counted by id so that stored copies count once.
+        F.count_distinct(all_null).alias("all_null_columns"),
     )
 
 
@@ -137,8 +141,7 @@ def repeated_runs(data_profile: DataFrame) -> DataFrame:
     A run's result is its set of ``(column_name, metrics)`` tuples; the set is
     kept as a sorted array, whose length is bounded by the table's width.
     """
-    rows = distinct_rows(data_profile)
-    results = rows.groupBy(*RUN).agg(
+    results = data_profile.groupBy(*RUN).agg(
         F.max("profile_date").alias("run_time"),
         F.min("id").alias("first_id"),
         F.array_sort(F.collect_set(F.struct("column_name", *METRICS))).alias("result"),

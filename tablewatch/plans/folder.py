@@ -116,7 +116,7 @@ def schema_snapshot(spark: SparkSession, folder: str,
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return D.latest_snapshot(_t(spark, folder, "schema_versions").dropDuplicates(["id"]))
+    return D.latest_snapshot(_t(spark, folder, "schema_versions"))
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
