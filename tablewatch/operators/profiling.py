@@ -71,17 +71,17 @@ def _positional(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, li
     """Rename value columns to ``_c1 .. _cN`` by position; group columns to ``_g1 ..``."""
     fields = _value_columns(df, group_cols)
     renamed = df.select(
-        *[F.col(_quote(g)).alias(f"_g{i}") for i, g in enumerate(group_cols, 1)],
-        *[F.col(_quote(f.name)).alias(f"_c{i}") for i, f in enumerate(fields, 1)],
+        *[F.col(quote_name(g)).alias(f"_g{i}") for i, g in enumerate(group_cols, 1)],
+        *[F.col(quote_name(f.name)).alias(f"_c{i}") for i, f in enumerate(fields, 1)],
     )
     return renamed, fields
 
 
-def _quote(name: str) -> str:
+def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _canonical(value: Column, data_type: DataType) -> tuple[str, DataType, Column] | None:
+def canonical_value(value: Column, data_type: DataType) -> tuple[str, DataType, Column] | None:
     """Slot key, slot type and canonical value of a column, or None for NullType.
 
     Integral types share a bigint slot and floats a double slot: both casts are
@@ -104,7 +104,7 @@ def _canonical(value: Column, data_type: DataType) -> tuple[str, DataType, Colum
 
 
 def _slot_value(value: Column, data_type: DataType) -> tuple[str, DataType, Column] | None:
-    """Like ``_canonical``, but fixed-width non-numeric types share the bigint slot.
+    """Like ``canonical_value``, but fixed-width non-numeric types share the bigint slot.
 
     Booleans, dates and timestamps map to bigints one-to-one (0/1, days and
     microseconds since the epoch), which keeps the grouping key narrow without
@@ -119,7 +119,7 @@ def _slot_value(value: Column, data_type: DataType) -> tuple[str, DataType, Colu
     if isinstance(data_type, TimestampNTZType):
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
         return "long", LongType(), F.timestamp_diff("MICROSECOND", epoch, value)
-    return _canonical(value, data_type)
+    return canonical_value(value, data_type)
 
 
 @dataclass(frozen=True)
@@ -370,7 +370,7 @@ def null_counts(df: DataFrame) -> DataFrame:
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(F.col(_quote(f.name)).isNull()).alias(f"_n{i}") for i, f in enumerate(fields)]
+    aggs += [F.count_if(F.col(quote_name(f.name)).isNull()).alias(f"_n{i}") for i, f in enumerate(fields)]
     row = df.agg(*aggs)
     return _unpivot_one_row(
         row,
@@ -399,7 +399,7 @@ def numeric_min_max(df: DataFrame) -> DataFrame:
     cols = []
     for i, f in enumerate(fields):
         if is_numeric(f.dataType):
-            c = F.col(_quote(f.name))
+            c = F.col(quote_name(f.name))
             aggs += [
                 render_number(F.min(c), f.dataType).alias(f"_lo{i}"),
                 render_number(F.max(c), f.dataType).alias(f"_hi{i}"),
@@ -438,25 +438,25 @@ def _sketch_value(c: Column, data_type: DataType) -> Column:
 def _approx_stats(df: DataFrame, rsd: float) -> DataFrame:
     """Per column: rows, nulls, estimated distinct values, numeric min and max (rendered)."""
     fields = list(df.schema.fields)
-    numeric_types = sorted({_canonical(F.lit(None), f.dataType)[0] for f in fields if is_numeric(f.dataType)})
+    numeric_types = sorted({canonical_value(F.lit(None), f.dataType)[0] for f in fields if is_numeric(f.dataType)})
     slot_type = {}
     for f in fields:
         if is_numeric(f.dataType):
-            key, dt, _ = _canonical(F.lit(None), f.dataType)
+            key, dt, _ = canonical_value(F.lit(None), f.dataType)
             slot_type[key] = dt
     slot_name = {k: f"_m{i}" for i, k in enumerate(numeric_types)}
 
     rows = []
     for i, f in enumerate(fields, 1):
-        c = F.col(_quote(f.name))
+        c = F.col(quote_name(f.name))
         parts = [
             F.lit(i).alias("_ord"),
             F.when(c.isNotNull(), F.xxhash64(_sketch_value(c, f.dataType))).alias("_h"),
         ]
-        mine = _canonical(c, f.dataType)[0] if is_numeric(f.dataType) else None
+        mine = canonical_value(c, f.dataType)[0] if is_numeric(f.dataType) else None
         for key in numeric_types:
             if key == mine:
-                parts.append(_canonical(c, f.dataType)[2].alias(slot_name[key]))
+                parts.append(canonical_value(c, f.dataType)[2].alias(slot_name[key]))
             else:
                 parts.append(F.lit(None).cast(slot_type[key]).alias(slot_name[key]))
         rows.append(F.struct(*parts))

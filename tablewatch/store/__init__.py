@@ -97,6 +97,27 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def conform(name: str, df: DataFrame) -> DataFrame:
+    """Select a history table's columns in order and types, failing the job on a NULL required field.
+
+    The check is part of the write job itself: a bad row fails its task, the
+    job aborts before its commit, and nothing of the batch is written.
+    """
+    schema = SCHEMAS[name]
+    required = REQUIRED[name]
+    missing = F.lit(False)
+    for c in required:
+        missing = missing | F.col(c).isNull()
+    message = F.lit(f"{name}: row with a NULL in a required field ({', '.join(required)})")
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name).cast(f.dataType)
+        if f.name == "id":
+            c = F.when(~missing, c).otherwise(F.raise_error(message))
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
 class Generations:
     """Versions of one table kept as ``<path>/generation=<n>`` folders.
 
@@ -181,20 +202,7 @@ class HistoryStore:
             versions.commit(0)
 
     def conform(self, name: str, df: DataFrame) -> DataFrame:
-        """Select the table's columns in order and types, failing the job on a NULL required field."""
-        schema = SCHEMAS[name]
-        required = REQUIRED[name]
-        missing = F.lit(False)
-        for c in required:
-            missing = missing | F.col(c).isNull()
-        message = F.lit(f"{name}: row with a NULL in a required field ({', '.join(required)})")
-        cols = []
-        for f in schema.fields:
-            c = F.col(f.name).cast(f.dataType)
-            if f.name == "id":
-                c = F.when(~missing, c).otherwise(F.raise_error(message))
-            cols.append(c.alias(f.name))
-        return df.select(*cols)
+        return conform(name, df)
 
     def append(self, name: str, rows: DataFrame, scope: Column | None = None) -> None:
         """Append rows whose ids are not stored yet, in one write job.

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tablewatch.functions.labels import is_numeric
 from tablewatch.functions.numbers import render_number
-from tablewatch.operators.profiling import _canonical, _quote
+from tablewatch.operators.profiling import canonical_value, quote_name
 
 
 def profile_counts(stream: DataFrame) -> DataFrame:
@@ -25,13 +25,13 @@ def profile_counts(stream: DataFrame) -> DataFrame:
     slot_of: dict[str, tuple[str, object]] = {}
     for f in fields:
         if is_numeric(f.dataType):
-            key, dt, _ = _canonical(F.lit(None), f.dataType)
+            key, dt, _ = canonical_value(F.lit(None), f.dataType)
             slot_of.setdefault(key, (f"_m{len(slot_of)}", dt))
     structs = []
     for i, f in enumerate(fields, 1):
-        c = F.col(_quote(f.name))
+        c = F.col(quote_name(f.name))
         parts = [F.lit(i).alias("_ord"), c.isNull().alias("_null")]
-        mine = _canonical(c, f.dataType) if is_numeric(f.dataType) else None
+        mine = canonical_value(c, f.dataType) if is_numeric(f.dataType) else None
         for key, (name, dt) in slot_of.items():
             if mine is not None and mine[0] == key:
                 parts.append(mine[2].alias(name))
