@@ -47,10 +47,11 @@ def start_streaming_drift(spark: SparkSession, source: str, schema: StructType,
     def process(batch: DataFrame, batch_id: int) -> None:
         new = batch.dropDuplicates(["id"]).where(F.col("detected_on").isNotNull())
         new.write.mode("overwrite").parquet(f"{out}/snapshots/batch={batch_id}")
-        stored = (
-            spark.read.schema(schema).parquet(f"{out}/snapshots/batch={batch_id}")
-            .unionByName(_stored_before(spark, schema, out, batch_id))
-            .dropDuplicates(["id"])
+        # Copies of a snapshot (same id) may arrive in several batches; the
+        # drift pass drops them itself, so the stored history is not shuffled
+        # by id here.
+        stored = spark.read.schema(schema).parquet(f"{out}/snapshots/batch={batch_id}").unionByName(
+            _stored_before(spark, schema, out, batch_id)
         )
         rows, bounds = recompute_window(stored, new)
         drift = drift_history(rows).join(bounds, IDENTITY, "inner").where(

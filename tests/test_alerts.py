@@ -68,3 +68,20 @@ def test_daily_counts_use_utc_dates(spark):
     rows = [(1, "a", "d", dt.datetime(2024, 5, 1, 23, 59), "info", "r"), (2, "a", "d", dt.datetime(2024, 5, 2, 0, 1), "info", "r")]
     out = sorted((r["alert_date"], r["alerts"]) for r in A.alert_daily_counts(spark.createDataFrame(rows, SCHEMA)).collect())
     assert out == [(dt.date(2024, 5, 1), 1), (dt.date(2024, 5, 2), 1)]
+
+
+def test_alert_sink_refuses_a_batch_with_an_invalid_alert(spark, tmp_path):
+    from tablewatch.plans.jobs import alert_sink
+    from tablewatch.store import HistoryStore
+
+    store = HistoryStore(spark, str(tmp_path))
+    good = spark.createDataFrame([(1, "t", "d", None, "info", "r")], SCHEMA)
+    bad = spark.createDataFrame([(2, "t", "d", None, "info", "r"), (3, "t", "d", None, "WARNING", "r")], SCHEMA)
+    try:
+        alert_sink(spark, bad, store, T)
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+    after = alert_sink(spark, good, store, T).collect()
+    assert [(r["id"], r["created_at"]) for r in after] == [(1, T)]
