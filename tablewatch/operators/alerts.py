@@ -137,3 +137,68 @@ def drift_alerts(drift: DataFrame, run_id: str, run_time, id_col: str | None = "
         rid.alias("run_id"),
         F.lit(run_time).cast("timestamp").alias("created_at"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Alerts from profile changes between consecutive runs
+# ---------------------------------------------------------------------------
+
+# Default thresholds: a column's NULL share rising by at least this many
+# percentage points, and a table losing at least this share of its rows.
+NULL_SPIKE_POINTS = 20.0
+ROW_DROP_SHARE = 0.5
+
+
+def profile_change_alerts(data_profile: DataFrame, null_spike_points: float = NULL_SPIKE_POINTS,
+                          row_drop_share: float = ROW_DROP_SHARE) -> DataFrame:
+    """``null_spike`` and ``row_count_drop`` alerts from each run against the previous run.
+
+    Runs are ordered as in the run-history queries. A ``null_spike`` is a
+    column, present under the same name in both runs, whose NULL share rose by
+    at least ``null_spike_points``; a ``row_count_drop`` is a run whose row
+    count (the largest distinct + duplicate count of its columns) is at most
+    ``1 - row_drop_share`` of the previous run's, from a non-empty previous run
+    (``critical`` when the table became empty). Alerts carry the current run's
+    id and time and a stable id, so they can go straight to the alert history.
+    """
+    from tablewatch.operators.runs import RUN, profile_metric_deltas, runs_with_previous
+
+    rows = data_profile.groupBy(*RUN).agg(
+        F.max("profile_date").alias("run_time"),
+        F.min("id").alias("first_id"),
+        F.max(F.col("distinct_count") + F.col("duplicate_count")).alias("row_count"),
+    ).where(F.col("run_time").isNotNull())
+    paired = runs_with_previous(data_profile, ["row_count"], base=rows).where(F.col("prev__exists"))
+
+    dropped = paired.where(
+        (F.col("prev_row_count") > 0)
+        & (F.col("row_count") <= F.col("prev_row_count") * F.lit(1.0 - row_drop_share))
+    )
+    drops = dropped.select(
+        F.xxhash64(F.lit("alerts"), F.lit("row_count_drop"), "run_id", "datasource", "table_name").alias("id"),
+        F.lit("row_count_drop").alias("alert_type"),
+        F.format_string(
+            "Row count of table '%s' (%s) fell from %d to %d between runs %s and %s",
+            "table_name", "datasource", "prev_row_count", "row_count", "prev_run_id", "run_id",
+        ).alias("description"),
+        F.when(F.col("row_count") == 0, F.lit("critical")).otherwise(F.lit("warning")).alias("severity"),
+        "run_id",
+        F.col("run_time").alias("created_at"),
+    )
+
+    deltas = profile_metric_deltas(data_profile).where(
+        F.col("null_percentage_change") >= F.lit(null_spike_points)
+    )
+    spikes = deltas.join(paired.select(*RUN, "run_time"), RUN, "inner").select(
+        F.xxhash64(F.lit("alerts"), F.lit("null_spike"), "run_id", "datasource", "table_name",
+                   "column_name").alias("id"),
+        F.lit("null_spike").alias("alert_type"),
+        F.format_string(
+            "NULL share of column '%s' in table '%s' (%s) rose by %.2f points in run %s",
+            "column_name", "table_name", "datasource", "null_percentage_change", "run_id",
+        ).alias("description"),
+        F.lit("warning").alias("severity"),
+        "run_id",
+        F.col("run_time").alias("created_at"),
+    )
+    return drops.unionByName(spikes)

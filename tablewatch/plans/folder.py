@@ -201,6 +201,12 @@ def missed_runs(spark: SparkSession, folder: str) -> DataFrame:
     return R.missed_runs(_t(spark, folder, "data_profile"))
 
 
+def profile_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL-share spikes and row-count drops between consecutive runs, as alerts (ids left out)."""
+    alerts = A.profile_change_alerts(_t(spark, folder, "data_profile"))
+    return alerts.select("alert_type", "description", "severity", "run_id", "created_at")
+
+
 def unmonitored_tables(spark: SparkSession, folder: str) -> DataFrame:
     return C.unmonitored_tables(
         _t(spark, folder, "catalog_columns"),

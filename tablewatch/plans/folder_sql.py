@@ -516,3 +516,32 @@ FROM labels
 WHERE table_name IN ('crm_contacts', 'contact_feed', 'lineitem', 'embeddings')
 GROUP BY table_name
 """
+
+# Alerts from consecutive runs: rows lost and NULL shares that jumped.
+PROFILE_CHANGE_ALERTS_SQL = _RUNS + """
+, run_rows AS (
+  SELECT r.*, (SELECT max(distinct_count + duplicate_count) FROM dp
+               WHERE dp.run_id = r.run_id AND dp.datasource = r.datasource
+                 AND dp.table_name = r.table_name) AS row_count
+  FROM runs r
+),
+ordered AS (
+  SELECT *, lag(run_id) OVER w AS prev_run_id, lag(row_count) OVER w AS prev_row_count
+  FROM run_rows WINDOW w AS (PARTITION BY datasource, table_name ORDER BY run_time, first_id)
+),
+deltas AS (""" + PROFILE_METRIC_DELTAS_SQL + """)
+SELECT 'row_count_drop' AS alert_type,
+       printf('Row count of table ''%s'' (%s) fell from %d to %d between runs %s and %s',
+              table_name, datasource, prev_row_count, row_count, prev_run_id, run_id) AS description,
+       CASE WHEN row_count = 0 THEN 'critical' ELSE 'warning' END AS severity,
+       run_id, run_time AS created_at
+FROM ordered
+WHERE prev_run_id IS NOT NULL AND prev_row_count > 0 AND row_count <= prev_row_count * 0.5
+UNION ALL
+SELECT 'null_spike',
+       printf('NULL share of column ''%s'' in table ''%s'' (%s) rose by %.2f points in run %s',
+              d.column_name, d.table_name, d.datasource, d.null_percentage_change, d.run_id),
+       'warning', d.run_id, o.run_time
+FROM deltas d JOIN ordered o USING (run_id, datasource, table_name)
+WHERE d.null_percentage_change >= 20.0
+"""

@@ -85,3 +85,31 @@ def test_alert_sink_refuses_a_batch_with_an_invalid_alert(spark, tmp_path):
     assert raised
     after = alert_sink(spark, good, store, T).collect()
     assert [(r["id"], r["created_at"]) for r in after] == [(1, T)]
+
+
+def test_profile_change_alerts(spark):
+    dp_schema = ("id bigint, datasource string, table_name string, profile_date timestamp, column_name string, "
+                 "null_percentage double, distinct_count bigint, duplicate_count bigint, min_value string, "
+                 "max_value string, run_id string")
+    t0 = dt.datetime(2024, 3, 1)
+    rows = [
+        # run r1: 100 rows
+        (1, "pg", "t", t0, "a", 0.0, 100, 0, None, None, "r1"),
+        (2, "pg", "t", t0, "b", 10.0, 5, 95, None, None, "r1"),
+        # run r2 (a day later): 40 rows, b's NULL share up 35 points
+        (3, "pg", "t", t0 + dt.timedelta(days=1), "a", 0.0, 40, 0, None, None, "r2"),
+        (4, "pg", "t", t0 + dt.timedelta(days=1), "b", 45.0, 3, 37, None, None, "r2"),
+        (4, "pg", "t", t0 + dt.timedelta(days=1), "b", 45.0, 3, 37, None, None, "r2"),
+        # run r3: empty table
+        (5, "pg", "t", t0 + dt.timedelta(days=2), "a", None, 0, 0, None, None, "r3"),
+        # another table, steady
+        (6, "pg", "u", t0, "a", 0.0, 10, 0, None, None, "u1"),
+        (7, "pg", "u", t0 + dt.timedelta(days=1), "a", 0.0, 9, 0, None, None, "u2"),
+    ]
+    out = A.profile_change_alerts(spark.createDataFrame(rows, dp_schema)).collect()
+    got = sorted((r["alert_type"], r["run_id"], r["severity"]) for r in out)
+    assert got == [("null_spike", "r2", "warning"), ("row_count_drop", "r2", "warning"),
+                   ("row_count_drop", "r3", "critical")]
+    assert all(r["created_at"] is not None and r["id"] is not None for r in out)
+    spike = [r for r in out if r["alert_type"] == "null_spike"][0]
+    assert "'b'" in spike["description"] and "35.00" in spike["description"]

@@ -43,6 +43,7 @@ CASES = {
     "repeated_runs": Q.REPEATED_RUNS_SQL,
     "missed_runs": Q.MISSED_RUNS_SQL,
     "unmonitored_tables": Q.UNMONITORED_TABLES_SQL,
+    "profile_change_alerts": Q.PROFILE_CHANGE_ALERTS_SQL,
     "validate_records": Q.VALIDATE_RECORDS_SQL,
     "alert_notifications": Q.ALERT_NOTIFICATIONS_SQL,
     "run_notifications": Q.RUN_NOTIFICATIONS_SQL,
