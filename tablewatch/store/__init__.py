@@ -12,11 +12,13 @@ bad batch fails before its commit and leaves no files behind.
 
 A rewrite (de-duplication, backfill) goes to a new *generation* folder, and a
 one-line entry in the table's generation log makes it current. Readers always
-read one complete generation, and the folder being read is never overwritten.
+read one complete generation; no folder is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -119,43 +121,58 @@ def conform(name: str, df: DataFrame) -> DataFrame:
 
 
 class Generations:
-    """Versions of one table kept as ``<path>/generation=<n>`` folders.
-
-    A one-line JSON entry per version, appended to ``<path>/_generations``,
-    records which versions are complete; the highest one is current. A new
-    version is always written to a new folder, so readers of the current one
-    are never disturbed, and a crash before the log entry leaves the old
-    version current.
+    """Versions of one table, each in its own folder under ``<path>``.
+
+    A one-line JSON entry per finished version, appended to
+    ``<path>/_generations``, names its folder; the highest generation is
+    current. Every version is written to a folder of its own with a fresh
+    name, so nothing is ever overwritten or deleted: readers of the current
+    version are never disturbed, and a crash before the log entry leaves the
+    previous version current and an unused folder behind.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._current: int | None = None
+        self._current: tuple[int, str] | None = None
         self._known = False
 
-    def folder(self, generation: int) -> str:
-        return f"{self.path}/generation={generation}"
-
-    def current(self) -> int | None:
+    def _load(self) -> tuple[int, str] | None:
         if not self._known:
             try:
-                log = self.spark.read.schema("generation long").json(f"{self.path}/{_GENERATION_LOG}")
-                row = log.agg(F.max("generation")).first()
-                self._current = None if row is None else row[0]
+                log = self.spark.read.schema("generation long, folder string").json(
+                    f"{self.path}/{_GENERATION_LOG}"
+                )
+                row = log.agg(F.max("generation"), F.max_by("folder", "generation")).first()
+                self._current = None if row is None or row[0] is None else (row[0], row[1])
             except AnalysisException:
                 self._current = None
             self._known = True
         return self._current
 
-    def next(self) -> int:
+    def current(self) -> int | None:
+        loaded = self._load()
+        return None if loaded is None else loaded[0]
+
+    def current_folder(self) -> str | None:
+        loaded = self._load()
+        return None if loaded is None else f"{self.path}/{loaded[1]}"
+
+    def start(self) -> tuple[int, str]:
+        """Number and a fresh, unused folder for the next version."""
         g = self.current()
-        return 0 if g is None else g + 1
+        nxt = 0 if g is None else g + 1
+        return nxt, f"generation={nxt}-{uuid.uuid4().hex[:12]}"
+
+    def folder_path(self, folder: str) -> str:
+        return f"{self.path}/{folder}"
 
-    def commit(self, generation: int) -> None:
-        entry = self.spark.range(1).select(F.lit(generation).cast("long").alias("generation"))
+    def commit(self, generation: int, folder: str) -> None:
+        entry = self.spark.range(1).select(
+            F.lit(generation).cast("long").alias("generation"), F.lit(folder).alias("folder")
+        )
         entry.coalesce(1).write.mode("append").json(f"{self.path}/{_GENERATION_LOG}")
-        self._current, self._known = generation, True
+        self._current, self._known = (generation, folder), True
 
 
 class HistoryStore:
@@ -191,15 +208,16 @@ class HistoryStore:
         g = self.generation(name)
         if g is None:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._versions(name).folder(g))
+        return self.spark.read.schema(schema).parquet(self._versions(name).current_folder())
 
     # -- writes ---------------------------------------------------------
 
     def create_if_missing(self, name: str) -> None:
         if not self.exists(name):
             versions = self._versions(name)
-            empty_frame(self.spark, SCHEMAS[name]).write.mode("append").parquet(versions.folder(0))
-            versions.commit(0)
+            g, folder = versions.start()
+            empty_frame(self.spark, SCHEMAS[name]).write.parquet(versions.folder_path(folder))
+            versions.commit(g, folder)
 
     def conform(self, name: str, df: DataFrame) -> DataFrame:
         return conform(name, df)
@@ -217,11 +235,11 @@ class HistoryStore:
         if scope is not None:
             stored = stored.where(scope)
         new = batch.join(stored.select("id"), "id", "left_anti")
-        new.write.mode("append").parquet(self._versions(name).folder(self.generation(name)))
+        new.write.mode("append").parquet(self._versions(name).current_folder())
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's content: written to a new generation, then made current."""
         versions = self._versions(name)
-        nxt = versions.next()
-        self.conform(name, rows).write.mode("overwrite").parquet(versions.folder(nxt))
-        versions.commit(nxt)
+        g, folder = versions.start()
+        self.conform(name, rows).write.parquet(versions.folder_path(folder))
+        versions.commit(g, folder)

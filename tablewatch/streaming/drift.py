@@ -5,8 +5,9 @@ it can have changed: for every table identity in the batch, from the
 identity's earliest new snapshot onwards (a late snapshot changes its own
 drift and its successor's). The stored predecessor of that earliest snapshot
 is read as well, so the first recomputed row is paired correctly. Results
-are written per batch; a snapshot's current drift is its row from the latest
-batch that recomputed it.
+are appended with their batch id; a snapshot's current drift is its row from
+the latest batch that recomputed it. Nothing is overwritten: a batch that runs
+again appends the same rows again.
 """
 
 from __future__ import annotations
@@ -45,21 +46,24 @@ def start_streaming_drift(spark: SparkSession, source: str, schema: StructType,
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(["id"]).where(F.col("detected_on").isNotNull())
-        new.write.mode("overwrite").parquet(f"{out}/snapshots/batch={batch_id}")
-        # Copies of a snapshot (same id) may arrive in several batches; the
-        # drift pass drops them itself, so the stored history is not shuffled
-        # by id here.
-        stored = spark.read.schema(schema).parquet(f"{out}/snapshots/batch={batch_id}").unionByName(
-            _stored_before(spark, schema, out, batch_id)
+        new = batch.where(F.col("detected_on").isNotNull())
+        new.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{out}/snapshots")
+        # Copies of a snapshot (same id) may arrive in several batches, or be
+        # appended twice when a batch runs again; the drift pass drops copies
+        # itself, so the stored history is not shuffled by id here.
+        stored = (
+            spark.read.parquet(f"{out}/snapshots")
+            .where(F.col("batch") <= F.lit(batch_id))
+            .select(*schema.fieldNames())
         )
         rows, bounds = recompute_window(stored, new)
         drift = drift_history(rows).join(bounds, IDENTITY, "inner").where(
             F.struct("detected_on", "id") >= F.col("lo")
         )
         drift.select(
-            "id", *IDENTITY, "previous_id", "added", "removed", "type_changed", "change_detected"
-        ).write.mode("overwrite").parquet(f"{out}/drift/batch={batch_id}")
+            "id", *IDENTITY, "previous_id", "added", "removed", "type_changed", "change_detected",
+            F.lit(batch_id).cast("bigint").alias("batch"),
+        ).write.mode("append").parquet(f"{out}/drift")
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
@@ -69,15 +73,6 @@ def start_streaming_drift(spark: SparkSession, source: str, schema: StructType,
     )
 
 
-def _stored_before(spark: SparkSession, schema: StructType, out: str, batch_id: int) -> DataFrame:
-    if batch_id == 0:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    snaps = spark.read.schema(StructType(schema.fields)).option("basePath", f"{out}/snapshots").parquet(
-        f"{out}/snapshots"
-    )
-    return snaps.where(F.col("batch") < F.lit(batch_id)).select(*schema.fieldNames())
-
-
 def read_streaming_drift(spark: SparkSession, output: str) -> DataFrame:
     """Current drift of every snapshot: its row from the latest batch that computed it."""
     rows = spark.read.parquet(f"{output.rstrip('/')}/drift")

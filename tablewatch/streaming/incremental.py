@@ -29,10 +29,10 @@ class IncrementalProfile:
         _, self.layout = value_counts(empty_frame(spark, schema))
 
     def _state(self) -> DataFrame | None:
-        g = self.versions.current()
-        if g is None:
+        folder = self.versions.current_folder()
+        if folder is None:
             return None
-        return self.spark.read.parquet(self.versions.folder(g))
+        return self.spark.read.parquet(folder)
 
     def update(self, batch: DataFrame) -> None:
         """Fold one batch of new rows into the kept state."""
@@ -44,9 +44,9 @@ class IncrementalProfile:
         merged = counts
         if old is not None:
             merged = old.unionByName(counts).groupBy("_ord", *slots).agg(F.sum("_n").alias("_n"))
-        nxt = self.versions.next()
-        merged.write.mode("overwrite").parquet(self.versions.folder(nxt))
-        self.versions.commit(nxt)
+        g, folder = self.versions.start()
+        merged.write.parquet(self.versions.folder_path(folder))
+        self.versions.commit(g, folder)
 
     def profile(self) -> DataFrame:
         """The current profile, as ``table_profile`` gives it for all rows seen so far."""

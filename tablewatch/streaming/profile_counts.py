@@ -62,8 +62,9 @@ def start_profile_counts(spark: SparkSession, source: str, schema: StructType, c
                          output: str, files_per_batch: int = 1, file_format: str = "parquet") -> StreamingQuery:
     """Run ``profile_counts`` over the files arriving in ``source`` until none are left.
 
-    Each micro-batch writes the complete current result to
-    ``output/batch=<id>``; a re-executed batch rewrites its own folder.
+    Each micro-batch appends the complete current result, tagged with its
+    batch id, to ``output``. A re-executed batch appends the same rows again,
+    which the reader folds together; nothing is overwritten.
     """
     stream = (
         spark.readStream.schema(schema).format(file_format)
@@ -71,7 +72,7 @@ def start_profile_counts(spark: SparkSession, source: str, schema: StructType, c
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={batch_id}")
+        batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(output)
 
     return (
         profile_counts(stream).writeStream.outputMode("complete")
@@ -86,4 +87,4 @@ def read_profile_counts(spark: SparkSession, output: str) -> DataFrame:
     """The latest complete result written by ``start_profile_counts``."""
     all_batches = spark.read.parquet(output)
     latest = all_batches.agg(F.max("batch").alias("batch"))
-    return all_batches.join(latest, "batch").drop("batch")
+    return all_batches.join(latest, "batch").drop("batch").dropDuplicates(["column_name"])
