@@ -460,7 +460,7 @@ def _approx_stats(df: DataFrame, rsd: float) -> DataFrame:
             else:
                 parts.append(F.lit(None).cast(slot_type[key]).alias(slot_name[key]))
         rows.append(F.struct(*parts))
-    stacked = df.select(F.inline(F.array(*rows)))
+    stacked = _spread(df).select(F.inline(F.array(*rows)))
     aggs = [
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_h").isNull()).alias("nulls"),
