@@ -18,7 +18,7 @@ from tablewatch.functions.alerts import (
     severity_rank,
     text_payload,
 )
-from tablewatch.operators.runs import utc_date
+from tablewatch.operators.runs import RUN, profile_metric_deltas, runs_with_previous, utc_date
 
 ALERT_COLUMNS = ["id", "alert_type", "description", "created_at", "severity", "run_id"]
 
@@ -161,8 +161,6 @@ def profile_change_alerts(data_profile: DataFrame, null_spike_points: float = NU
     (``critical`` when the table became empty). Alerts carry the current run's
     id and time and a stable id, so they can go straight to the alert history.
     """
-    from tablewatch.operators.runs import RUN, profile_metric_deltas, runs_with_previous
-
     rows = data_profile.groupBy(*RUN).agg(
         F.max("profile_date").alias("run_time"),
         F.min("id").alias("first_id"),
