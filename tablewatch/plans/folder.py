@@ -27,8 +27,9 @@ from tablewatch.sources.tables import read_table
 from tablewatch.store import HistoryStore
 
 # Run stamp used when a report is run without its own, so that reruns agree.
+# Times are UTC-aware: naive datetimes would be read in the driver's local zone.
 DEFAULT_RUN_ID = "00000000-0000-4000-8000-000000000001"
-DEFAULT_RUN_TIME = _dt.datetime(2025, 1, 1, 0, 0, 0)
+DEFAULT_RUN_TIME = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
 
 PROFILED_TABLE = "crm_contacts"
 
@@ -72,7 +73,7 @@ def table_profile(spark: SparkSession, folder: str, table: str = PROFILED_TABLE)
 def profile_records(spark: SparkSession, folder: str, table: str = PROFILED_TABLE,
                     datasource: str = "postgresql", table_name: str = "public.crm_contacts",
                     run_id: str = DEFAULT_RUN_ID,
-                    run_time=_dt.datetime(2024, 2, 1, 0, 0, 0)) -> DataFrame:
+                    run_time=_dt.datetime(2024, 2, 1, tzinfo=_dt.timezone.utc)) -> DataFrame:
     profile = P.table_profile(_t(spark, folder, table))
     return P.profile_records(profile, datasource, table_name, run_id, run_time)
 
@@ -160,7 +161,7 @@ def column_type_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_drift_since(spark: SparkSession, folder: str,
-                       since=_dt.datetime(2024, 7, 1, 0, 0, 0)) -> DataFrame:
+                       since=_dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)) -> DataFrame:
     return D.schema_drift_since(_t(spark, folder, "schema_versions"), since)
 
 

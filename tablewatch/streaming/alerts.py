@@ -49,7 +49,7 @@ def start_alert_sink(spark: SparkSession, source: str, schema: StructType, check
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        now = _dt.datetime.now(_dt.timezone.utc)
         checked = with_violations(distinct_alerts(batch)).persist()
         ok = F.size(F.col("violations")) == 0
         valid = checked.where(ok).withColumn(

@@ -33,7 +33,7 @@ def start_microbatch_runs(spark: SparkSession, source: str, schema: StructType,
         if batch.isEmpty():
             return
         rows = batch.persist()
-        run_time = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        run_time = _dt.datetime.now(_dt.timezone.utc)
         monitor_run(spark, [MonitoredTable(datasource, table_name, rows)], store,
                     batch_run_id(checkpoint, batch_id), run_time)
         rows.unpersist()
