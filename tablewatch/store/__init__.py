@@ -18,7 +18,9 @@ read one complete generation; no folder is ever overwritten or deleted.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -120,6 +122,24 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+@contextmanager
+def new_rows(batch: DataFrame, stored: DataFrame):
+    """The rows of ``batch`` whose ids are not in ``stored``.
+
+    A batch is small next to the history it joins. It is kept in memory (and
+    on disk if needed) for the duration of the write, and the stored ids are
+    first reduced to those that occur in the batch with a semi-join whose
+    build side is the batch: Spark can broadcast the batch's ids instead of
+    shuffling every stored id. The batch is computed once.
+    """
+    kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        seen = stored.select("id").join(kept.select("id"), "id", "left_semi")
+        yield kept.join(seen, "id", "left_anti")
+    finally:
+        kept.unpersist()
+
+
 class Generations:
     """Versions of one table, each in its own folder under ``<path>``.
 
@@ -230,12 +250,11 @@ class HistoryStore:
         a replay check reads only that run's rows instead of every stored id.
         """
         self.create_if_missing(name)
-        batch = self.conform(name, rows)
         stored = self.read(name)
         if scope is not None:
             stored = stored.where(scope)
-        new = batch.join(stored.select("id"), "id", "left_anti")
-        new.write.mode("append").parquet(self._versions(name).current_folder())
+        with new_rows(self.conform(name, rows), stored) as new:
+            new.write.mode("append").parquet(self._versions(name).current_folder())
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's content: written to a new generation, then made current."""
