@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ByteType,
     DataType,
-    DecimalType,
-    DoubleType,
-    FloatType,
     IntegerType,
     LongType,
     NumericType,
@@ -16,7 +13,6 @@ from pyspark.sql.types import (
 )
 
 INTEGRAL_TYPES = (ByteType, ShortType, IntegerType, LongType)
-FLOATING_TYPES = (FloatType, DoubleType)
 
 
 def type_label(data_type: DataType) -> str:
@@ -36,13 +32,3 @@ def is_numeric(data_type: DataType) -> bool:
 def schema_labels(schema: StructType) -> dict[str, str]:
     """Top-level column name to type label, as a snapshot records it."""
     return {field.name: type_label(field.dataType) for field in schema.fields}
-
-
-__all__ = [
-    "DecimalType",
-    "FLOATING_TYPES",
-    "INTEGRAL_TYPES",
-    "is_numeric",
-    "schema_labels",
-    "type_label",
-]

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Default bucket: one hour of the ordering timestamp.
@@ -67,8 +67,3 @@ def with_previous(
         F.col("__prev").isNotNull().alias(prefix + "_exists"),
     )
     return out
-
-
-def order_key(time_col: str, tie_col: str) -> Column:
-    """Sortable key of a row in ``(time, tie)`` order, for ``max_by`` / ``min_by``."""
-    return F.struct(F.col(time_col), F.col(tie_col))

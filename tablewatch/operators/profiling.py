@@ -37,13 +37,11 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     FloatType,
-    IntegerType,
     LongType,
     MapType,
     NullType,
     StringType,
     StructField,
-    StructType,
     TimestampNTZType,
     TimestampType,
     VariantType,

@@ -31,11 +31,6 @@ RUN = ["run_id", *IDENTITY]
 METRICS = ["null_percentage", "distinct_count", "duplicate_count", "min_value", "max_value"]
 
 
-def distinct_rows(data_profile: DataFrame) -> DataFrame:
-    """Stored rows with exact copies removed; rows equal in ``id`` are copies."""
-    return data_profile.dropDuplicates(["id"])
-
-
 def runs(data_profile: DataFrame) -> DataFrame:
     """One row per run: ``run_id, datasource, table_name, run_time, first_id``.
 
