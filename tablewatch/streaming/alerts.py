@@ -2,7 +2,9 @@
 
 ``alert_notification_stream`` keeps the seen alert ids in Spark's state store
 and writes through the file sink, whose commit log makes every payload appear
-once across batches and restarts. ``start_alert_sink`` appends valid alerts to
+once across batches and restarts. The state holds one entry per alert id ever
+seen; for long-running streams use the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``), which keeps it on disk. ``start_alert_sink`` appends valid alerts to
 the alert history and invalid ones to the quarantine through
 ``HistoryStore.append``, which skips stored ids, so a re-executed batch adds
 nothing.

@@ -30,9 +30,16 @@ def test_incremental_profile_equals_full_profile(spark, scratch):
     df = spark.createDataFrame([(i, None if i % 4 == 0 else f"v{i % 6}", float(i % 3)) for i in range(60)],
                                "id bigint, s string, d double")
     inc = IncrementalProfile(spark, os.path.join(scratch, "state"), df.schema)
-    for lo, hi in ((0, 20), (20, 40), (40, 60)):
+    assert sorted(r["distinct_count"] for r in inc.profile().collect()) == [0, 0, 0]
+    for lo, hi in ((0, 20), (20, 40)):
         inc.update(df.where(f"id >= {lo} AND id < {hi}"))
-    assert sorted(inc.profile().collect()) == sorted(P.table_profile(df).collect())
+    assert inc.parts() == 2
+    inc.compact()
+    assert inc.parts() == 1
+    inc.update(df.where("id >= 40"))
+    assert inc.parts() == 2
+    again = IncrementalProfile(spark, os.path.join(scratch, "state"), df.schema)
+    assert sorted(again.profile().collect()) == sorted(P.table_profile(df).collect())
 
 
 def test_running_counts_survive_a_restart(spark, scratch):
