@@ -5,11 +5,14 @@ it covers; each round replaces a jump with the target's own jump, so a chain of
 length L is resolved in about log2(L) rounds of one equi-join each. The loop
 stops when a round resolves nothing new: by then every remaining walk is
 caught in a cycle (a chain of depth d always has a node at depth d/2 that
-resolves first). Each round's state is checkpointed to cut the lineage.
+resolves first). Each round checkpoints its newly resolved walks and the
+walks still open, which cuts the lineage without rewriting earlier results.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +46,15 @@ def schema_version_chains(schema_versions: DataFrame, max_rounds: int = 64) -> D
     open_ = nodes.where(F.col("link_present")).select(
         "id", F.col("link").alias("at"), F.lit(1).cast("bigint").alias("dist")
     )
-    resolved = terminal.checkpoint()
+    # Resolved walks are kept as one checkpointed part per round, so no round
+    # rewrites the results of the rounds before it.
+    parts = [terminal.checkpoint()]
     open_ = open_.checkpoint()
     remaining = open_.count()
     rounds = 0
     while remaining > 0 and rounds < max_rounds:
         rounds += 1
+        resolved = reduce(DataFrame.unionByName, parts)
         # Walks standing on a resolved node finish: add that node's own depth.
         done = open_.join(
             resolved.select(F.col("id").alias("at"), "root_id", F.col("depth").alias("d2"), "broken"), "at"
@@ -59,7 +65,7 @@ def schema_version_chains(schema_versions: DataFrame, max_rounds: int = 64) -> D
         # round, so the hop table is this round's open walks.
         hop = open_.select(F.col("id").alias("at"), F.col("at").alias("at2"), F.col("dist").alias("dist2"))
         nxt = still.join(hop, "at").select("id", F.col("at2").alias("at"), (F.col("dist") + F.col("dist2")).alias("dist"))
-        resolved = resolved.unionByName(done).checkpoint()
+        parts.append(done.checkpoint())
         nxt = nxt.checkpoint()
         left = nxt.count()
         if left == remaining:
@@ -73,4 +79,4 @@ def schema_version_chains(schema_versions: DataFrame, max_rounds: int = 64) -> D
         F.lit(None).cast("bigint").alias("depth"),
         F.lit(True).alias("broken"),
     )
-    return resolved.unionByName(cycles)
+    return reduce(DataFrame.unionByName, parts).unionByName(cycles)
