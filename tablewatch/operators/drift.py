@@ -125,17 +125,19 @@ def drift_columns(current: Column, previous: Column) -> list[Column]:
 
 
 def _paired_snapshots(rows: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
-    """Dated rows paired with their predecessor in ``(detected_on, id)`` order within ``keys``.
+    """Dated rows paired with their predecessor in ``(detected_on, id)`` order within ``keys``."""
+    return with_previous(rows, keys, "detected_on", "id", ["id", *carry])
 
-    Stored copies (same ``id``) sort next to each other, and a copy's
-    predecessor is the copy before it; dropping rows whose predecessor has
-    their own id removes the copies in the same pass, without a separate
-    shuffle by id. The next row's predecessor is then a copy, which holds the
-    same values.
+
+def _dated_snapshots(schema_versions: DataFrame) -> DataFrame:
+    """Dated snapshots once each, with ``schema`` parsed.
+
+    Copies share an ``id``; ``dropDuplicates`` folds them in each task before
+    the shuffle, so even a snapshot stored a million times costs one row per
+    task, and the range slices of the pairing step never meet a hot copy group.
     """
-    dated = rows.where(F.col("detected_on").isNotNull())
-    paired = with_previous(dated, keys, "detected_on", "id", ["id", *carry])
-    return paired.where(~F.col("prev_id").eqNullSafe(F.col("id")))
+    snaps = schema_versions.where(F.col("detected_on").isNotNull()).dropDuplicates(["id"])
+    return snaps.select("id", *IDENTITY, "detected_on", parse_schema(F.col("detected_schema")).alias("schema"))
 
 
 def drift_history(schema_versions: DataFrame) -> DataFrame:
@@ -144,10 +146,7 @@ def drift_history(schema_versions: DataFrame) -> DataFrame:
     Columns: id, datasource, table_name, detected_on, schema, previous_id,
     previous_schema, added, removed, type_changed, change_detected.
     """
-    snaps = schema_versions.select(
-        "id", *IDENTITY, "detected_on", parse_schema(F.col("detected_schema")).alias("schema")
-    )
-    paired = _paired_snapshots(snaps, IDENTITY, ["schema"])
+    paired = _paired_snapshots(_dated_snapshots(schema_versions), IDENTITY, ["schema"])
     out = paired.select(
         "id",
         *IDENTITY,
@@ -217,9 +216,7 @@ def column_type_history(schema_versions: DataFrame) -> DataFrame:
     built from change points only, so its length is the number of type changes
     plus one, however long the history is.
     """
-    snaps = schema_versions.where(F.col("detected_on").isNotNull()).select(
-        "id", *IDENTITY, "detected_on", parse_schema(F.col("detected_schema")).alias("schema")
-    )
+    snaps = _dated_snapshots(schema_versions)
     cols = snaps.select(
         "id", *IDENTITY, "detected_on", F.explode("schema").alias("column_name", "label")
     )

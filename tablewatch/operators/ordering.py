@@ -1,19 +1,27 @@
 """Predecessor lookup within ordered groups, safe for hot groups.
 
-Many history queries need "the previous row of the same table in time order".
-A plain ``lag`` over ``Window.partitionBy(table)`` sorts each table's whole
-history in one task, so one hot table would make one straggler holding a
-third of the data. Here each group is first split into time buckets:
+Many history queries need "the previous row of the same table in
+``(time, tie)`` order". A plain ``lag`` over ``Window.partitionBy(table)``
+sorts each table's whole history in one task, so one hot table would make a
+straggler holding a third of the data. Here each group's rows are cut into
+time slices that are contiguous in the order:
 
-1. ``lag`` within ``(group, bucket)`` gives the predecessor of every row but
-   the first of its bucket;
-2. a small aggregate keeps the last row of every ``(group, bucket)``; a
-   ``lag`` over those summaries (at most one row per bucket per group) gives,
-   for each bucket, the last row of the previous non-empty bucket;
-3. the first row of each bucket takes that row as its predecessor.
+1. every row falls in an hour bucket; a bucket holding more than
+   ``slice_rows`` rows (found by a partially aggregated count per group and
+   hour) is cut into proportionally narrower slices of equal width, so a
+   burst of rows is spread over many slices;
+2. ``lag`` within ``(group, slice)`` gives the predecessor of every row but
+   the first of its slice;
+3. a partially aggregated ``max_by`` keeps the last row of every
+   ``(group, slice)``, and a ``lag`` over those summaries gives, for each
+   slice, the group's last row in an earlier slice;
+4. the first row of each slice takes that row as its predecessor.
 
-Buckets are monotone in the order, so the result equals a global ``lag``.
-The widest window now holds one group's rows of one bucket.
+Slices are monotone in the order, so the result equals a global ``lag``.
+Every step is a deterministic function of the data (no sampling), so a task
+recomputed after a failure sees exactly the same slices. Rows that share one
+instant cannot be cut by time; callers remove exact copies first (a partially
+aggregated ``dropDuplicates`` folds even a hot group of copies).
 """
 
 from __future__ import annotations
@@ -23,8 +31,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default bucket: one hour of the ordering timestamp.
-DEFAULT_BUCKET = "hour"
+HOUR_MICROS = 3_600_000_000
+# Rows per slice above which an hour bucket is cut into narrower slices.
+SLICE_ROWS = 1_000_000
+
+
+def _with_slices(df: DataFrame, keys: Sequence[str], time_col: str, slice_rows: int) -> DataFrame:
+    """Add ``__slice``: a bigint, monotone in time within each group."""
+    micros = F.unix_micros(F.col(time_col).cast("timestamp"))
+    hour = F.floor(micros / F.lit(HOUR_MICROS))
+    rows = df.withColumn("__micros", micros).withColumn("__hour", hour)
+    heavy = (
+        rows.groupBy(*keys, "__hour")
+        .agg(F.count(F.lit(1)).alias("__n"), F.min("__micros").alias("__lo"), F.max("__micros").alias("__hi"))
+        .where(F.col("__n") > F.lit(slice_rows))
+        .select(
+            *keys,
+            "__hour",
+            "__lo",
+            # Equal-width slices, about slice_rows rows each if the hour is evenly filled.
+            F.greatest(
+                F.lit(1), F.ceil((F.col("__hi") - F.col("__lo") + 1) / F.ceil(F.col("__n") / F.lit(slice_rows)))
+            ).alias("__width"),
+        )
+    )
+    # Only hours above the limit are listed, so this side holds at most
+    # rows / slice_rows entries; Spark broadcasts it when it is small.
+    cut = rows.join(heavy, [*keys, "__hour"], "left")
+    sub = F.when(
+        F.col("__width").isNotNull(), F.floor((F.col("__micros") - F.col("__lo")) / F.col("__width"))
+    ).otherwise(F.lit(0))
+    # Hour in the high bits, sub-slice in the low 24 bits: monotone in time.
+    return cut.withColumn("__slice", F.col("__hour") * F.lit(1 << 24) + sub).drop(
+        "__micros", "__hour", "__lo", "__width"
+    )
 
 
 def with_previous(
@@ -34,36 +74,33 @@ def with_previous(
     tie_col: str,
     carry: Sequence[str],
     prefix: str = "prev_",
-    bucket: str = DEFAULT_BUCKET,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: the value of the previous row.
 
     Rows are ordered by ``(time_col, tie_col)`` within ``keys``; ``time_col`` is a
-    timestamp and must not be NULL, ``tie_col`` makes the order total. The first
-    row of a group gets NULLs. ``prefix + "_exists"`` tells whether a
+    timestamp and must not be NULL, and ``tie_col`` makes the order total. The
+    first row of a group gets NULLs. ``prefix + "_exists"`` tells whether a
     predecessor exists, which matters when carried values may be NULL.
     """
-    b = "__bucket"
+    s = "__slice"
     ordered = [F.col(time_col), F.col(tie_col)]
-    inner = Window.partitionBy(*keys, b).orderBy(*ordered)
     carried = list(dict.fromkeys([*carry, time_col, tie_col]))
     packed = F.struct(*[F.col(c).alias(c) for c in carried])
 
-    bucketed = df.withColumn(b, F.date_trunc(bucket, F.col(time_col)))
-    base = bucketed.withColumn("__in_prev", F.lag(packed).over(inner))
+    sliced = _with_slices(df, keys, time_col, slice_rows)
+    inner = Window.partitionBy(*keys, s).orderBy(*ordered)
+    base = sliced.withColumn("__in_prev", F.lag(packed).over(inner))
 
-    last_in_bucket = bucketed.groupBy(*keys, b).agg(
-        F.max_by(packed, F.struct(*ordered)).alias("__last")
-    )
-    across = Window.partitionBy(*keys).orderBy(b)
-    carry_in = last_in_bucket.select(*keys, b, F.lag("__last").over(across).alias("__from_before"))
+    last_in_slice = sliced.groupBy(*keys, s).agg(F.max_by(packed, F.struct(*ordered)).alias("__last"))
+    across = Window.partitionBy(*keys).orderBy(s)
+    carry_in = last_in_slice.select(*keys, s, F.lag("__last").over(across).alias("__from_before"))
 
-    joined = base.join(carry_in, [*keys, b], "left")
+    joined = base.join(carry_in, [*keys, s], "left")
     prev = F.coalesce(F.col("__in_prev"), F.col("__from_before"))
     out = joined.withColumn("__prev", prev)
-    out = out.select(
-        *[c for c in df.columns],
+    return out.select(
+        *df.columns,
         *[F.col("__prev")[c].alias(prefix + c) for c in carry],
         F.col("__prev").isNotNull().alias(prefix + "_exists"),
     )
-    return out

@@ -49,8 +49,7 @@ def start_streaming_drift(spark: SparkSession, source: str, schema: StructType,
         new = batch.where(F.col("detected_on").isNotNull())
         new.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{out}/snapshots")
         # Copies of a snapshot (same id) may arrive in several batches, or be
-        # appended twice when a batch runs again; the drift pass drops copies
-        # itself, so the stored history is not shuffled by id here.
+        # appended twice when a batch runs again; the drift pass folds them.
         stored = (
             spark.read.parquet(f"{out}/snapshots")
             .where(F.col("batch") <= F.lit(batch_id))
