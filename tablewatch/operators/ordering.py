@@ -56,7 +56,8 @@ def _with_slices(df: DataFrame, keys: Sequence[str], time_col: str, slice_rows:
         )
     )
     # Only hours above the limit are listed, so this side holds at most
-    # rows / slice_rows entries; Spark broadcasts it when it is small.
+    # rows / slice_rows entries; Spark broadcasts it when it is small, and
+    # otherwise AQE's skew handling splits a hot hour on the other side.
     cut = rows.join(heavy, [*keys, "__hour"], "left")
     sub = F.when(
         F.col("__width").isNotNull(), F.floor((F.col("__micros") - F.col("__lo")) / F.col("__width"))
