@@ -165,38 +165,36 @@ def _spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def value_counts(df: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFrame, SlotLayout]:
-    """First stage of the profile: one row per group, column and distinct value, with its count.
+def _column_slots(fields: Sequence[StructField], slots: dict[str, tuple[str, DataType]]
+                  ) -> list[tuple[str | None, Column | None]]:
+    """Per column ``_c<i>``: its slot and canonical value, or ``(None, None)`` for NullType.
 
-    Returns ``(_g1.., _ord, _s1.._sT, _n)`` and the slot layout.
-    NULLs of a column form one row whose slots are all NULL. The result is also
-    the exact state an incremental profile keeps: merging two of them is a
-    union followed by a sum of ``_n``.
+    Slot types not yet in ``slots`` are added to it, so several tables can
+    share one layout.
     """
-    renamed, fields = _positional(_spread(df), group_cols)
-    gcols = [f"_g{i}" for i in range(1, len(group_cols) + 1)]
-
-    slots: dict[str, tuple[str, DataType]] = {}
-    per_column: list[tuple[int, str | None, Column | None]] = []
+    per_column: list[tuple[str | None, Column | None]] = []
     for i, f in enumerate(fields, 1):
         canon = _slot_value(F.col(f"_c{i}"), f.dataType)
         if canon is None:
-            per_column.append((i, None, None))
+            per_column.append((None, None))
             continue
         key, dt, expr = canon
         if key not in slots:
             slots[key] = (f"_s{len(slots) + 1}", dt)
-        per_column.append((i, slots[key][0], expr))
-    if not per_column:
-        raise ValueError("a table without columns has nothing to profile")
-    slot_list = list(slots.values())
-    slot_names = [name for name, _ in slot_list]
-    layout = SlotLayout(tuple(slot_list), tuple(i for i, f in enumerate(fields, 1) if is_numeric(f.dataType)))
+        per_column.append((slots[key][0], expr))
+    return per_column
 
-    # One struct per column, gathered in an array and exploded: every struct
-    # has the same slot layout, so the array is well typed.
-    def row_for(i: int, slot: str | None, expr: Column | None) -> Column:
-        fields_ = [F.lit(i).alias("_ord")]
+
+def _stack(renamed: DataFrame, gcols: Sequence[str], per_column: Sequence[tuple[str | None, Column | None]],
+           slot_list: Sequence[tuple[str, DataType]], first_ordinal: int = 1) -> DataFrame:
+    """One output row per input row and column: ``(_g1.., _ord, _s1.._sT)``.
+
+    One struct per column, gathered in an array and exploded: every struct has
+    the same slot layout, so the array is well typed. Ordinals start at
+    ``first_ordinal``.
+    """
+    def row_for(ordinal: int, slot: str | None, expr: Column | None) -> Column:
+        fields_ = [F.lit(ordinal).alias("_ord")]
         for name, dt in slot_list:
             if slot == name and expr is not None:
                 fields_.append(expr.alias(name))
@@ -204,9 +202,28 @@ def value_counts(df: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFra
                 fields_.append(F.lit(None).cast(dt).alias(name))
         return F.struct(*fields_)
 
-    stacked = renamed.select(
-        *gcols, F.inline(F.array(*[row_for(i, s, e) for i, s, e in per_column]))
-    )
+    structs = [row_for(first_ordinal + k, s, e) for k, (s, e) in enumerate(per_column)]
+    return renamed.select(*gcols, F.inline(F.array(*structs)))
+
+
+def value_counts(df: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFrame, SlotLayout]:
+    """First stage of the profile: one row per group, column and distinct value, with its count.
+
+    Returns ``(_g1.., _ord, _s1.._sT, _n)`` and the slot layout.
+    NULLs of a column form one row whose slots are all NULL. The result is also
+    the exact state an incremental profile keeps: merging two of them is a
+    union followed by a sum of ``_n``.
+    """
+    renamed, fields = _positional(_spread(df), group_cols)
+    gcols = [f"_g{i}" for i in range(1, len(group_cols) + 1)]
+    if not fields:
+        raise ValueError("a table without columns has nothing to profile")
+    slots: dict[str, tuple[str, DataType]] = {}
+    per_column = _column_slots(fields, slots)
+    slot_list = list(slots.values())
+    slot_names = [name for name, _ in slot_list]
+    layout = SlotLayout(tuple(slot_list), tuple(i for i, f in enumerate(fields, 1) if is_numeric(f.dataType)))
+    stacked = _stack(renamed, gcols, per_column, slot_list)
     counts = stacked.groupBy(*gcols, "_ord", *slot_names).agg(F.count(F.lit(1)).alias("_n"))
     return counts, layout
 
@@ -312,16 +329,25 @@ def grouped_profile(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return joined.select(*gsel, *_finish())
 
 
-def multi_table_profile(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+def multi_table_profile(tables: Iterable[tuple[str | Sequence[str], DataFrame]],
+                        label_cols: Sequence[str] = ("table_name",)) -> DataFrame:
     """Profile many tables in one job; each table is scanned once.
 
-    ``tables`` yields ``(table_name, DataFrame)``. The per-table plans are
-    unioned, so Spark runs them as one job with one scan per table.
+    ``tables`` yields ``(label, DataFrame)``; a label is one string per name in
+    ``label_cols`` (a plain string when there is one). Each table keeps its own
+    slot layout, so its stacked rows carry only the slot types its columns
+    use; the per-table plans are unioned and run as one job. (One layout shared
+    by all tables would save stages but widen every stacked row with the other
+    tables' slot types, which costs more in shuffle bytes than it saves.)
+    Returns the label columns followed by the profile columns.
     """
-    parts = [
-        table_profile(df).select(F.lit(name).alias("table_name"), *PROFILE_COLUMNS)
-        for name, df in tables
-    ]
+    parts = []
+    for label, df in tables:
+        values = (label,) if isinstance(label, str) else tuple(label)
+        if len(values) != len(label_cols):
+            raise ValueError(f"label {label!r} does not match the label columns {list(label_cols)}")
+        labels = [F.lit(v).cast("string").alias(c) for c, v in zip(label_cols, values)]
+        parts.append(table_profile(df).select(*labels, *PROFILE_COLUMNS))
     if not parts:
         raise ValueError("no tables to profile")
     out = parts[0]

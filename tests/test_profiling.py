@@ -132,6 +132,43 @@ def test_grouped_profile_equals_profile_per_group(spark):
                 (r["null_percentage"], r["distinct_count"], r["duplicate_count"], r["min_value"])
 
 
+
+def test_multi_table_profile_equals_profile_per_table(spark):
+    # Tables of different widths and slot types, an empty one and a NULL-typed column,
+    # so ordinals and slots are shared across tables.
+    d = decimal.Decimal
+    tables = [
+        (("db", "mixed"), spark.createDataFrame(
+            [(1, "a", d("1.50"), True), (1, None, d("-2.00"), None), (3, "a", None, False)],
+            "n bigint, s string, m decimal(8,2), b boolean")),
+        (("db", "empty"), spark.createDataFrame([], "x double, y date")),
+        (("files", "mixed"), spark.createDataFrame(
+            [(0.5, None, dt.datetime(2024, 1, 1)), (float("nan"), None, None), (-0.0, None, None), (0.0, None, None)],
+            "f double, z void, t timestamp")),
+    ]
+    got = {(r["datasource"], r["table_name"], r["column_name"]): r.asDict()
+           for r in P.multi_table_profile(tables, label_cols=("datasource", "table_name")).collect()}
+    expected = {}
+    for (ds, name), df in tables:
+        for r in P.table_profile(df).collect():
+            expected[(ds, name, r["column_name"])] = {"datasource": ds, "table_name": name, **r.asDict()}
+    assert got == expected
+    assert got[("files", "mixed", "f")]["distinct_count"] == 3  # 0.5, NaN and 0.0 = -0.0
+    assert got[("db", "empty", "x")]["null_percentage"] is None
+
+
+def test_multi_table_profile_reads_each_source_once(spark, tmp_path):
+    paths = []
+    for i in range(3):
+        path = str(tmp_path / f"t{i}")
+        spark.range(50).selectExpr("id", f"CAST(id % {i + 2} AS STRING) s").write.parquet(path)
+        paths.append(path)
+    plan = P.multi_table_profile([(f"t{i}", spark.read.parquet(p)) for i, p in enumerate(paths)])
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("FileScan parquet") == 3
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
 values = st.one_of(st.none(), st.integers(-5, 5))
 
 
