@@ -143,7 +143,10 @@ def schema_check_job(spark: SparkSession, catalog_columns: DataFrame, store: His
         "change_detected",
         "previous_schema_id",
     )
-    store.append("schema_versions", snapshots)
+    # A capture's snapshot id is derived from the capture, and its detected_on
+    # is the capture time, so stored copies of the batch's ids lie within the
+    # batch's capture times: the replay check skips older history files.
+    store.append("schema_versions", snapshots, range_col="detected_on")
     # The captures' own snapshots are excluded from baselines by id, so the
     # report is the same whether it is evaluated before or after the append.
     return drift.select("capture_id", *IDENTITY, "added", "removed", "type_changed", "change_detected")

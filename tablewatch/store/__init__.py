@@ -122,8 +122,24 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _within_batch_range(batch: DataFrame, stored: DataFrame, column: str) -> Column:
+    """``column`` of ``stored`` within the batch's min and max of it, or NULL.
+
+    The bounds come back to the driver as two values; timestamps travel as
+    microseconds since the epoch, so no local-time conversion can shift them.
+    """
+    c = F.col(column)
+    timestamp = isinstance(batch.schema[column].dataType, TimestampType)
+    value = F.unix_micros(c) if timestamp else c
+    lo, hi = batch.agg(F.min(value), F.max(value)).first()
+    if lo is None:
+        return c.isNull()
+    as_value = (lambda v: F.timestamp_micros(F.lit(v))) if timestamp else F.lit
+    return stored[column].between(as_value(lo), as_value(hi)) | stored[column].isNull()
+
+
 @contextmanager
-def new_rows(batch: DataFrame, stored: DataFrame):
+def new_rows(batch: DataFrame, stored: DataFrame, range_col: str | None = None):
     """The rows of ``batch`` whose ids are not in ``stored``.
 
     A batch is small next to the history it joins. It is kept in memory (and
@@ -131,9 +147,16 @@ def new_rows(batch: DataFrame, stored: DataFrame):
     first reduced to those that occur in the batch with a semi-join whose
     build side is the batch: Spark can broadcast the batch's ids instead of
     shuffling every stored id. The batch is computed once.
+
+    ``range_col`` names a column that a stored row shares with the batch row
+    of the same id. The stored rows are then narrowed to the batch's own range
+    of that column, a filter Parquet answers from file and row-group
+    statistics, so appends skip history files written for other times.
     """
     kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if range_col is not None:
+            stored = stored.where(_within_batch_range(kept, stored, range_col))
         seen = stored.select("id").join(kept.select("id"), "id", "left_semi")
         yield kept.join(seen, "id", "left_anti")
     finally:
@@ -242,18 +265,23 @@ class HistoryStore:
     def conform(self, name: str, df: DataFrame) -> DataFrame:
         return conform(name, df)
 
-    def append(self, name: str, rows: DataFrame, scope: Column | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, scope: Column | None = None,
+               range_col: str | None = None) -> None:
         """Append rows whose ids are not stored yet, in one write job.
 
         ``scope`` optionally narrows the stored rows that can share ids with
         the batch (e.g. ``run_id == X``); it is pushed into the Parquet scan so
         a replay check reads only that run's rows instead of every stored id.
+        ``range_col`` does the same from the batch's own data: a column whose
+        value a stored row always shares with the batch row of the same id
+        (e.g. the capture time a snapshot id is derived with). A batch whose
+        ``range_col`` is NULL is checked against the stored NULLs only.
         """
         self.create_if_missing(name)
         stored = self.read(name)
         if scope is not None:
             stored = stored.where(scope)
-        with new_rows(self.conform(name, rows), stored) as new:
+        with new_rows(self.conform(name, rows), stored, range_col) as new:
             new.write.mode("append").parquet(self._versions(name).current_folder())
 
     def replace(self, name: str, rows: DataFrame) -> None:

@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from tablewatch.store import HistoryStore
+from tablewatch.store import HistoryStore, _within_batch_range
 
 ALERT = "id bigint, alert_type string, description string, created_at timestamp, severity string, run_id string"
 
@@ -43,3 +44,27 @@ def test_replace_writes_a_new_generation(spark, scratch):
     fresh = HistoryStore(spark, scratch)
     assert fresh.generation("alerts") == 1
     assert [r["id"] for r in fresh.read("alerts").collect()] == [2]
+
+
+def test_range_scoped_append_is_idempotent_with_null_times(spark, scratch):
+    store = HistoryStore(spark, scratch)
+    first = spark.createDataFrame(
+        [(1, "t", "d", dt.datetime(2024, 1, 1, 5), None, "r"), (2, "t", "d", None, None, "r")], ALERT)
+    later = spark.createDataFrame(
+        [(3, "t", "d", dt.datetime(2024, 3, 1), None, "r"), (1, "t", "d", dt.datetime(2024, 1, 1, 5), None, "r"),
+         (2, "t", "d", None, None, "r")], ALERT)
+    store.append("alerts", first, range_col="created_at")
+    store.append("alerts", first, range_col="created_at")
+    store.append("alerts", later, range_col="created_at")
+    store.append("alerts", later, range_col="created_at")
+    assert sorted(r["id"] for r in HistoryStore(spark, scratch).read("alerts").collect()) == [1, 2, 3]
+
+
+def test_range_scope_reaches_the_parquet_scan(spark, scratch):
+    store = HistoryStore(spark, scratch)
+    rows = spark.createDataFrame([(1, "t", "d", dt.datetime(2024, 1, 1), None, "r")], ALERT)
+    store.append("alerts", rows)
+    stored = store.read("alerts")
+    narrowed = stored.where(_within_batch_range(rows, stored, "created_at")).select("id", F.col("created_at"))
+    plan = narrowed._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(created_at" in plan
