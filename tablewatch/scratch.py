@@ -1,8 +1,10 @@
 """Where jobs keep checkpoints and intermediate tables.
 
 Everything goes under the shared folder the cluster names in
-``spark.checkpoint.dir``. Only when the session names none (a local session,
-as in tests) is a fresh local folder set up instead.
+``spark.checkpoint.dir``. Only a local session (``local[...]`` master, as in
+tests) that names none gets a fresh local folder instead; on a cluster a
+machine-local folder would not be shared by the executors, so a missing
+setting is an error there.
 """
 
 from __future__ import annotations
@@ -23,6 +25,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set: name a folder on shared storage (HDFS, object store) "
+                "that every executor can reach"
+            )
         configured = tempfile.mkdtemp(prefix="tablewatch-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
