@@ -14,7 +14,8 @@ follow:
    numeric slot. Again partial aggregation keeps this to a handful of rows per
    task, whatever the cardinality.
 
-Values are aggregated in their own type and rendered as text only at the end,
+Values are aggregated in their own type (short decimals as their unscaled
+bigint, which keeps equality and order) and rendered as text only at the end,
 so 9 sorts below 100, ``0.0`` equals ``-0.0`` and NaN is one value (Spark
 normalises floating-point grouping keys), and ``9007199254740993`` stays apart
 from ``9007199254740992``. Maps group by their entries whatever the order.
@@ -101,13 +102,22 @@ def canonical_value(value: Column, data_type: DataType) -> tuple[str, DataType,
     return data_type.json(), data_type, value
 
 
+# Decimals of at most this precision keep their unscaled value in a bigint.
+LONG_DECIMAL_PRECISION = 18
+
+
 def _slot_value(value: Column, data_type: DataType) -> tuple[str, DataType, Column] | None:
-    """Like ``canonical_value``, but fixed-width non-numeric types share the bigint slot.
+    """Like ``canonical_value``, but fixed-width types share the bigint slot.
 
     Booleans, dates and timestamps map to bigints one-to-one (0/1, days and
     microseconds since the epoch), which keeps the grouping key narrow without
-    changing which values are equal. Their min and max are never rendered.
+    changing which values are equal; their min and max are never rendered.
+    Decimals of precision up to 18 map to their unscaled value (the value times
+    10^scale, an integer below 10^18), which is one-to-one and keeps the order,
+    so their min and max are decoded from the bigint slot (see ``SlotLayout``).
     """
+    if isinstance(data_type, DecimalType) and data_type.precision <= LONG_DECIMAL_PRECISION:
+        return "long", LongType(), (value * F.lit(10 ** data_type.scale)).cast("bigint")
     if isinstance(data_type, BooleanType):
         return "long", LongType(), value.cast("bigint")
     if isinstance(data_type, DateType):
@@ -122,10 +132,29 @@ def _slot_value(value: Column, data_type: DataType) -> tuple[str, DataType, Colu
 
 @dataclass(frozen=True)
 class SlotLayout:
-    """Slots of the stacked rows, and the ordinals whose min and max are reported."""
+    """Slots of the stacked rows, and the ordinals whose min and max are reported.
+
+    ``long_decimals`` lists ``(ordinal, scale)`` of decimal columns kept as
+    unscaled values in the bigint slot ``long_slot``.
+    """
 
     slots: tuple[tuple[str, DataType], ...]
     numeric_ordinals: tuple[int, ...]
+    long_decimals: tuple[tuple[int, int], ...] = ()
+    long_slot: str | None = None
+
+
+def _layout(slots: dict[str, tuple[str, DataType]], fields: Sequence[StructField]) -> SlotLayout:
+    long_decimals = tuple(
+        (i, f.dataType.scale) for i, f in enumerate(fields, 1)
+        if isinstance(f.dataType, DecimalType) and f.dataType.precision <= LONG_DECIMAL_PRECISION
+    )
+    return SlotLayout(
+        tuple(slots.values()),
+        tuple(i for i, f in enumerate(fields, 1) if is_numeric(f.dataType)),
+        long_decimals,
+        slots["long"][0] if "long" in slots else None,
+    )
 
 
 def column_metadata(spark: SparkSession, fields: Sequence[StructField]) -> DataFrame:
@@ -222,7 +251,7 @@ def value_counts(df: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFra
     per_column = _column_slots(fields, slots)
     slot_list = list(slots.values())
     slot_names = [name for name, _ in slot_list]
-    layout = SlotLayout(tuple(slot_list), tuple(i for i, f in enumerate(fields, 1) if is_numeric(f.dataType)))
+    layout = _layout(slots, fields)
     stacked = _stack(renamed, gcols, per_column, slot_list)
     counts = stacked.groupBy(*gcols, "_ord", *slot_names).agg(F.count(F.lit(1)).alias("_n"))
     return counts, layout
@@ -255,7 +284,14 @@ def stats_from_counts(counts: DataFrame, layout: SlotLayout, group_cols: Sequenc
             return F.lit(None).cast("string")
         # The bigint slot also holds booleans, dates and timestamps: only
         # numeric columns report a min and max.
-        return F.when(F.col("_ord").isin(*layout.numeric_ordinals), F.coalesce(*parts))
+        out = F.when(F.col("_ord").isin(*layout.numeric_ordinals), F.coalesce(*parts))
+        # Decimals kept unscaled in the bigint slot: scale back, exactly.
+        for scale in sorted({sc for _, sc in layout.long_decimals}):
+            ordinals = [o for o, sc in layout.long_decimals if sc == scale]
+            unscaled = F.col(f"{layout.long_slot}_{suffix}").cast(DecimalType(38, 0))
+            value = (unscaled / F.lit(10 ** scale)).cast(DecimalType(38, scale))
+            out = F.when(F.col("_ord").isin(*ordinals), render_number(value, DecimalType(38, scale))).otherwise(out)
+        return out
 
     return stats.select(
         *gcols,

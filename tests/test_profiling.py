@@ -48,6 +48,25 @@ def test_mixed_table_by_hand(spark):
         == list(range(1, 9))
 
 
+def test_decimals_of_every_width_keep_exact_values(spark):
+    # Precision up to 18 is counted as unscaled bigints, wider decimals in their own slot.
+    d = decimal.Decimal
+    rows = [
+        (d("-99999999999999.9999"), d("12345"), d("-0.01"), d("1.10")),
+        (d("99999999999999.9999"), d("-12345"), d("0.01"), d("1.1")),
+        (d("0.0001"), d("0"), None, d("99999999999999999.99")),
+        (d("0.0001"), None, d("-0.01"), d("-0.5")),
+    ]
+    schema = "a decimal(18,4), b decimal(5,0), c decimal(3,2), w decimal(19,2)"
+    p = _profile(spark.createDataFrame(rows, schema))
+    assert (p["a"]["distinct_count"], p["a"]["min_value"], p["a"]["max_value"]) == \
+        (3, "-99999999999999.9999", "99999999999999.9999")
+    assert (p["b"]["distinct_count"], p["b"]["min_value"], p["b"]["max_value"]) == (3, "-12345", "12345")
+    assert (p["c"]["distinct_count"], p["c"]["min_value"], p["c"]["max_value"]) == (2, "-0.01", "0.01")
+    assert (p["w"]["distinct_count"], p["w"]["min_value"], p["w"]["max_value"]) == \
+        (3, "-0.50", "99999999999999999.99")
+
+
 def test_empty_table_gives_a_row_per_column(spark):
     p = _profile(spark.createDataFrame([], "a int, b string"))
     assert set(p) == {"a", "b"}
