@@ -128,14 +128,14 @@ def _within_batch_range(batch: DataFrame, stored: DataFrame, column: str) -> Col
     The bounds come back to the driver as two values; timestamps travel as
     microseconds since the epoch, so no local-time conversion can shift them.
     """
-    c = F.col(column)
     timestamp = isinstance(batch.schema[column].dataType, TimestampType)
-    value = F.unix_micros(c) if timestamp else c
+    value = F.unix_micros(batch[column]) if timestamp else batch[column]
     lo, hi = batch.agg(F.min(value), F.max(value)).first()
+    target = stored[column]
     if lo is None:
-        return c.isNull()
+        return target.isNull()
     as_value = (lambda v: F.timestamp_micros(F.lit(v))) if timestamp else F.lit
-    return stored[column].between(as_value(lo), as_value(hi)) | stored[column].isNull()
+    return target.between(as_value(lo), as_value(hi)) | target.isNull()
 
 
 @contextmanager
