@@ -171,15 +171,21 @@ def column_metadata(spark: SparkSession, fields: Sequence[StructField]) -> DataF
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
+# Inputs read in at most this many partitions may be spread before stacking.
+SPREAD_MAX_PARTITIONS = 64
+
+
 def _spread(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer partitions than the session has task slots.
+    """Spread a small input read in fewer partitions than the session has task slots.
 
     Stacking multiplies every row by the number of columns, and the partial
     aggregation after it is the heaviest step of the profile. A small table
-    whose files yield fewer partitions than there are cores would run that
-    step on a few cores only, so its rows are dealt round-robin first. Large
-    inputs already have many partitions and are left as they are, so they
-    take no extra shuffle.
+    (or a single-partition JDBC read) whose source yields fewer partitions
+    than there are cores would run that step on a few cores only, so its rows
+    are dealt round-robin first. Only inputs read in at most
+    ``SPREAD_MAX_PARTITIONS`` partitions (a few GB at the default split size)
+    are spread: on a large cluster a bigger input already keeps many tasks
+    busy, and shuffling its raw rows would cost about as much as the profile.
     """
     if df.isStreaming:
         return df
@@ -189,8 +195,8 @@ def _spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (e.g. Spark Connect) keep the input as it is.
         return df
-    if partitions < target:
-        return df.repartition(target)
+    if partitions < target and partitions <= SPREAD_MAX_PARTITIONS:
+        return df.repartition(min(target, SPREAD_MAX_PARTITIONS * 4))
     return df
 
 

@@ -139,6 +139,18 @@ def test_profile_reads_the_source_once_without_python(spark, tmp_path):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_only_small_inputs_are_spread_before_stacking(spark, monkeypatch):
+    df = spark.range(0, 1000, 1, 2).selectExpr("id", "CAST(id % 3 AS STRING) s")
+
+    def spread_in_plan():
+        return "RoundRobinPartitioning" in P.table_profile(df)._jdf.queryExecution().executedPlan().toString()
+
+    if spark.sparkContext.defaultParallelism > 2:
+        assert spread_in_plan()
+    monkeypatch.setattr(P, "SPREAD_MAX_PARTITIONS", 1)
+    assert not spread_in_plan()
+
+
 def test_grouped_profile_equals_profile_per_group(spark):
     df = spark.createDataFrame([("f1", 1, "x"), ("f1", 1, None), ("f2", 2, "y"), ("f2", None, "y")],
                                "f string, n int, s string")
