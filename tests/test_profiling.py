@@ -188,6 +188,14 @@ def test_multi_table_profile_equals_profile_per_table(spark):
     assert got[("db", "empty", "x")]["null_percentage"] is None
 
 
+def test_multi_table_profile_needs_one_label_per_label_column(spark):
+    df = spark.range(3)
+    with pytest.raises(ValueError, match="label columns"):
+        P.multi_table_profile([("only_a_name", df)], label_cols=("datasource", "table_name"))
+    with pytest.raises(ValueError, match="no tables"):
+        P.multi_table_profile([])
+
+
 def test_multi_table_profile_reads_each_source_once(spark, tmp_path):
     paths = []
     for i in range(3):
