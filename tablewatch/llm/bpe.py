@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,11 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: Symbols encoded at a time beyond the lookahead.
 WINDOW = 256
 
-#: Distinct chunks of text whose tokens a worker remembers.
-MEMO_ENTRIES = 400_000
+#: Token ids decoded at a time.
+BLOCK = 1 << 16
+
+#: Distinct words whose tokens a worker remembers, and pairs of tokens that it has compared.
+MEMO_ENTRIES = 600_000
 
 
 def byte_symbols() -> list[str]:
@@ -114,10 +118,6 @@ class Memo(dict):
         return value
 
 
-class OpenChunk(Exception):
-    """White space at a chunk's edge: its tokens depend on the next chunk."""
-
-
 class Encoder:
     """Text to token ids, one word at a time."""
 
@@ -128,7 +128,6 @@ class Encoder:
         self.find_words = regex.compile(vocabulary.pattern).findall
         self.symbols = byte_symbols()
         self.split_specials = regex.compile("(" + "|".join(map(regex.escape, vocabulary.specials)) + ")").split
-        self.split_open = regex.compile(r"(?<=\S) (?=\S)").split
         self.widest = max(map(len, vocabulary.ids))
         self.made = {left + right: rank for rank, (left, right) in enumerate(vocabulary.merges)}
         if len(self.made) < len(self.ranks):
@@ -136,7 +135,7 @@ class Encoder:
         self.edges = Memo(self._edges)
         self.apart = Memo(self._apart)
         self.words = Memo(self.word_ids)
-        self.chunks = Memo(self._chunk)
+        self.tokens = {i: token for token, i in vocabulary.ids.items()}
 
     def last_tokens(self, symbols: str, ended: bool = True) -> list[str]:
         """For each prefix of a run of symbols, the last token of its encoding.
@@ -144,23 +143,25 @@ class Encoder:
         The encoding of a prefix is that of a shorter prefix and one more token, and only
         one token can follow: the one the merge list would keep apart from its predecessor.
         """
-        ids, apart, end = self.vocabulary.ids, self.apart, self.vocabulary.word_end if ended else ""
-        last = [""]
+        number, apart, end = self.vocabulary.ids.get, self.apart, self.vocabulary.word_end if ended else ""
+        last, numbers = [""], [0]
         for i in range(1, len(symbols) + 1):
             for j in range(i - 1, -1, -1):
                 token = symbols[j:i] + end if end and i == len(symbols) else symbols[j:i]
-                if token in ids and (not j or apart[last[j], token]):
+                own = number(token)
+                if own is not None and (not j or apart[numbers[j] << 32 | own]):
                     last.append(token)
+                    numbers.append(own)
                     break
             else:
                 raise ValueError(f"the vocabulary has no token for {symbols[i - 1]!r}")
         return last
 
-    def _apart(self, pair: tuple[str, str]) -> bool:
+    def _apart(self, pair: int) -> bool:
         """Whether two neighbouring tokens stay two: no merge across their border comes first."""
         rank = self.ranks.get
-        right_edges = self.edges[pair[1], 0]
-        for left, left_until in self.edges[pair[0], 1]:
+        right_edges = self.edges[self.tokens[pair & 0xFFFFFFFF], 0]
+        for left, left_until in self.edges[self.tokens[pair >> 32], 1]:
             for right, right_until in right_edges:
                 across = rank((left, right))
                 # Of equal merges the leftmost goes first.
@@ -198,37 +199,16 @@ class Encoder:
                 start += len(token)
         yield from self._tokens(symbols[start:], ended=True)
 
-    def word_ids(self, word: str) -> list[int]:
+    def word_ids(self, word: str) -> bytes:
         ids, symbols = self.vocabulary.ids, self.symbols
-        return [ids[token] for token in self.stream("".join([symbols[b] for b in word.encode()]))]
+        tokens = self.stream("".join([symbols[b] for b in word.encode()]))
+        return b"".join([ids[token].to_bytes(4, "little") for token in tokens])
 
-    def _words(self, text: str) -> list[str]:
+    def _plain(self, text: str) -> bytes:
         if not self.vocabulary.keeps_space:
             # Letter by letter, as a capital sigma's lower case otherwise depends on its place.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return self.find_words(text)
-
-    def _ids(self, text: str) -> bytes:
-        return np.array([i for word in self._words(text) for i in self.words[word]], "<i4").tobytes()
-
-    def _chunk(self, chunk: str) -> bytes:
-        if not self.vocabulary.keeps_space:
-            return self._ids(chunk)
-        if not chunk or chunk[0].isspace() or chunk[-1].isspace():
-            raise OpenChunk
-        return self._ids(" " + chunk)
-
-    def _plain(self, text: str) -> bytes:
-        if not self.vocabulary.keeps_space:
-            return b"".join(map(self.chunks.__getitem__, text.replace("\n", " ").split(" ")))
-        first, *rest = text.split(" ")
-        try:
-            if rest and (not first or first[-1].isspace()):
-                raise OpenChunk
-            return self._ids(first) + b"".join(map(self.chunks.__getitem__, rest))
-        except OpenChunk:
-            first, *rest = self.split_open(text)
-            return self._ids(first) + b"".join(self._ids(" " + chunk) for chunk in rest)
+        return b"".join(map(self.words.__getitem__, self.find_words(text)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
@@ -236,7 +216,7 @@ class Encoder:
             return self._plain(text)
         specials = self.vocabulary.specials
         return b"".join(
-            np.array([specials[part]], "<i4").tobytes() if part in specials else self._plain(part)
+            specials[part].to_bytes(4, "little") if part in specials else self._plain(part)
             for part in self.split_specials(text)
             if part
         )
@@ -246,28 +226,27 @@ class Decoder:
     """Token ids to text. Feeding a text's ids in pieces gives the same text as all at once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.joins_bytes = vocabulary.joins_bytes
         named = {i: token for token, i in vocabulary.ids.items()} | {i: t for t, i in vocabulary.specials.items()}
-        size = max(named) + 1
-        if self.joins_bytes:
-            byte_of = {symbol: b for b, symbol in enumerate(byte_symbols())}
-            special = set(vocabulary.specials.values())
-            self.pieces = [
-                named.get(i, "").encode() if i in special else bytes(byte_of[c] for c in named.get(i, ""))
-                for i in range(size)
-            ]
-        else:
-            self.pieces = [named.get(i, "").encode() for i in range(size)]
-
-    def stream(self, id_blocks: Iterable[Iterable[int]]) -> Iterator[str]:
+        special = set(vocabulary.specials.values())
+        byte_of = {symbol: b for b, symbol in enumerate(byte_symbols())}
+        self.glue = b"" if vocabulary.joins_bytes else b" "
+
+        def piece(i: int) -> bytes:
+            token = named.get(i, "")
+            return bytes(byte_of[c] for c in token) if vocabulary.joins_bytes and i not in special else token.encode()
+
+        self.pieces = pa.array([piece(i) for i in range(max(named) + 1)], pa.binary())
+
+    def stream(self, id_blocks: Iterable[pa.Array]) -> Iterator[str]:
         """Text for each block of ids; a character split over blocks comes with the later one."""
         state = codecs.getincrementaldecoder("utf-8")("replace")
-        glue = b"" if self.joins_bytes else b" "
         started = False
         for ids in id_blocks:
-            data = glue.join(map(self.pieces.__getitem__, ids))
-            yield state.decode(glue + data if started and ids else data)
-            started = started or bool(ids)
+            if len(ids):
+                row = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), self.pieces.take(ids))
+                data = pc.binary_join(row, self.glue)[0].as_py()
+                yield state.decode(self.glue + data if started else data)
+                started = True
         yield state.decode(b"", final=True)
 
 
@@ -320,13 +299,15 @@ def decode(tokens: DataFrame, tokenizer: str, ids: str = "ids", into: str = "tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = decoder_of(content.value)
         for batch in batches:
-            texts = pa.array(["".join(decoder.stream([row or []])) for row in batch.column(at).to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, into])
+            for part in slices(batch):
+                rows = [row.values if row.is_valid else [] for row in part.column(at)]
+                texts = ["".join(decoder.stream(row[i : i + BLOCK] for i in range(0, len(row), BLOCK))) for row in rows]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, into])
 
     return tokens.mapInArrow(run, out)
 
 
-def slices(batch: pa.RecordBatch, size: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch of about ``size`` bytes, or single rows where those are larger."""
     rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
     for start in range(0, batch.num_rows, rows):

@@ -12,16 +12,22 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewatch.llm.bpe import Encoder, Memo, OpenChunk, read_vocabulary, shared_file, slices
+from tablewatch.llm.bpe import Encoder, Memo, read_vocabulary, shared_file, slices
+
+
+def total(differences: bytes) -> int:
+    """The count at the end of a text."""
+    return int(np.frombuffer(differences, np.int8).sum(dtype=np.int64))
 
 
 class PrefixCounter:
@@ -32,55 +38,46 @@ class PrefixCounter:
             raise ValueError("prefix counts need a vocabulary without word ends that keeps white space")
         self.encoder = encoder
         self.words = Memo(self._word)
-        self.chunks = Memo(self._chunk)
+        self.is_space = regex.compile(r"\s+").fullmatch
+        self.has_run = regex.compile(r"\s\s").search
 
-    def _word(self, word: str) -> list[int]:
-        """Counts of the prefixes of one word of the split pattern."""
-        encoder = self.encoder
-        symbols = encoder.symbols
-        last = encoder.last_tokens("".join([symbols[b] for b in word.encode()]))
+    def _word(self, word: str) -> bytes:
+        """By how much each character of one word of the split pattern changes the count."""
+        symbols = self.encoder.symbols
+        last = self.encoder.last_tokens("".join([symbols[b] for b in word.encode()]))
         counts = [0]
         for i in range(1, len(last)):
             counts.append(counts[i - len(last[i])] + 1)
-        ends = accumulate(len(c.encode()) for c in word)
-        found = [counts[i] for i in ends]
+        found = [0, *(counts[i] for i in accumulate(len(c.encode()) for c in word))]
         if word[0] == "'" and len(word) == 3 and word[1].isalpha():
-            found[1] = 2  # a contraction cut short is a sign and a letter
-        return found
-
-    def _segment(self, text: str) -> list[int]:
-        """Counts of all prefixes of a text without special tokens."""
-        counts: list[int] = []
-        before = total = 0
-        space = ""
-        for word in self.encoder.find_words(text):
-            own = self.words[word]
-            counts.extend([total + n for n in own])
-            if space and word[0].isspace():
-                # Cut here, the white space is one run: its last character had gone to the next word.
-                counts[-len(own)] = before + self.words[space + word[0]][-1]
-            before, space = total, word if word.isspace() else ""
-            total += own[-1]
-        return counts
-
-    def _differences(self, text: str) -> bytes:
-        counts = self._segment(text)
-        return array("b", [b - a for a, b in zip([0, *counts], counts)]).tobytes()
-
-    def _chunk(self, chunk: str) -> bytes:
-        if not chunk or chunk[0].isspace() or chunk[-1].isspace():
-            raise OpenChunk
-        return self._differences(" " + chunk)
+            found[2] = 2  # a contraction cut short is a sign and a letter
+        return array("b", [b - a for a, b in pairwise(found)]).tobytes()
 
     def _plain(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        try:
-            if rest and (not first or first[-1].isspace()):
-                raise OpenChunk
-            return self._differences(first) + b"".join(map(self.chunks.__getitem__, rest))
-        except OpenChunk:
-            first, *rest = self.encoder.split_open(text)
-            return self._differences(first) + b"".join([self._differences(" " + chunk) for chunk in rest])
+        """The same for a text without special tokens."""
+        words = self.encoder.find_words(text)
+        found = list(map(self.words.__getitem__, words))
+        if self.has_run(text):
+            for i in range(1, len(words)):
+                if self.is_space(words[i - 1]) and self.is_space(words[i][0]):
+                    # Cut here, the white space is one run: its last character had gone to the next word.
+                    change = total(self.words[words[i - 1] + words[i][0]]) - total(found[i - 1])
+                    own = np.frombuffer(found[i], np.int8).copy()
+                    if len(own) > 1:
+                        own[1] += own[0] - change
+                    else:
+                        self._carry(found, i, int(own[0]) - change)
+                    own[0] = change
+                    found[i] = own.tobytes()
+        return b"".join(found)
+
+    @staticmethod
+    def _carry(found: list[bytes], i: int, difference: int) -> None:
+        """Make up for a one-character word's changed count at the start of the next word."""
+        if difference and i + 1 < len(found):
+            own = np.frombuffer(found[i + 1], np.int8).copy()
+            own[0] += difference
+            found[i + 1] = own.tobytes()
 
     def differences(self, text: str) -> bytes:
         """By how much each character changes the count, as signed bytes."""
@@ -91,10 +88,8 @@ class PrefixCounter:
             if part in self.encoder.vocabulary.specials:
                 # Cut inside a special token, its characters are ordinary text.
                 cut = self._plain(before + part[:-1])
-                inside = np.frombuffer(cut, np.int8)[len(before):]
-                so_far = int(np.frombuffer(self._plain(before), np.int8).sum(dtype=np.int64))
-                full = int(np.frombuffer(cut, np.int8).sum(dtype=np.int64))
-                parts.append(inside.tobytes() + array("b", [so_far + 1 - full]).tobytes())
+                whole = total(self._plain(before)) + 1
+                parts.append(cut[len(before) :] + array("b", [whole - total(cut)]).tobytes())
                 before = ""
             elif part:
                 parts.append(self._plain(part))
@@ -127,7 +122,7 @@ def prefix_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFr
             for part in slices(batch):
                 texts = [t or "" for t in part.column(part.num_columns - 1).to_pylist()]
                 found = [counter.differences(t) for t in texts]
-                tokens = [int(np.frombuffer(d, np.int8).sum(dtype=np.int64)) for d in found]
+                tokens = list(map(total, found))
                 sizes = [len(t.encode()) for t in texts]
                 columns = [pa.array(sizes, pa.int64()), pa.array(tokens, pa.int64()), pa.array(found, pa.binary())]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], names=[*others, *new])
@@ -140,7 +135,7 @@ def tokens_within(prefix_counts: Column, characters: int) -> Column:
 
     @F.pandas_udf(T.LongType())
     def count(stored: pd.Series) -> pd.Series:
-        return stored.map(lambda d: int(np.frombuffer(d[:characters], np.int8).sum(dtype=np.int64)), na_action="ignore")
+        return stored.map(lambda d: total(d[:characters]), na_action="ignore")
 
     return count(prefix_counts)
 
