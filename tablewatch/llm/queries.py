@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import bpe, token_counts
+from tablewatch.llm import bpe, credentials, personal_data, quality_rules, token_counts
 from tablewatch.sources.tables import read_table
 
 #: Tokens that one training sequence holds.
@@ -40,3 +40,45 @@ def document_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def listed(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def count_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics of each document and whether the learned quality rules keep it."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    rules = quality_rules.learn_rules(docs, read_table(spark, sf_dir, "labels"))
+    counts = [f"statistics.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return quality_rules.judged(docs, rules).select("doc_id", *counts, "base_failed", "kept")
+
+
+def document_credentials(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in each document: counts, and the places of certain and of linked parts."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    spans = F.col("parts")
+    certain = F.filter(spans, lambda s: s["kind"].isin(*credentials.CERTAIN))
+    return credentials.find_credentials(docs).select(
+        "doc_id",
+        *[count_of(spans, kind) for kind in credentials.CERTAIN],
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    )
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in each document: counts, and the places of known formats and labelled identifiers."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    spans, known = F.col("found"), personal_data.KINDS[:-1]
+    return personal_data.find_personal_data(docs).select(
+        "doc_id",
+        *[count_of(spans, kind) for kind in known],
+        F.sha2(listed(F.filter(spans, lambda s: s["kind"].isin(*known))), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    )
