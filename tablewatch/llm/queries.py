@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import bpe, credentials, personal_data, quality_rules, token_counts
+from tablewatch.llm import bpe, credentials, mixing, near_duplicates, packing, personal_data, quality_rules, token_counts
 from tablewatch.sources.tables import read_table
 
 #: Tokens that one training sequence holds.
@@ -82,3 +82,22 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed(F.filter(spans, lambda s: s["kind"].isin(*known))), 256).alias("base_sha256"),
         listed(spans).alias("spans"),
     )
+
+
+def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate group of each document and whether it is the one that stays."""
+    return near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def document_mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each document should be used so that languages get flatter shares of all tokens."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    labelled = docs.select("doc_id", "lang").join(read_table(spark, sf_dir, "labels").select("doc_id"), "doc_id", "left_semi")
+    memberships = mixing.domain_memberships(docs, labelled, domain="lang")
+    rates = mixing.fit_rates(memberships, mixing.flattened(memberships), lowest=1.0)
+    return rates.select("doc_id", "n_tokens", "domains", "rate")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as matrices of 2,048-token training sequences."""
+    return packing.pack(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
