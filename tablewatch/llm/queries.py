@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import bpe, credentials, mixing, near_duplicates, packing, personal_data, quality_rules, token_counts
+from tablewatch.llm import bpe, credentials, licenses, mixing, near_duplicates, packing, personal_data, quality_rules, search, token_counts
+from tablewatch.scratch import checkpoint_root
 from tablewatch.sources.tables import read_table
 
 #: Tokens that one training sequence holds.
@@ -101,3 +102,15 @@ def document_mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents as matrices of 2,048-token training sequences."""
     return packing.pack(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License notices in all documents, with coverage and place."""
+    return licenses.find_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for every fiftieth one, whole texts on both sides."""
+    checkpoint_root(spark)
+    docs = read_table(spark, sf_dir, "documents")
+    return search.search(docs, docs.where(F.col("doc_id") % 50 == 0))
