@@ -23,7 +23,7 @@ IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
 CARD = r"[0-9]([\x20-]?[0-9]){12,}"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LABEL = r"""(?<![A-Za-z])[A-Za-z][A-Za-z_]{1,30}+["']?\x20?[:=#]\x20?["']?"""
-IDENTIFIER = r"[A-Za-z]{0,4}[0-9][0-9A-Za-z.@+-]{4,}"
+IDENTIFIER = r"(?:\+?[0-9(][0-9\x20().-]{4,}[0-9](?![0-9A-Za-z@])|[A-Za-z]{0,4}[0-9][0-9A-Za-z.@+-]{4,}|[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+)"
 
 ROUNDS = 3
 MIN_SEEDS = 3
