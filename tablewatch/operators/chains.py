@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablewatch.scratch import checkpoint_root
 
 
-def schema_version_chains(schema_versions: DataFrame, max_rounds: int = 64) -> DataFrame:
+def schema_version_chains(schema_versions: DataFrame) -> DataFrame:
     """``(id, root_id, depth, broken)`` for every stored snapshot id.
 
     Links are the stored ``previous_schema_id`` values. A walk stops at a
@@ -51,9 +51,7 @@ def schema_version_chains(schema_versions: DataFrame, max_rounds: int = 64) -> D
     parts = [terminal.checkpoint()]
     open_ = open_.checkpoint()
     remaining = open_.count()
-    rounds = 0
-    while remaining > 0 and rounds < max_rounds:
-        rounds += 1
+    while remaining > 0:
         resolved = reduce(DataFrame.unionByName, parts)
         # Walks standing on a resolved node finish: add that node's own depth.
         done = open_.join(

@@ -6,10 +6,7 @@ sorts each table's whole history in one task, so one hot table would make a
 straggler holding a third of the data. Here each group's rows are cut into
 time slices that are contiguous in the order:
 
-1. every row falls in an hour bucket; a bucket holding more than
-   ``slice_rows`` rows (found by a partially aggregated count per group and
-   hour) is cut into proportionally narrower slices of equal width, so a
-   burst of rows is spread over many slices;
+1. every row falls in the slice of its hour;
 2. ``lag`` within ``(group, slice)`` gives the predecessor of every row but
    the first of its slice;
 3. a partially aggregated ``max_by`` keeps the last row of every
@@ -19,8 +16,8 @@ time slices that are contiguous in the order:
 
 Slices are monotone in the order, so the result equals a global ``lag``.
 Every step is a deterministic function of the data (no sampling), so a task
-recomputed after a failure sees exactly the same slices. Rows that share one
-instant cannot be cut by time; callers remove exact copies first (a partially
+recomputed after a failure sees exactly the same slices. The rows of one group
+and hour are sorted in one task; callers remove exact copies first (a partially
 aggregated ``dropDuplicates`` folds even a hot group of copies).
 """
 
@@ -31,41 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR_MICROS = 3_600_000_000
-# Rows per slice above which an hour bucket is cut into narrower slices.
-SLICE_ROWS = 1_000_000
-
-
-def _with_slices(df: DataFrame, keys: Sequence[str], time_col: str, slice_rows: int) -> DataFrame:
-    """Add ``__slice``: a bigint, monotone in time within each group."""
-    micros = F.unix_micros(F.col(time_col).cast("timestamp"))
-    hour = F.floor(micros / F.lit(HOUR_MICROS))
-    rows = df.withColumn("__micros", micros).withColumn("__hour", hour)
-    heavy = (
-        rows.groupBy(*keys, "__hour")
-        .agg(F.count(F.lit(1)).alias("__n"), F.min("__micros").alias("__lo"), F.max("__micros").alias("__hi"))
-        .where(F.col("__n") > F.lit(slice_rows))
-        .select(
-            *keys,
-            "__hour",
-            "__lo",
-            # Equal-width slices, about slice_rows rows each if the hour is evenly filled.
-            F.greatest(
-                F.lit(1), F.ceil((F.col("__hi") - F.col("__lo") + 1) / F.ceil(F.col("__n") / F.lit(slice_rows)))
-            ).alias("__width"),
-        )
-    )
-    # Only hours above the limit are listed, so this side holds at most
-    # rows / slice_rows entries; Spark broadcasts it when it is small, and
-    # otherwise AQE's skew handling splits a hot hour on the other side.
-    cut = rows.join(heavy, [*keys, "__hour"], "left")
-    sub = F.when(
-        F.col("__width").isNotNull(), F.floor((F.col("__micros") - F.col("__lo")) / F.col("__width"))
-    ).otherwise(F.lit(0))
-    # Hour in the high bits, sub-slice in the low 24 bits: monotone in time.
-    return cut.withColumn("__slice", F.col("__hour") * F.lit(1 << 24) + sub).drop(
-        "__micros", "__hour", "__lo", "__width"
-    )
+SLICE_MICROS = 3_600_000_000  # an hour
 
 
 def with_previous(
@@ -75,7 +38,7 @@ def with_previous(
     tie_col: str,
     carry: Sequence[str],
     prefix: str = "prev_",
-    slice_rows: int = SLICE_ROWS,
+    slice_micros: int = SLICE_MICROS,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: the value of the previous row.
 
@@ -89,7 +52,8 @@ def with_previous(
     carried = list(dict.fromkeys([*carry, time_col, tie_col]))
     packed = F.struct(*[F.col(c).alias(c) for c in carried])
 
-    sliced = _with_slices(df, keys, time_col, slice_rows)
+    micros = F.unix_micros(F.col(time_col).cast("timestamp"))
+    sliced = df.withColumn(s, F.floor(micros / F.lit(slice_micros)))
     inner = Window.partitionBy(*keys, s).orderBy(*ordered)
     base = sliced.withColumn("__in_prev", F.lag(packed).over(inner))
 

@@ -26,12 +26,15 @@ dots, spaces or backticks never need quoting; the real names travel as data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    StructType,
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -43,7 +46,6 @@ from pyspark.sql.types import (
     NullType,
     StringType,
     StructField,
-    TimestampNTZType,
     TimestampType,
     VariantType,
 )
@@ -66,12 +68,18 @@ def _value_columns(df: DataFrame, group_cols: Sequence[str]) -> list[StructField
     return [f for f in df.schema.fields if f.name not in set(group_cols)]
 
 
+def _by_position(df: DataFrame) -> DataFrame:
+    """The columns as ``_c1 .. _cN``: names may repeat but for case, and hold any sign."""
+    return df.toDF(*[f"_c{i}" for i in range(1, len(df.columns) + 1)])
+
+
 def _positional(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[StructField]]:
     """Rename value columns to ``_c1 .. _cN`` by position; group columns to ``_g1 ..``."""
     fields = _value_columns(df, group_cols)
-    renamed = df.select(
-        *[F.col(quote_name(g)).alias(f"_g{i}") for i, g in enumerate(group_cols, 1)],
-        *[F.col(quote_name(f.name)).alias(f"_c{i}") for i, f in enumerate(fields, 1)],
+    at = {name: f"_c{i}" for i, name in enumerate(df.columns, 1)}
+    renamed = _by_position(df).select(
+        *[F.col(at[g]).alias(f"_g{i}") for i, g in enumerate(group_cols, 1)],
+        *[F.col(at[f.name]).alias(f"_c{i}") for i, f in enumerate(fields, 1)],
     )
     return renamed, fields
 
@@ -102,58 +110,34 @@ def canonical_value(value: Column, data_type: DataType) -> tuple[str, DataType,
     return data_type.json(), data_type, value
 
 
-# Decimals of at most this precision keep their unscaled value in a bigint.
-LONG_DECIMAL_PRECISION = 18
-
-
 def _slot_value(value: Column, data_type: DataType) -> tuple[str, DataType, Column] | None:
     """Like ``canonical_value``, but fixed-width types share the bigint slot.
 
     Booleans, dates and timestamps map to bigints one-to-one (0/1, days and
     microseconds since the epoch), which keeps the grouping key narrow without
     changing which values are equal; their min and max are never rendered.
-    Decimals of precision up to 18 map to their unscaled value (the value times
-    10^scale, an integer below 10^18), which is one-to-one and keeps the order,
-    so their min and max are decoded from the bigint slot (see ``SlotLayout``).
     """
-    if isinstance(data_type, DecimalType) and data_type.precision <= LONG_DECIMAL_PRECISION:
-        return "long", LongType(), (value * F.lit(10 ** data_type.scale)).cast("bigint")
     if isinstance(data_type, BooleanType):
         return "long", LongType(), value.cast("bigint")
     if isinstance(data_type, DateType):
         return "long", LongType(), F.unix_date(value).cast("bigint")
     if isinstance(data_type, TimestampType):
         return "long", LongType(), F.unix_micros(value)
-    if isinstance(data_type, TimestampNTZType):
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        return "long", LongType(), F.timestamp_diff("MICROSECOND", epoch, value)
     return canonical_value(value, data_type)
 
 
 @dataclass(frozen=True)
 class SlotLayout:
-    """Slots of the stacked rows, and the ordinals whose min and max are reported.
-
-    ``long_decimals`` lists ``(ordinal, scale)`` of decimal columns kept as
-    unscaled values in the bigint slot ``long_slot``.
-    """
+    """Slots of the stacked rows, and the ordinals whose min and max are reported."""
 
     slots: tuple[tuple[str, DataType], ...]
     numeric_ordinals: tuple[int, ...]
-    long_decimals: tuple[tuple[int, int], ...] = ()
-    long_slot: str | None = None
 
 
 def _layout(slots: dict[str, tuple[str, DataType]], fields: Sequence[StructField]) -> SlotLayout:
-    long_decimals = tuple(
-        (i, f.dataType.scale) for i, f in enumerate(fields, 1)
-        if isinstance(f.dataType, DecimalType) and f.dataType.precision <= LONG_DECIMAL_PRECISION
-    )
     return SlotLayout(
         tuple(slots.values()),
         tuple(i for i, f in enumerate(fields, 1) if is_numeric(f.dataType)),
-        long_decimals,
-        slots["long"][0] if "long" in slots else None,
     )
 
 
@@ -171,35 +155,6 @@ def column_metadata(spark: SparkSession, fields: Sequence[StructField]) -> DataF
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-# Inputs read in at most this many partitions may be spread before stacking.
-SPREAD_MAX_PARTITIONS = 64
-
-
-def _spread(df: DataFrame) -> DataFrame:
-    """Spread a small input read in fewer partitions than the session has task slots.
-
-    Stacking multiplies every row by the number of columns, and the partial
-    aggregation after it is the heaviest step of the profile. A small table
-    (or a single-partition JDBC read) whose source yields fewer partitions
-    than there are cores would run that step on a few cores only, so its rows
-    are dealt round-robin first. Only inputs read in at most
-    ``SPREAD_MAX_PARTITIONS`` partitions (a few GB at the default split size)
-    are spread: on a large cluster a bigger input already keeps many tasks
-    busy, and shuffling its raw rows would cost about as much as the profile.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (e.g. Spark Connect) keep the input as it is.
-        return df
-    if partitions < target and partitions <= SPREAD_MAX_PARTITIONS:
-        return df.repartition(min(target, SPREAD_MAX_PARTITIONS * 4))
-    return df
-
-
 def _column_slots(fields: Sequence[StructField], slots: dict[str, tuple[str, DataType]]
                   ) -> list[tuple[str | None, Column | None]]:
     """Per column ``_c<i>``: its slot and canonical value, or ``(None, None)`` for NullType.
@@ -249,7 +204,7 @@ def value_counts(df: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFra
     the exact state an incremental profile keeps: merging two of them is a
     union followed by a sum of ``_n``.
     """
-    renamed, fields = _positional(_spread(df), group_cols)
+    renamed, fields = _positional(df, group_cols)
     gcols = [f"_g{i}" for i in range(1, len(group_cols) + 1)]
     if not fields:
         raise ValueError("a table without columns has nothing to profile")
@@ -290,14 +245,7 @@ def stats_from_counts(counts: DataFrame, layout: SlotLayout, group_cols: Sequenc
             return F.lit(None).cast("string")
         # The bigint slot also holds booleans, dates and timestamps: only
         # numeric columns report a min and max.
-        out = F.when(F.col("_ord").isin(*layout.numeric_ordinals), F.coalesce(*parts))
-        # Decimals kept unscaled in the bigint slot: scale back, exactly.
-        for scale in sorted({sc for _, sc in layout.long_decimals}):
-            ordinals = [o for o, sc in layout.long_decimals if sc == scale]
-            unscaled = F.col(f"{layout.long_slot}_{suffix}").cast(DecimalType(38, 0))
-            value = (unscaled / F.lit(10 ** scale)).cast(DecimalType(38, scale))
-            out = F.when(F.col("_ord").isin(*ordinals), render_number(value, DecimalType(38, scale))).otherwise(out)
-        return out
+        return F.when(F.col("_ord").isin(*layout.numeric_ordinals), F.coalesce(*parts))
 
     return stats.select(
         *gcols,
@@ -441,8 +389,8 @@ def null_counts(df: DataFrame) -> DataFrame:
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(F.col(quote_name(f.name)).isNull()).alias(f"_n{i}") for i, f in enumerate(fields)]
-    row = df.agg(*aggs)
+    aggs += [F.count_if(F.col(f"_c{i + 1}").isNull()).alias(f"_n{i}") for i in range(len(fields))]
+    row = _by_position(df).agg(*aggs)
     return _unpivot_one_row(
         row,
         [f.name for f in fields],
@@ -470,7 +418,7 @@ def numeric_min_max(df: DataFrame) -> DataFrame:
     cols = []
     for i, f in enumerate(fields):
         if is_numeric(f.dataType):
-            c = F.col(quote_name(f.name))
+            c = F.col(f"_c{i + 1}")
             aggs += [
                 render_number(F.min(c), f.dataType).alias(f"_lo{i}"),
                 render_number(F.max(c), f.dataType).alias(f"_hi{i}"),
@@ -479,7 +427,7 @@ def numeric_min_max(df: DataFrame) -> DataFrame:
         else:
             aggs += [F.lit(None).cast("string").alias(f"_lo{i}"), F.lit(None).cast("string").alias(f"_hi{i}")]
             cols.append((f"_lo{i}", f"_hi{i}"))
-    row = df.agg(*aggs)
+    row = _by_position(df).agg(*aggs)
     return _unpivot_one_row(row, [f.name for f in fields], cols, ["min_value", "max_value"])
 
 
@@ -495,17 +443,30 @@ APPROX_RSD = 0.01
 
 
 def _sketch_value(c: Column, data_type: DataType) -> Column:
-    """Normalise a value so equal values hash equally: -0.0 as 0.0, one NaN, sorted map entries."""
+    """Normalise a value so equal values hash equally: -0.0 as 0.0, one NaN, sorted map entries, at any depth."""
     if isinstance(data_type, (FloatType, DoubleType)):
         d = c.cast("double")
         return F.when(F.isnan(d), F.lit(float("nan"))).when(d == 0.0, F.lit(0.0)).otherwise(d)
     if isinstance(data_type, MapType):
-        return F.array_sort(F.map_entries(c))
+        def entry(e: Column) -> Column:
+            return F.struct(_sketch_value(e["key"], data_type.keyType), _sketch_value(e["value"], data_type.valueType))
+
+        return F.array_sort(F.transform(F.map_entries(c), entry))
+    if isinstance(data_type, ArrayType):
+        return F.transform(c, lambda x: _sketch_value(x, data_type.elementType))
+    if isinstance(data_type, StructType):
+        parts = [_sketch_value(c.getField(f.name), f.dataType).alias(f"_{i}") for i, f in enumerate(data_type.fields)]
+        return F.when(c.isNotNull(), F.struct(*parts))
     if isinstance(data_type, VariantType):
         return F.to_json(c)
     return c
 
 
+def _sketch_bits(rsd: float) -> int:
+    """Base-2 logarithm of the registers that a sketch of this relative standard deviation needs."""
+    return min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+
+
 def _approx_stats(df: DataFrame, rsd: float) -> DataFrame:
     """Per column: rows, nulls, estimated distinct values, numeric min and max (rendered)."""
     fields = list(df.schema.fields)
@@ -519,7 +480,7 @@ def _approx_stats(df: DataFrame, rsd: float) -> DataFrame:
 
     rows = []
     for i, f in enumerate(fields, 1):
-        c = F.col(quote_name(f.name))
+        c = F.col(f"_c{i}")
         parts = [
             F.lit(i).alias("_ord"),
             F.when(c.isNotNull(), F.xxhash64(_sketch_value(c, f.dataType))).alias("_h"),
@@ -531,11 +492,11 @@ def _approx_stats(df: DataFrame, rsd: float) -> DataFrame:
             else:
                 parts.append(F.lit(None).cast(slot_type[key]).alias(slot_name[key]))
         rows.append(F.struct(*parts))
-    stacked = _spread(df).select(F.inline(F.array(*rows)))
+    stacked = _by_position(df).select(F.inline(F.array(*rows)))
     aggs = [
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("_h").isNull()).alias("nulls"),
-        F.approx_count_distinct("_h", rsd).alias("distinct_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("_h", F.lit(_sketch_bits(rsd)))).alias("distinct_count"),
     ]
     for key in numeric_types:
         aggs += [F.min(slot_name[key]).alias(f"{slot_name[key]}_min"), F.max(slot_name[key]).alias(f"{slot_name[key]}_max")]

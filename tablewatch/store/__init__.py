@@ -177,21 +177,15 @@ class Generations:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._current: tuple[int, str] | None = None
-        self._known = False
 
     def _load(self) -> tuple[int, str] | None:
-        if not self._known:
-            try:
-                log = self.spark.read.schema("generation long, folder string").json(
-                    f"{self.path}/{_GENERATION_LOG}"
-                )
-                row = log.agg(F.max("generation"), F.max_by("folder", "generation")).first()
-                self._current = None if row is None or row[0] is None else (row[0], row[1])
-            except AnalysisException:
-                self._current = None
-            self._known = True
-        return self._current
+        """The version in force now: another process may have written a newer one."""
+        try:
+            log = self.spark.read.schema("generation long, folder string").json(f"{self.path}/{_GENERATION_LOG}")
+            row = log.agg(F.max("generation"), F.max_by("folder", "generation")).first()
+        except AnalysisException:
+            return None
+        return None if row is None or row[0] is None else (row[0], row[1])
 
     def current(self) -> int | None:
         loaded = self._load()
@@ -215,7 +209,6 @@ class Generations:
             F.lit(generation).cast("long").alias("generation"), F.lit(folder).alias("folder")
         )
         entry.coalesce(1).write.mode("append").json(f"{self.path}/{_GENERATION_LOG}")
-        self._current, self._known = (generation, folder), True
 
 
 class HistoryStore:
@@ -247,11 +240,10 @@ class HistoryStore:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows; an empty, typed DataFrame if it was never written."""
-        schema = SCHEMAS[name]
-        g = self.generation(name)
-        if g is None:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._versions(name).current_folder())
+        folder = self._versions(name).current_folder()
+        if folder is None:
+            return empty_frame(self.spark, SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(folder)
 
     # -- writes ---------------------------------------------------------
 
@@ -276,13 +268,17 @@ class HistoryStore:
         value a stored row always shares with the batch row of the same id
         (e.g. the capture time a snapshot id is derived with). A batch whose
         ``range_col`` is NULL is checked against the stored NULLs only.
+
+        The rows go to the version in force when the append starts, so appends must
+        pause while another process replaces the table.
         """
         self.create_if_missing(name)
-        stored = self.read(name)
+        folder = self._versions(name).current_folder()
+        stored = self.spark.read.schema(SCHEMAS[name]).parquet(folder)
         if scope is not None:
             stored = stored.where(scope)
         with new_rows(self.conform(name, rows), stored, range_col) as new:
-            new.write.mode("append").parquet(self._versions(name).current_folder())
+            new.write.mode("append").parquet(folder)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the table's content: written to a new generation, then made current."""

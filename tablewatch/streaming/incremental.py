@@ -56,9 +56,17 @@ class IncrementalProfile:
             entries = [e for e in entries if e[0] >= last_base]
         return entries
 
-    def _record(self, seq: int, folder: str, base: bool) -> None:
+    def _seen(self, batch_id: str) -> bool:
+        try:
+            log = self.spark.read.schema("batch string").json(f"{self.path}/{_PART_LOG}")
+            return not log.where(F.col("batch") == batch_id).isEmpty()
+        except AnalysisException:
+            return False
+
+    def _record(self, seq: int, folder: str, base: bool, batch_id: str | None = None) -> None:
         entry = self.spark.range(1).select(
-            F.lit(seq).cast("long").alias("seq"), F.lit(folder).alias("folder"), F.lit(base).alias("base")
+            F.lit(seq).cast("long").alias("seq"), F.lit(folder).alias("folder"), F.lit(base).alias("base"),
+            F.lit(batch_id).cast("string").alias("batch"),
         )
         entry.coalesce(1).write.mode("append").json(f"{self.path}/{_PART_LOG}")
 
@@ -80,14 +88,19 @@ class IncrementalProfile:
 
     # -- updates ----------------------------------------------------------
 
-    def update(self, batch: DataFrame) -> None:
-        """Add one batch of new rows: its value counts become a new part."""
+    def update(self, batch: DataFrame, batch_id: str | None = None) -> None:
+        """Add one batch of new rows: its value counts become a new part.
+
+        A batch with an id that was added before is skipped, so retries count once.
+        """
+        if batch_id is not None and self._seen(batch_id):
+            return
         if batch.schema != self.schema:
             batch = batch.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in self.schema.fields])
         counts, _ = value_counts(batch)
         seq, folder = self._next_part()
         counts.write.parquet(f"{self.path}/{folder}")
-        self._record(seq, folder, base=False)
+        self._record(seq, folder, base=False, batch_id=batch_id)
 
     def _merged(self) -> DataFrame:
         state = self._state()

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tablewatch.operators.ordering import with_previous
 
 
-@pytest.mark.parametrize("slice_rows", [1_000_000, 7])
-def test_matches_plain_lag(spark, slice_rows):
+@pytest.mark.parametrize("slice_micros", [3_600_000_000, 60_000_000])
+def test_matches_plain_lag(spark, slice_micros):
     rnd = random.Random(3)
     t0 = dt.datetime(2024, 1, 1)
     rows = []
@@ -27,7 +27,7 @@ def test_matches_plain_lag(spark, slice_rows):
         rows.append((i, key, when, rnd.choice([None, "x", "y"])))
     df = spark.createDataFrame(rows, "id bigint, k string, t timestamp, v string")
     mine = {r["id"]: (r["prev_id"], r["prev_v"], r["prev__exists"])
-            for r in with_previous(df, ["k"], "t", "id", ["id", "v"], slice_rows=slice_rows).collect()}
+            for r in with_previous(df, ["k"], "t", "id", ["id", "v"], slice_micros=slice_micros).collect()}
     w = Window.partitionBy("k").orderBy("t", "id")
     ref = {r["id"]: (r["p"], r["pv"], r["p"] is not None)
            for r in df.select("id", F.lag("id").over(w).alias("p"), F.lag("v").over(w).alias("pv")).collect()}

@@ -9,6 +9,7 @@ import math
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tablewatch.operators import profiling as P
 
@@ -139,16 +140,46 @@ def test_profile_reads_the_source_once_without_python(spark, tmp_path):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_only_small_inputs_are_spread_before_stacking(spark, monkeypatch):
-    df = spark.range(0, 1000, 1, 2).selectExpr("id", "CAST(id % 3 AS STRING) s")
+def test_planning_starts_no_job(spark):
+    df = spark.range(100).groupBy((F.col("id") % 3).alias("k")).count()
+    spark.sparkContext.setJobGroup("planning", "planning")
+    P.table_profile(df)
+    P.approx_table_profile(df)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert list(jobs) == []
 
-    def spread_in_plan():
-        return "RoundRobinPartitioning" in P.table_profile(df)._jdf.queryExecution().executedPlan().toString()
 
-    if spark.sparkContext.defaultParallelism > 2:
-        assert spread_in_plan()
-    monkeypatch.setattr(P, "SPREAD_MAX_PARTITIONS", 1)
-    assert not spread_in_plan()
+@pytest.mark.parametrize("scale", [0, 2, 7, 8, 12, 18])
+def test_decimals_keep_all_digits(spark, scale):
+    text = f"0.{'123456789012345678'[:scale]}" if scale else "7"
+    df = spark.range(1).select(F.lit(text).cast(f"decimal(18,{scale})").alias("d"), F.lit(text).cast(f"decimal(38,{scale})").alias("wide"))
+    both = [{r["column_name"]: (r["min_value"], r["max_value"]) for r in f(df).collect()} for f in (P.table_profile, P.numeric_min_max)]
+    assert both[0] == both[1]
+    assert {decimal.Decimal(low) for low, _ in both[0].values()} == {decimal.Decimal(text)}
+
+
+def test_local_times_in_a_daylight_saving_gap_stay_apart(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:00' t UNION ALL SELECT timestamp_ntz'2024-03-10 03:30:00'")
+        assert P.table_profile(df).first()["distinct_count"] == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_columns_that_differ_in_case_only(spark):
+    df = spark.createDataFrame([("a", 1), ("a", None)], "x string, y int").toDF("Email", "email")
+    for profile in (P.table_profile, P.approx_table_profile):
+        rows = {r["column_name"]: (r["distinct_count"], r["duplicate_count"]) for r in profile(df).collect()}
+        assert rows == {"Email": (1, 1), "email": (1, 1)}
+    assert {r["column_name"]: r["null_count"] for r in P.null_counts(df).collect()} == {"Email": 0, "email": 1}
+    assert {r["column_name"]: r["max_value"] for r in P.numeric_min_max(df).collect()} == {"Email": None, "email": "1"}
+
+
+def test_approximate_profile_of_nested_maps(spark):
+    df = spark.sql("SELECT named_struct('m', map('a', 1, 'b', 2)) s UNION ALL SELECT named_struct('m', map('b', 2, 'a', 1))")
+    assert P.approx_distinct_counts(df).first()["approx_distinct_count"] == 1
 
 
 def test_grouped_profile_equals_profile_per_group(spark):

@@ -68,3 +68,13 @@ def test_range_scope_reaches_the_parquet_scan(spark, scratch):
     narrowed = stored.where(_within_batch_range(rows, stored, "created_at")).select("id", F.col("created_at"))
     plan = narrowed._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(And(GreaterThanOrEqual(created_at" in plan
+
+
+def test_append_through_an_older_store_survives_a_rewrite(spark, scratch):
+    rows = spark.createDataFrame([(i, "t", "d", dt.datetime(2024, 1, 1), "info", "r") for i in (1, 2)], ALERT)
+    older = HistoryStore(spark, scratch)
+    older.append("alerts", rows.where("id = 1"))
+    newer = HistoryStore(spark, scratch)
+    newer.replace("alerts", newer.read("alerts"))
+    older.append("alerts", rows)
+    assert sorted(r["id"] for r in newer.read("alerts").collect()) == [1, 2]
