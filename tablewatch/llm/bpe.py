@@ -39,7 +39,7 @@ WINDOW = 256
 BLOCK = 1 << 16
 
 #: Distinct words whose tokens a worker remembers, and pairs of tokens that it has compared.
-MEMO_ENTRIES = 600_000
+MEMO_ENTRIES = 200_000
 
 
 def byte_symbols() -> list[str]:

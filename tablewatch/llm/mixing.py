@@ -30,7 +30,7 @@ INDEPENDENT_WORDS = 20
 STEPS = 20
 CLOSE_ENOUGH = 1e-4
 
-word_buckets = Memo(lambda word: xxhash.xxh3_64_intdigest(word) % BUCKETS)
+word_buckets = Memo(lambda word: xxhash.xxh3_64_intdigest(word) % BUCKETS, 50_000)
 
 
 def buckets_of(text: str | None) -> np.ndarray:

@@ -43,7 +43,7 @@ FACTORS = _random.integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2
 OFFSETS = _random.integers(0, 2**63, COORDINATES, dtype=np.uint64)
 POWERS = FACTORS[:SHINGLE_WORDS]
 
-word_hashes = Memo(xxhash.xxh3_64_intdigest)
+word_hashes = Memo(xxhash.xxh3_64_intdigest, 50_000)
 
 
 def words_of(text: str | None) -> list[bytes]:

@@ -29,7 +29,7 @@ BLOCK = 32
 STEP = 4
 
 find_words = re.compile(r"\w+").findall
-word_numbers = Memo(lambda word: xxhash.xxh3_64_intdigest(word) >> 1)
+word_numbers = Memo(lambda word: xxhash.xxh3_64_intdigest(word) >> 1, 50_000)
 
 
 def terms_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
