@@ -143,11 +143,12 @@ class Encoder:
         The encoding of a prefix is that of a shorter prefix and one more token, and only
         one token can follow: the one the merge list would keep apart from its predecessor.
         """
-        number, apart, end = self.vocabulary.ids.get, self.apart, self.vocabulary.word_end if ended else ""
-        last, numbers = [""], [0]
+        number, apart = self.vocabulary.ids.get, self.apart
+        end = self.vocabulary.word_end if ended else ""
+        last, numbers, final = [""], [0], len(symbols) if end else -1
         for i in range(1, len(symbols) + 1):
             for j in range(i - 1, -1, -1):
-                token = symbols[j:i] + end if end and i == len(symbols) else symbols[j:i]
+                token = symbols[j:i] + end if i == final else symbols[j:i]
                 own = number(token)
                 if own is not None and (not j or apart[numbers[j] << 32 | own]):
                     last.append(token)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import pandas as pd
@@ -48,10 +49,10 @@ class PrefixCounter:
         counts = [0]
         for i in range(1, len(last)):
             counts.append(counts[i - len(last[i])] + 1)
-        found = [0, *(counts[i] for i in accumulate(len(c.encode()) for c in word))]
+        found = counts if word.isascii() else [0, *(counts[i] for i in accumulate(len(c.encode()) for c in word))]
         if word[0] == "'" and len(word) == 3 and word[1].isalpha():
             found[2] = 2  # a contraction cut short is a sign and a letter
-        return array("b", [b - a for a, b in pairwise(found)]).tobytes()
+        return array("b", map(sub, found[1:], found)).tobytes()
 
     def _plain(self, text: str) -> bytes:
         """The same for a text without special tokens."""
