@@ -2,9 +2,11 @@
 
 Document frequencies and the mean length are those of the whole table, so scores do not
 depend on the shard. A shard holds an inverted index whose postings are cut into blocks
-of neighbouring documents, each with its highest score. A query looks at blocks in order
-of the sum of these bounds and stops once no other block can reach its k best. The
-shards' best are then merged.
+of neighbouring documents, each with its highest score. The blocks with the highest sums of
+these bounds give a query its first k-th score. Terms that together stay below it cannot
+bring in a document, so only the others' postings are read; the documents found there are
+scored in the order of their bounds until no other can reach the k best. The shards'
+best are then merged.
 """
 
 from __future__ import annotations
@@ -23,10 +25,14 @@ from tablewatch.llm.groups import grouped
 
 K1, B = 1.2, 0.75
 
-#: Postings in a shard on average, documents in a block, and blocks scored at a time.
+#: Postings in a shard on average, and documents in a block.
 SHARD_POSTINGS = 4_000_000
 BLOCK = 32
-STEP = 4
+
+#: Blocks scored first, documents scored next (then twice as many each time), and room for rounding.
+FIRST_BLOCKS = 4
+STEP = 64
+SLACK = 1 + 1e-9
 
 find_words = re.compile(r"\w+").findall
 word_numbers = Memo(lambda word: xxhash.xxh3_64_intdigest(word) >> 1, 50_000)
@@ -71,47 +77,76 @@ def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class Shard:
-    """The inverted index of some documents."""
+    """The inverted index of some documents, and their terms in document order."""
 
     def __init__(self, keys: list, terms: list[np.ndarray], counts: list[np.ndarray], mean: float):
         order = sorted(range(len(keys)), key=keys.__getitem__)
         self.keys = [keys[i] for i in order]
-        sizes = [len(terms[i]) for i in order]
-        owner = np.repeat(np.arange(len(order)), sizes)
-        term = np.concatenate([terms[i] for i in order])
+        sizes = np.array([len(terms[i]) for i in order])
+        self.doc_start = np.r_[0, np.cumsum(sizes)]
+        self.terms, term = np.unique(np.concatenate([terms[i] for i in order]), return_inverse=True)
+        self.doc_term = term.astype(np.int32)
         tf = np.concatenate([counts[i] for i in order]).astype(float)
         length = np.repeat([counts[i].sum() for i in order], sizes)
-        by_term = np.argsort(term, kind="stable")
-        self.owner = owner[by_term]
-        self.score = (tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / mean)))[by_term]
-        term, block = term[by_term], self.owner // BLOCK
+        self.doc_score = tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / mean))
+        by_term = np.argsort(self.doc_term, kind="stable")
+        self.owner = np.repeat(np.arange(len(order), dtype=np.int32), sizes)[by_term]
+        self.score, term, block = self.doc_score[by_term], self.doc_term[by_term], self.owner // BLOCK
+        self.start = np.searchsorted(term, np.arange(len(self.terms) + 1))
         new = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])])
-        self.entry_start, self.entry_end = new, np.r_[new[1:], len(term)]
         self.entry_block, self.entry_max = block[new], np.maximum.reduceat(self.score, new)
-        first = np.flatnonzero(np.r_[True, term[new][1:] != term[new][:-1]])
-        self.terms, self.first, self.last = term[new][first], first, np.r_[first[1:], len(new)]
+        self.entry_start = np.searchsorted(term[new], np.arange(len(self.terms) + 1))
+        self.highest = np.maximum.reduceat(self.score, self.start[:-1])
+        self.weights = np.zeros(len(self.terms))
+
+    def block_bounds(self, at: np.ndarray) -> np.ndarray:
+        """The most that these terms can add to the score of a document, by block."""
+        entries = ranges(self.entry_start[at], self.entry_start[at + 1])
+        weights = np.repeat(self.weights[at], self.entry_start[at + 1] - self.entry_start[at])
+        return np.bincount(self.entry_block[entries], weights * self.entry_max[entries], minlength=-(-len(self.keys) // BLOCK))
+
+    def scores(self, docs: np.ndarray) -> np.ndarray:
+        starts, ends = self.doc_start[docs], self.doc_start[docs + 1]
+        places = ranges(starts, ends)
+        return np.bincount(np.repeat(np.arange(len(docs)), ends - starts), self.weights[self.doc_term[places]] * self.doc_score[places], minlength=len(docs))
 
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
         """Scores and places of the k best documents; of equal ones those with smaller keys."""
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         there = self.terms[at] == terms
-        at, weights = at[there], weights[there]
-        entries = ranges(self.first[at], self.last[at])
-        weight = np.repeat(weights, self.last[at] - self.first[at])
-        bounds = np.bincount(self.entry_block[entries], weight * self.entry_max[entries])
-        order, found, least = np.argsort(-bounds, kind="stable"), [], 0.0
-        for start in range(0, len(order), STEP):
-            blocks = order[start : start + STEP]
-            # The sums are rounded: a bound just below the k-th score may still hold an equal one.
-            if bounds[blocks[0]] <= 0 or len(found) == k and bounds[blocks[0]] * (1 + 1e-9) < least:
-                break
-            chosen = np.isin(self.entry_block[entries], blocks)
-            own = entries[chosen]
-            postings = ranges(self.entry_start[own], self.entry_end[own])
-            scores = np.bincount(self.owner[postings], np.repeat(weight[chosen], self.entry_end[own] - self.entry_start[own]) * self.score[postings])
-            hit = np.flatnonzero(scores)
-            found = sorted([*found, *zip((-scores[hit]).tolist(), hit.tolist())])[:k]
-            least = -found[-1][0]
+        at = at[there]
+        self.weights[at] = weights[there]
+        found: list[tuple[float, int]] = []
+        least = 0.0
+
+        def meet(docs: np.ndarray) -> None:
+            nonlocal found, least
+            scores = self.scores(docs)
+            hit = np.flatnonzero((scores > 0) & (scores >= least))
+            found = sorted([*found, *zip((-scores[hit]).tolist(), docs[hit].tolist())])[:k]
+            least = -found[-1][0] if len(found) == k else 0.0
+
+        # The most promising blocks give a first k-th score.
+        blocks = np.argsort(-self.block_bounds(at), kind="stable")[:FIRST_BLOCKS]
+        first = ranges(blocks * BLOCK, np.minimum((blocks + 1) * BLOCK, len(self.keys)))
+        meet(first)
+        # Terms that cannot reach it together need no look at their postings. Sums are
+        # rounded, so a bound just below the k-th score may still hold an equal one.
+        at = at[np.argsort(self.weights[at] * self.highest[at], kind="stable")]
+        weak = np.cumsum(self.weights[at] * self.highest[at]) * SLACK < least
+        telling = at[~weak]
+        postings = ranges(self.start[telling], self.start[telling + 1])
+        own = np.repeat(self.weights[telling], self.start[telling + 1] - self.start[telling]) * self.score[postings]
+        bounds = np.bincount(self.owner[postings], own, minlength=len(self.keys))
+        bounds[first] = 0
+        docs = np.flatnonzero(bounds)
+        bounds = (bounds[docs] + self.block_bounds(at[weak])[docs // BLOCK]) * SLACK
+        docs, bounds = docs[bounds >= least], bounds[bounds >= least]
+        order, start, step = np.argsort(-bounds, kind="stable"), 0, STEP
+        while start < len(order) and bounds[order[start]] >= least:
+            meet(docs[order[start : start + step]])
+            start, step = start + step, 2 * step
+        self.weights[at] = 0
         return [(-score, place) for score, place in found]
 
 
