@@ -196,7 +196,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id"
             part = batch.column(1).to_numpy()
             yield batch.append_column("slice", pa.array(np.where(part == 0, 0, i)))
 
-    met = held.unionByName(asked).repartition(shards, "shard").sortWithinPartitions("shard", "part")
+    met = held.unionByName(asked).repartitionById(shards, "shard").sortWithinPartitions("shard", "part")
     found = met.mapInArrow(run, f"query_id {kind}, key {kind}, score double")
     best = found.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "key"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("place", "hit")).select("query_id", (F.col("place") + 1).alias("rank"), F.col("hit.key").alias(key), (-F.col("hit.s")).alias("score"))
