@@ -20,7 +20,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.llm.bpe import Memo
 from tablewatch.llm.groups import grouped
 
 K1, B = 1.2, 0.75
@@ -35,13 +34,12 @@ STEP = 64
 SLACK = 1 + 1e-9
 
 find_words = re.compile(r"\w+").findall
-word_numbers = Memo(lambda word: xxhash.xxh3_64_intdigest(word) >> 1, 50_000)
 
 
 def terms_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct words of a text as sorted hashes, and how often each occurs."""
-    words = find_words((text or "").lower())
-    return np.unique(np.fromiter(map(word_numbers.__getitem__, words), np.int64, len(words)), return_counts=True)
+    hashes = b"".join(map(xxhash.xxh3_64_digest, find_words((text or "").lower())))
+    return np.unique(np.frombuffer(hashes, ">i8").astype(np.int64), return_counts=True)
 
 
 def document_frequencies(docs: DataFrame) -> DataFrame:
