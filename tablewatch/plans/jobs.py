@@ -36,19 +36,20 @@ def csv_profile_job(spark: SparkSession, root: str, store: HistoryStore, run_id:
 
     All files are read in one scan; each row carries its file's path relative
     to ``root``, which becomes the table name, and one grouped profile covers
-    every file. Fields are text, so min and max are always NULL.
+    every file. Fields are text, so min and max are always NULL. Returns the
+    rows stored for the run.
     """
     rows = with_source_file(read_csv(spark, root), root, "__file")
     profile = grouped_profile(rows, ["__file"])
     records = profile_records(profile, datasource, F.col("__file"), run_id, run_time)
     store.append("data_profile", records, scope=F.col("run_id") == F.lit(run_id))
-    labels = profile.select(F.col("__file").alias("table_name"), "column_name", "data_type")
     stored = store.read("data_profile").where(
         (F.col("run_id") == F.lit(run_id)) & (F.col("datasource") == F.lit(datasource))
     )
-    return stored.join(labels, ["table_name", "column_name"], "inner").select(
+    # Every field was read as text, so the files need no second look for the types.
+    return stored.select(
         "datasource", "table_name", "column_name", "null_percentage", "distinct_count",
-        "duplicate_count", "min_value", "max_value", "data_type",
+        "duplicate_count", "min_value", "max_value", F.lit("StringType()").alias("data_type"),
     )
 
 

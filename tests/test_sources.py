@@ -91,3 +91,17 @@ def test_jdbc_job_appends_the_profile(spark, scratch):
             for r in table_profile(df).collect()}
     assert got == want
     assert {r["table_name"] for r in store.read("data_profile").collect()} == {"public.contacts"}
+
+
+def test_the_csv_job_returns_stored_rows_without_reading_the_files_again(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("n,s\n1,x\n2,\n")
+    (tmp_path / "in" / "b.csv").write_text("n,s\n1,x\n")
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    found = J.csv_profile_job(spark, str(tmp_path / "in"), store, "run-1", dt.datetime(2024, 1, 1))
+    rows = {(r["table_name"], r["column_name"]): (r["null_percentage"], r["distinct_count"], r["data_type"]) for r in found.collect()}
+    assert rows == {
+        ("a.csv", "n"): (0.0, 2, "StringType()"), ("a.csv", "s"): (50.0, 1, "StringType()"),
+        ("b.csv", "n"): (0.0, 1, "StringType()"), ("b.csv", "s"): (0.0, 1, "StringType()"),
+    }
+    assert not [f for f in found.inputFiles() if f.endswith(".csv")]
