@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     StructType,
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -218,43 +219,100 @@ def value_counts(df: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFra
     return counts, layout
 
 
+def has_value(layout: SlotLayout) -> Column:
+    """Whether a row of value counts holds a value; if not, it counts a column's NULLs."""
+    found = F.lit(False)
+    for name, _ in layout.slots:
+        found = found | F.col(name).isNotNull()
+    return found
+
+
+def numeric_slots(layout: SlotLayout) -> list[tuple[str, DataType]]:
+    return [(name, dt) for name, dt in layout.slots if is_numeric(dt)]
+
+
+def bound_text(layout: SlotLayout, suffix: str) -> Column:
+    """Minimum or maximum as text, from the numeric slots' ``<slot>_<suffix>`` columns."""
+    parts = [render_number(F.col(f"{name}_{suffix}"), dt) for name, dt in numeric_slots(layout)]
+    if not parts or not layout.numeric_ordinals:
+        return F.lit(None).cast("string")
+    # The bigint slot also holds booleans, dates and timestamps: only
+    # numeric columns report a min and max.
+    return F.when(F.col("_ord").isin(*layout.numeric_ordinals), F.coalesce(*parts))
+
+
 def stats_from_counts(counts: DataFrame, layout: SlotLayout, group_cols: Sequence[str] = ()) -> DataFrame:
     """Second stage: fold value counts into per-column statistics.
 
     Returns ``(_g1.., _ord, rows, nulls, distinct_count, min_value, max_value)``.
     """
     gcols = [f"_g{i}" for i in range(1, len(group_cols) + 1)]
-    slot_names = [name for name, _ in layout.slots]
-    has_value = F.lit(False)
-    for name in slot_names:
-        has_value = has_value | F.col(name).isNotNull()
-
-    numeric_slots = [(name, dt) for name, dt in layout.slots if is_numeric(dt)]
+    filled = has_value(layout)
     aggs = [
         F.sum("_n").alias("rows"),
-        F.coalesce(F.sum(F.when(~has_value, F.col("_n"))), F.lit(0)).alias("nulls"),
-        F.count(F.when(has_value, F.lit(1))).alias("distinct_count"),
+        F.coalesce(F.sum(F.when(~filled, F.col("_n"))), F.lit(0)).alias("nulls"),
+        F.count(F.when(filled, F.lit(1))).alias("distinct_count"),
     ]
-    for name, _ in numeric_slots:
+    for name, _ in numeric_slots(layout):
         aggs += [F.min(name).alias(f"{name}_min"), F.max(name).alias(f"{name}_max")]
     stats = counts.groupBy(*gcols, "_ord").agg(*aggs)
 
-    def rendered(suffix: str) -> Column:
-        parts = [render_number(F.col(f"{name}_{suffix}"), dt) for name, dt in numeric_slots]
-        if not parts or not layout.numeric_ordinals:
-            return F.lit(None).cast("string")
-        # The bigint slot also holds booleans, dates and timestamps: only
-        # numeric columns report a min and max.
-        return F.when(F.col("_ord").isin(*layout.numeric_ordinals), F.coalesce(*parts))
-
     return stats.select(
         *gcols,
         "_ord",
         "rows",
         "nulls",
         "distinct_count",
-        rendered("min").alias("min_value"),
-        rendered("max").alias("max_value"),
+        bound_text(layout, "min").alias("min_value"),
+        bound_text(layout, "max").alias("max_value"),
+    )
+
+
+def _value_text(slot: Column, data_type: DataType) -> Column:
+    """A slot's value as text in the notation of the column that it came from."""
+    if is_numeric(data_type):
+        return render_number(slot, canonical_value(slot, data_type)[1])
+    if isinstance(data_type, BooleanType):
+        return slot.cast("boolean").cast("string")
+    if isinstance(data_type, DateType):
+        return F.date_from_unix_date(slot.cast("int")).cast("string")
+    if isinstance(data_type, TimestampType):
+        return F.timestamp_micros(slot).cast("string")
+    if isinstance(data_type, BinaryType):
+        return F.hex(slot)
+    if isinstance(data_type, (ArrayType, MapType, StructType)):
+        return F.to_json(slot)
+    return slot.cast("string")
+
+
+def repeated_values(df: DataFrame, key: str) -> DataFrame:
+    """The values behind each column's duplicate_count, one row per column and value.
+
+    Columns: column_name, ``first_<key>`` (the smallest key that holds the value), is_null,
+    value (as text), occurrences, duplicates. A column's duplicates add up to
+    its duplicate_count in ``table_profile``: every NULL counts, and every other value
+    but for its first occurrence. Values are equal as they are there.
+    """
+    fields = list(df.schema.fields)
+    slots: dict[str, tuple[str, DataType]] = {}
+    per_column = _column_slots(fields, slots)
+    names = [name for name, _ in slots.values()]
+    keyed = _by_position(df).withColumn("_key", F.col(f"_c{df.columns.index(key) + 1}"))
+    stacked = _stack(keyed, ["_key"], per_column, list(slots.values()))
+    counts = stacked.groupBy("_ord", *names).agg(F.count(F.lit(1)).alias("occurrences"), F.min("_key").alias(f"first_{key}"))
+
+    is_null = F.lit(True)
+    for name in names:
+        is_null = is_null & F.col(name).isNull()
+    text = F.lit(None).cast("string")
+    for i, (f, (slot, _)) in enumerate(zip(fields, per_column), 1):
+        if slot is not None:
+            text = F.when(F.col("_ord") == i, _value_text(F.col(slot), f.dataType)).otherwise(text)
+    repeated = counts.withColumn("is_null", is_null).where(F.col("is_null") | (F.col("occurrences") > 1))
+    meta = column_metadata(df.sparkSession, fields)
+    return repeated.join(F.broadcast(meta), "_ord").select(  # one row per column of the schema
+        "column_name", f"first_{key}", "is_null", text.alias("value"), "occurrences",
+        (F.col("occurrences") - F.when(F.col("is_null"), 0).otherwise(1)).alias("duplicates"),
     )
 
 
@@ -273,10 +331,11 @@ def profile_from_stats(spark: SparkSession, fields: Sequence[StructField], stats
     """Join per-column statistics onto the column list: one profile row per column."""
     meta = column_metadata(spark, fields)
     joined = meta.join(stats, "_ord", "left")
-    return joined.select(*_finish())
+    return joined.select(*profile_columns())
 
 
-def _finish() -> list[Column]:
+def profile_columns() -> list[Column]:
+    """The profile of a column from its rows, nulls, distinct_count, min_value and max_value."""
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     distinct = F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint")
     return [
@@ -316,7 +375,7 @@ def grouped_profile(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     stats = column_stats(df, group_cols)
     joined = stats.join(F.broadcast(meta), "_ord", "inner")
     gsel = [F.col(f"_g{i}").alias(g) for i, g in enumerate(group_cols, 1)]
-    return joined.select(*gsel, *_finish())
+    return joined.select(*gsel, *profile_columns())
 
 
 def multi_table_profile(tables: Iterable[tuple[str | Sequence[str], DataFrame]],

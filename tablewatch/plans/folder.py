@@ -21,6 +21,7 @@ from tablewatch.operators import chains as CH
 from tablewatch.operators import drift as D
 from tablewatch.operators import profiling as P
 from tablewatch.operators import runs as R
+from tablewatch.operators import status as S
 from tablewatch.plans import jobs as J
 from tablewatch.scratch import scratch_path
 from tablewatch.sources.tables import read_table
@@ -108,6 +109,19 @@ def approx_table_profile(spark: SparkSession, folder: str, table: str = PROFILED
     return P.approx_table_profile(_t(spark, folder, table)).drop("ordinal")
 
 
+def duplicate_value_report(spark: SparkSession, folder: str, table: str = PROFILED_TABLE,
+                           key: str = "contact_id") -> DataFrame:
+    """Which values repeat in each column, how often, and where each first occurs."""
+    return P.repeated_values(_t(spark, folder, table), key)
+
+
+def profile_catchup_job(spark: SparkSession, folder: str, table: str = "events", time_col: str = "ts",
+                        first_day=_dt.date(2024, 1, 1), store_root: str | None = None) -> DataFrame:
+    """Store the daily runs of an append-only table from ``first_day`` on in a new profile history."""
+    store = HistoryStore(spark, store_root or scratch_path(spark, "profile-catchup"))
+    return J.profile_catchup_job(_t(spark, folder, table), time_col, first_day, store, "postgresql", f"public.{table}")
+
+
 # -- schema snapshots and drift ------------------------------------------------
 
 
@@ -216,6 +230,14 @@ def unmonitored_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def table_status_report(spark: SparkSession, folder: str) -> DataFrame:
+    return S.table_status_report(
+        _t(spark, folder, "data_profile"),
+        _t(spark, folder, "schema_versions"),
+        _t(spark, folder, "alert_candidates"),
+    )
+
+
 # -- alerts --------------------------------------------------------------------
 
 

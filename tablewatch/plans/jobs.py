@@ -7,17 +7,19 @@ appended rows have stable ids, so rerunning a job appends nothing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.functions.alerts import alert_is_valid, text_payload
 from tablewatch.functions.schemas import any_change, parse_schema, schema_json
 from tablewatch.operators.alerts import distinct_alerts, with_violations
 from tablewatch.operators.catalog import capture_schemas
+from tablewatch.operators.catchup import daily_profiles
 from tablewatch.operators.drift import drift_columns
 from tablewatch.operators.ordering import with_previous
 from tablewatch.operators.profiling import grouped_profile, profile_records, table_profile
-from tablewatch.operators.runs import profile_history_dedupe
+from tablewatch.operators.retention import last_profile_runs, last_snapshots
+from tablewatch.operators.runs import profile_history_dedupe, utc_date
 from tablewatch.sources.csv import read_csv, with_source_file
 from tablewatch.sources.jdbc import JdbcSettings, read_jdbc
 from tablewatch.store import HistoryStore
@@ -76,6 +78,31 @@ def jdbc_profile_job(spark: SparkSession, settings: JdbcSettings, table: str, st
     )
 
 
+def catchup_run_id(datasource: str, table_name: str, day: Column) -> Column:
+    """The same UUID each time for one table and day."""
+    digest = F.md5(F.to_json(F.array(F.lit(datasource), F.lit(table_name), day.cast("string"))))
+    return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+
+
+def profile_catchup_job(df: DataFrame, time_col: str, first_day, store: HistoryStore,
+                        datasource: str, table_name: str) -> DataFrame:
+    """Store the daily runs that an append-only table missed, each as of the end of its day.
+
+    A day's run is stored under the midnight that ends it. Days already stored are
+    left as they are. Returns the stored rows of these runs with their ``run_date``.
+    """
+    daily = daily_profiles(df, time_col, first_day)
+    day = F.col("run_date")
+    midnight = F.timestamp_micros((F.unix_date(day).cast("bigint") + 1) * F.lit(86_400_000_000))
+    records = profile_records(daily, datasource, table_name, catchup_run_id(datasource, table_name, day), midnight)
+    own = (F.col("datasource") == F.lit(datasource)) & (F.col("table_name") == F.lit(table_name))
+    store.append("data_profile", records, scope=own)
+    stored = store.read("data_profile").where(own).withColumn("run_date", F.date_sub(utc_date(F.col("profile_date")), 1))
+    return stored.where(F.col("run_id") == catchup_run_id(datasource, table_name, day)).select(
+        "run_date", "column_name", "null_percentage", "distinct_count", "duplicate_count", "min_value", "max_value"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Schema check against catalog captures
 # ---------------------------------------------------------------------------
@@ -217,3 +244,16 @@ def dedupe_profile_history(store: HistoryStore) -> DataFrame:
     """Rewrite ``data_profile`` keeping one row per (run_id, column_name); returns the new table."""
     store.replace("data_profile", profile_history_dedupe(store.read("data_profile")))
     return store.read("data_profile")
+
+
+def keep_last_runs(store: HistoryStore, keep: int = 7) -> DataFrame:
+    """Rewrite ``data_profile`` and ``schema_versions`` with each table's last ``keep`` runs only.
+
+    Returns ``(history_table, id, datasource, table_name)`` of what is left. Until a
+    rewrite is complete, readers see the old rows.
+    """
+    left = []
+    for name, last in (("data_profile", last_profile_runs), ("schema_versions", last_snapshots)):
+        store.replace(name, last(store.read(name), keep))
+        left.append(store.read(name).select(F.lit(name).alias("history_table"), "id", *IDENTITY))
+    return left[0].unionByName(left[1])
