@@ -184,7 +184,7 @@ def profile_change_alerts(data_profile: DataFrame, null_spike_points: float = NU
         F.col("run_time").alias("created_at"),
     )
 
-    deltas = profile_metric_deltas(data_profile).where(
+    deltas = profile_metric_deltas(data_profile, paired).where(
         F.col("null_percentage_change") >= F.lit(null_spike_points)
     )
     spikes = deltas.join(paired.select(*RUN, "run_time"), RUN, "inner").select(

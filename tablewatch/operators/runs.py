@@ -79,13 +79,16 @@ def _one_row_per_column(data_profile: DataFrame) -> DataFrame:
     return best.select(*RUN, "column_name", *[F.col("m." + m).alias(m) for m in METRICS])
 
 
-def profile_metric_deltas(data_profile: DataFrame) -> DataFrame:
+def profile_metric_deltas(data_profile: DataFrame, paired: DataFrame | None = None) -> DataFrame:
     """Change of null share, distinct count and row count between consecutive runs.
 
+    ``paired`` takes the result of ``runs_with_previous`` where a caller has it already.
+
     Only columns present, under the same exact name, in both runs give a row.
     Both join sides are keyed by run and column, so no table is hot.
     """
-    paired = runs_with_previous(data_profile).where(F.col("prev_run_id").isNotNull())
+    paired = runs_with_previous(data_profile) if paired is None else paired
+    paired = paired.where(F.col("prev_run_id").isNotNull())
     cols = _one_row_per_column(data_profile)
     cur = cols.join(paired.select(*RUN, "prev_run_id"), RUN, "inner")
     prev = cols.select(

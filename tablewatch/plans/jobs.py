@@ -20,6 +20,7 @@ from tablewatch.operators.ordering import with_previous
 from tablewatch.operators.profiling import grouped_profile, profile_records, table_profile
 from tablewatch.operators.retention import last_profile_runs, last_snapshots
 from tablewatch.operators.runs import profile_history_dedupe, utc_date
+from tablewatch.scratch import checkpoint_root
 from tablewatch.sources.csv import read_csv, with_source_file
 from tablewatch.sources.jdbc import JdbcSettings, read_jdbc
 from tablewatch.store import HistoryStore
@@ -162,7 +163,9 @@ def capture_drift(catalog_columns: DataFrame, schema_versions: DataFrame) -> Dat
 
 def schema_check_job(spark: SparkSession, catalog_columns: DataFrame, store: HistoryStore) -> DataFrame:
     """Compare every capture with its baseline, append one snapshot per capture, report the drift."""
-    drift = capture_drift(catalog_columns, store.read("schema_versions"))
+    checkpoint_root(spark)
+    # One row per capture: the append and the report share it, so the history is read once.
+    drift = capture_drift(catalog_columns, store.read("schema_versions")).checkpoint()
     snapshots = drift.select(
         "id",
         *IDENTITY,
@@ -175,8 +178,6 @@ def schema_check_job(spark: SparkSession, catalog_columns: DataFrame, store: His
     # is the capture time, so stored copies of the batch's ids lie within the
     # batch's capture times: the replay check skips older history files.
     store.append("schema_versions", snapshots, range_col="detected_on")
-    # The captures' own snapshots are excluded from baselines by id, so the
-    # report is the same whether it is evaluated before or after the append.
     return drift.select("capture_id", *IDENTITY, "added", "removed", "type_changed", "change_detected")
 
 

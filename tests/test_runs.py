@@ -109,6 +109,18 @@ def test_report_and_dedupe_keep_one_row(spark):
     assert [r[0] for r in rows_of(R.profile_history_dedupe(profiles(spark)), "id")] == [1, 2, 3, 4, 5, 7, 8, 9]
 
 
+def test_schema_check_reads_the_history_once(spark, scratch):
+    store = HistoryStore(spark, scratch)
+    store.replace("schema_versions", snapshots(spark))
+    captured = spark.createDataFrame([(1, "pg", "t", "x", 1, "StringType()", True, day(9))],
+                                     "capture_id long, datasource string, table_name string, column_name string, "
+                                     "ordinal_position int, data_type string, is_nullable boolean, captured_at timestamp")
+    report = jobs.schema_check_job(spark, captured, store)
+    assert "parquet" not in report._jdf.queryExecution().executedPlan().toString().lower()
+    assert rows_of(report, "capture_id", "removed", "change_detected") == [(1, ["é"], True)]
+    assert store.read("schema_versions").where("previous_schema_id = 3").count() == 1
+
+
 def test_unmonitored_tables_and_orphan_alerts(spark):
     columns = [(i, source, name, "x", 1, "LongType()", True, day(9)) for i, (source, name) in enumerate([("pg", "t"), ("pg", "T"), ("csv", "v")])]
     catalog = spark.createDataFrame(columns, "capture_id long, datasource string, table_name string, column_name string, "
