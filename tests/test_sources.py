@@ -7,6 +7,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewatch.operators.profiling import table_profile
 from tablewatch.plans import jobs as J
@@ -69,6 +70,17 @@ def test_jdbc_partitioned_read_keeps_every_row(spark):
         assert sorted(got.collect()) == sorted(df.collect())
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "date"])
+def test_jdbc_ranges_of_times_need_no_bounds(spark, kind):
+    _, settings = _derby(spark)
+    rows = [(i, dt.datetime(2024, 1, 1 + i % 28, 5, 6, 7, 890_000) if i % 5 else None) for i in range(60)]
+    df = spark.createDataFrame(rows, "id bigint, seen timestamp").withColumn("seen", F.col("seen").cast(kind))
+    df.write.jdbc(settings.url, "visits", properties={"driver": settings.driver, "user": "u", "password": "p"})
+    parts = read_jdbc(spark, settings, "visits", partition_column="seen", num_partitions=4)
+    assert parts.rdd.getNumPartitions() == 4
+    assert sorted(parts.collect(), key=lambda r: r["id"]) == df.orderBy("id").collect()
+
+
 @pytest.mark.parametrize("field", ["url", "user", "password"])
 def test_jdbc_settings_are_checked_first(spark, field):
     # Made-up settings: the check must fail before any connection is tried.
