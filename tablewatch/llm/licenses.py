@@ -3,7 +3,9 @@
 Runs of words are fingerprinted. Winnowing picks some of each template's fingerprints for
 a small inverted index, in which every run of a text is looked up. Hits on neighbouring
 diagonals make a candidate, and an alignment of the template with the text within a
-band around them tells how much of the template is there and where.
+band around them tells how much of the template is there and where. Words that tell
+related licenses apart, such as versions, must be the template's own. Lines with a
+license identifier (SPDX) are read as they are.
 """
 
 from __future__ import annotations
@@ -18,27 +20,107 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: The GNU licenses: short name, what stands before "Public License", and versions.
+GNU = (("GPL", "General", ("1.0", "2.0", "3.0")), ("LGPL", "Lesser General", ("2.1", "3.0")), ("LGPL", "Library General", ("2.0",)), ("AGPL", "Affero General", ("1.0", "3.0")))
+GNU_NOTICES = (
+    "This work is licensed under the GNU {long} Public License, version {version}.",
+    "Licensed under the GNU {long} Public License, version {version}.",
+    "Licensed under version {version} of the GNU {long} Public License.",
+    "Licensed under {short} {version}.",
+    "under the terms of the GNU {long} Public License, version {version}, as published by the Free Software Foundation",
+    "under the terms of the GNU {long} Public License as published by the Free Software Foundation, version {version} of the License",
+    "you can redistribute it and/or modify it under the terms of the GNU {long} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+)
+
+CREATIVE_COMMONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+CREATIVE_COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+def gnu_notices() -> Iterator[tuple[str, str]]:
+    """Notices of each version, and those that name none."""
+    for short, long, versions in GNU:
+        yield short, f"Licensed under the GNU {long} Public License."
+        yield short, f"Licensed under {short}."
+        for version in versions:
+            for notice in GNU_NOTICES:
+                yield f"{short}-{version}", notice.format(short=short, long=long, version=version)
+
+
+def creative_commons_notices() -> Iterator[tuple[str, str]]:
+    """Notices of each license and version, and those that name no version."""
+    for short in CREATIVE_COMMONS_LICENSES:
+        long = "-".join(CREATIVE_COMMONS[part] for part in short.split("-"))
+        yield f"CC-{short}", f"This work is licensed under a Creative Commons {long} License."
+        yield f"CC-{short}", f"Licensed under CC {short}."
+        for version in CREATIVE_COMMONS_VERSIONS:
+            yield f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {long} {version} International License."
+            yield f"CC-{short}-{version}", f"Licensed under a Creative Commons {long} {version} License."
+            yield f"CC-{short}-{version}", f"Licensed under CC {short} {version}."
+
+
 #: Notices by license identifier, as their authors publish them or as texts commonly name them.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0'),
+    ("Apache-2.0", "Licensed under Apache 2.0."),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under MIT."),
     ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction'),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *gnu_notices(),
+    *creative_commons_notices(),
+    ("CC0-1.0", "Licensed under CC0."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD", "Licensed under the BSD License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 
+#: Words that tell the licenses of a family apart, one family a line. Version numbers do so too.
+FAMILIES = (
+    ("general", "lesser", "library", "affero"),
+    ("gpl", "lgpl", "agpl"),
+    ("attribution", "noncommercial", "noderivatives", "sharealike"),
+    ("cc", "by", "nc", "nd", "sa"),
+    ("apache",),
+    ("mit",),
+    ("bsd",),
+    ("mozilla",),
+)
+
+#: Other spellings, and verbs that notices use alike.
+SPELLINGS = {
+    "licence": "license", "licenced": "licensed", "released": "licensed", "distributed": "licensed",
+    "v": "version", "gplv": "gpl", "lgplv": "lgpl", "agplv": "agpl",
+    "commercial": "noncommercial", "alike": "sharealike", "derivatives": "noderivatives", "derivs": "noderivatives", "noderivs": "noderivatives",
+}
+
 RUN = 3  # words in a fingerprint
 WINDOW = 2  # of so many neighbouring fingerprints, one is kept
 MIN_COVERAGE = 0.8
 
-find_words = re.compile("[A-Za-z0-9]+").findall
-word_places = re.compile("[A-Za-z0-9]+").finditer
+WORD = r"[A-Za-z]+|[0-9]+(?:\.[0-9]+)*"
+find_words = re.compile(WORD).findall
+word_places = re.compile(WORD).finditer
+
+IDENTIFIER = r"[A-Za-z0-9](?:[A-Za-z0-9.:+-]*[A-Za-z0-9+])?"
+IDENTIFIER_LINE = "SPDX-License-Identifier:"
+identifier_lines = re.compile(rf"{IDENTIFIER_LINE}[\x20\t(]*{IDENTIFIER}(?:[\x20)]+(?:AND|OR|WITH)[\x20(]+{IDENTIFIER})*").finditer
+identifiers = re.compile(rf"(WITH[\x20(]+)?({IDENTIFIER})").finditer
+
+
+def plain(word: str) -> str:
+    """One spelling for all: lower case, and versions without a last zero."""
+    word = word.lower().removesuffix(".0")
+    return SPELLINGS.get(word, word)
 
 
 class TemplateIndex:
@@ -46,8 +128,16 @@ class TemplateIndex:
 
     def __init__(self, templates: tuple[tuple[str, str], ...]):
         self.names = [name for name, _ in templates]
+        self.known_names = {name.lower(): name for name in self.names}
         self.numbers: dict[str, int] = {}
-        self.words = [[self.numbers.setdefault(w.lower(), len(self.numbers) + 1) for w in find_words(t)] for _, t in templates]
+        self.words = [[self.numbers.setdefault(plain(w), len(self.numbers) + 1) for w in find_words(t)] for _, t in templates]
+        versions = {w: n for w, n in self.numbers.items() if w[0].isdigit()}
+        self.numbers |= {w + ".0": n for w, n in versions.items()}
+        self.numbers |= {other: self.numbers[w] for other, w in SPELLINGS.items() if w in self.numbers}
+        families = [{self.numbers[w] for w in family if w in self.numbers} for family in FAMILIES]
+        # For each template, the words that tell its family's licenses apart, and those of them that it has.
+        self.telling = [set().union(*(f | set(versions.values()) for f in families if f & set(words))) for words in self.words]
+        self.own = [telling & set(words) for telling, words in zip(self.telling, self.words)]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for t, words in enumerate(self.words):
             prints = self.prints(np.array(words, np.int64))
@@ -67,58 +157,83 @@ class TemplateIndex:
             runs[numbers[i : i + n] == 0] = -(1 << 62)
         return np.where(runs > 0, runs, -1)
 
-    def candidates(self, numbers: np.ndarray) -> set[tuple[int, int]]:
-        """Template and the text word at which it would start, one for each band of diagonals."""
+    def candidates(self, numbers: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Template, a place in it and the text word that stands there, one for each band of diagonals."""
         prints = self.prints(numbers)
-        starts: dict[int, list[int]] = defaultdict(list)
+        hits: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for at in np.flatnonzero(np.isin(prints, self.known)).tolist():
             for template, place in self.places[int(prints[at])]:
-                starts[template].append(at - place)
-        found = set()
-        for template, diagonals in starts.items():
+                hits[template].append((at - place, place))
+        for template, diagonals in hits.items():
             last = None
-            for diagonal in sorted(diagonals):
+            for diagonal, place in sorted(diagonals):
                 if last is None or diagonal - last > self.band(template):
-                    found.add((template, diagonal))
+                    yield template, place, diagonal + place
                     last = diagonal
-        return found
 
     def band(self, template: int) -> int:
         return max(2, len(self.words[template]) // 8)
 
-    def align(self, template: int, start: int, numbers: np.ndarray) -> tuple[int, int, int]:
-        """Most template words in order within the band: how many, the first and last text word."""
-        band = 2 * self.band(template)
+    @staticmethod
+    def follow(words: list[int], text: list[int], band: int) -> tuple[int, int, int]:
+        """Most words in order within the band, as near as possible: how many, and how far they reach in text and words."""
         width = 2 * band + 1
-        before = [(0, 0, 0)] * (width + 1)  # matches, minus the first word, last word
-        for i, word in enumerate(self.words[template]):
+        before = [(0, 0, 0)] * (width + 1)  # matches, minus the text words and minus the template words up to the last one
+        for i, word in enumerate(words):
             row = [(0, 0, 0)] * (width + 1)
             for j in range(width):
-                at = start + i + j - band
+                at = i + j - band
                 best = max(before[j + 1], row[j - 1] if j else (0, 0, 0))
-                if 0 <= at < len(numbers) and numbers[at] == word:
-                    n, first, _ = before[j]
-                    best = max(best, (n + 1, first if n else -at, at))
+                if 0 <= at < len(text) and text[at] == word:
+                    best = max(best, (before[j][0] + 1, -at - 1, -i - 1))
                 row[j] = best
             before = row
-        n, first, last = max(before)
-        return n, -first, last
+        n, in_text, in_words = max(before)
+        return n, -in_text, -in_words
+
+    def align(self, template: int, place: int, at: int, numbers: np.ndarray) -> tuple[int, int, int] | None:
+        """Matches of the template around a common word, the first and last text word; None if it is another text.
+
+        Where the template would stand, the text must have just the same telling words.
+        """
+        words, own, band = self.words[template], self.own[template], 2 * self.band(template)
+        low, high = max(0, at - place - band), at + len(words) - place + band
+        near = numbers[low:high].tolist()
+        there = set(near)
+        if not own <= there or sum(w in there for w in words) < MIN_COVERAGE * len(words):
+            return None
+        left, before, skipped = self.follow(words[:place][::-1], near[: at - low][::-1], band)
+        right, after, reached = self.follow(words[place:], near[at - low :], band)
+        if left + right < MIN_COVERAGE * len(words):
+            return None
+        start, end = at - before - (place - skipped), at + after + (len(words) - place - reached)
+        if self.telling[template].intersection(numbers[max(0, start) : end].tolist()) != own:
+            return None
+        return left + right, at - before, at + after - 1
+
+    def named(self, text: str) -> Iterator[tuple[str, float, int, int]]:
+        """Licenses in identifier lines, without what they say about later versions."""
+        for line in identifier_lines(text):
+            for m in identifiers(text, line.start() + len(IDENTIFIER_LINE), line.end()):
+                if not m[1] and m[2] not in ("AND", "OR"):
+                    name = re.sub(r"(\+|-only|-or-later)$", "", m[2])
+                    yield self.known_names.get(name.lower(), name), 1.0, m.start(2), m.end(2)
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """License, share of its template and place of each notice, best ones first, without overlaps."""
+        found = list(self.named(text)) if IDENTIFIER_LINE in text else []
         numbers = np.fromiter(map(self.numbers.get, map(str.lower, find_words(text)), repeat(0)), np.int64)
         aligned = []
-        for template, start in self.candidates(numbers):
-            n, first, last = self.align(template, start, numbers)
-            coverage = n / len(self.words[template])
-            if coverage >= MIN_COVERAGE:
-                aligned.append((n, coverage, -first, last, self.names[template]))
+        for template, place, at in self.candidates(numbers):
+            hit = self.align(template, place, at, numbers)
+            if hit:
+                n, first, last = hit
+                aligned.append((n, n / len(self.words[template]), first - last, -first, self.names[template]))
         if not aligned:
-            return []
+            return found
         places = [m.span() for m in word_places(text)]
-        found: list[tuple[str, float, int, int]] = []
-        for _, coverage, first, last, name in sorted(aligned, reverse=True):
-            start, end = places[-first][0], places[last][1]
+        for _, coverage, length, first, name in sorted(aligned, reverse=True):
+            start, end = places[-first][0], places[-first - length][1]
             if all(end <= s or e <= start for _, _, s, e in found):
                 found.append((name, coverage, start, end))
         return found

@@ -141,6 +141,30 @@ def test_licenses_are_found_where_they_stand(spark):
     assert found == [(0, "MIT", "Released under the MIT License"), (1, "MIT", mit)] + [(5, "CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0")] * 2
 
 
+def test_related_licenses_are_told_apart():
+    header = "you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    cases = {
+        header.format("General", 2): ["GPL-2.0"],
+        header.format("General", 3): ["GPL-3.0"],
+        header.format("Lesser General", "2.1"): ["LGPL-2.1"],
+        "This work is licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        "This work is licensed under the GNU General Public License.": ["GPL"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "Distributed under GPLv2": ["GPL-2.0"],
+        "This work by A. Writer is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "This work is licensed under a Creative Commons Attribution-Share Alike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "Licensed under CC BY-NC-ND 4.0.": ["CC-BY-NC-ND-4.0"],
+        "Licensed under CC0 1.0": ["CC0-1.0"],
+        "Licensed under the Apache License, Version 7.0.": [],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "# SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR mit\nand": ["GPL-2.0", "MIT"],
+        "// SPDX-License-Identifier: Zlib.": ["Zlib"],
+    }
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    assert {text: [name for name, *_ in index.scan(text)] for text in cases} == cases
+
+
 def test_mixing_reaches_its_targets(spark):
     one, two = invented(90, 8), invented(30, 9)
     docs = spark.createDataFrame([(i, t, "one" if i < 90 else "two") for i, t in enumerate(one + two)] + [(200, None, None), (201, "", "two")], "doc_id long, text string, lang string")
