@@ -1,8 +1,8 @@
 """License notices in texts, also reworded, cut or reflowed ones.
 
-Runs of words are fingerprinted. Winnowing picks some of each template's fingerprints for
-a small inverted index, in which every run of a text is looked up. Hits on neighbouring
-diagonals make a candidate, and an alignment of the template with the text within a
+A notice that names its license must hold the telling word of the name, which alone is
+looked up in a small inverted index. Of other templates, runs of words are fingerprinted,
+and winnowing picks some for the index. Hits on neighbouring diagonals make a candidate, and an alignment of the template with the text within a
 band around them tells how much of the template is there and where. Words that tell
 related licenses apart, such as versions, must be the template's own. Lines with a
 license identifier (SPDX) are read as they are.
@@ -94,6 +94,7 @@ FAMILIES = (
     ("mit",),
     ("bsd",),
     ("mozilla",),
+    ("unencumbered",),
 )
 
 #: Other spellings, and verbs that notices use alike.
@@ -124,7 +125,7 @@ def plain(word: str) -> str:
 
 
 class TemplateIndex:
-    """Templates as word numbers, and their winnowed fingerprints."""
+    """Templates as word numbers, and the words or winnowed fingerprints that lead to them."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...]):
         self.names = [name for name, _ in templates]
@@ -139,13 +140,19 @@ class TemplateIndex:
         self.telling = [set().union(*(f | set(versions.values()) for f in families if f & set(words))) for words in self.words]
         self.own = [telling & set(words) for telling, words in zip(self.telling, self.words)]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self.word_places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for t, words in enumerate(self.words):
+            names = [w for w in words if w in self.own[t] and w not in versions.values()]
+            if names:
+                self.word_places[names[0]] += [(t, i) for i, w in enumerate(words) if w == names[0]]
+                continue
             prints = self.prints(np.array(words, np.int64))
             mixed = (prints * 0x9E3779B1) % (1 << 31)
             kept = {i + int(np.argmin(mixed[i : i + WINDOW])) for i in range(max(1, len(prints) - WINDOW + 1))}
             for i in sorted(kept):
                 self.places[int(prints[i])].append((t, i))
         self.known = np.array(sorted(self.places), np.int64)
+        self.names_license = np.isin(np.arange(len(self.numbers) + 1), list(self.word_places))
 
     @staticmethod
     def prints(numbers: np.ndarray) -> np.ndarray:
@@ -164,6 +171,9 @@ class TemplateIndex:
         for at in np.flatnonzero(np.isin(prints, self.known)).tolist():
             for template, place in self.places[int(prints[at])]:
                 hits[template].append((at - place, place))
+        for at in np.flatnonzero(self.names_license[numbers]).tolist():
+            for template, place in self.word_places[int(numbers[at])]:
+                hits[template].append((at - place, place))
         for template, diagonals in hits.items():
             last = None
             for diagonal, place in sorted(diagonals):

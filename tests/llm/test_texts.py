@@ -165,6 +165,16 @@ def test_related_licenses_are_told_apart():
     assert {text: [name for name, *_ in index.scan(text)] for text in cases} == cases
 
 
+def test_short_notices_may_miss_any_word_but_the_name():
+    index = licenses.TemplateIndex((("MIT", "Released under the MIT License."),))
+    words = ["Released", "under", "the", "MIT", "License"]
+    for i in range(5):
+        text = " ".join(words[:i] + ["or"] + words[i + 1 :])
+        assert [name for name, *_ in index.scan(f"It is {text} now")] == (["MIT"] if i != 3 else []), text
+    every = licenses.TemplateIndex(licenses.TEMPLATES)
+    assert [name for name, *_ in every.scan("Released under MIT License. Released under MIT.")] == ["MIT", "MIT"]
+
+
 def test_mixing_reaches_its_targets(spark):
     one, two = invented(90, 8), invented(30, 9)
     docs = spark.createDataFrame([(i, t, "one" if i < 90 else "two") for i, t in enumerate(one + two)] + [(200, None, None), (201, "", "two")], "doc_id long, text string, lang string")
