@@ -1,10 +1,12 @@
-"""Personal data in texts: known formats, and identifiers found by how texts label them.
+"""Personal data in texts: known formats, and identifiers found by how texts introduce them.
 
 E-mail and IP addresses, payment cards and phone numbers have formats that can be
-checked. They are the seeds. A label in front of an identifier ("Mobile: ", "card =")
-is a lexical pattern. Labels and values form a graph, and both are scored in turn: a
-label by the share of its values that are known or trusted, a value by its labels. What
-stands behind a label with a high score is personal data too, even if its format says
+checked. They are the seeds. What stands around an identifier is a lexical pattern: a
+label in front of it ("Mobile: ", "card ="), or the one to three words before or after it
+("call me on"). Words count only if an identifier stands there often enough among all
+their occurrences. Patterns and values form a graph, and both are scored in turn: a
+pattern by the share of its values that are known or trusted, a value by its patterns.
+What stands in a pattern with a high score is personal data too, even if its format says
 nothing.
 """
 
@@ -23,11 +25,17 @@ IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
 CARD = r"[0-9]([\x20-]?[0-9]){12,}"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LABEL = r"""(?<![A-Za-z])[A-Za-z][A-Za-z_]{1,30}+["']?\x20?[:=#]\x20?["']?"""
-IDENTIFIER = r"(?:\+?[0-9(][0-9\x20().-]{4,}[0-9](?![0-9A-Za-z@])|[A-Za-z]{0,4}[0-9][0-9A-Za-z.@+-]{4,}|[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+)"
+IDENTIFIER = r"(?<![A-Za-z0-9@._%+(-])(?:\+?[0-9(][0-9\x20().-]{4,30}[0-9](?![0-9A-Za-z@])|[A-Za-z]{0,4}[0-9][0-9A-Za-z.@+-]{3,}[0-9A-Za-z]|[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+)"
+LETTERS = r"\p{L}+"
+
+#: Words before or after an identifier that can be a pattern, and the code points in which they are looked for.
+CONTEXT_WORDS = 3
+CONTEXT = 64
 
 ROUNDS = 3
 MIN_SEEDS = 3
 MIN_SCORE = 0.6
+MIN_SHARE = 0.1  # of all places of the words of a pattern, those with an identifier
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -66,37 +74,72 @@ def known_data(text: Column) -> Column:
     )
 
 
-def labelled_identifiers(text: Column) -> Column:
-    """Identifiers behind a label, as structs of label, start, end and value."""
+def phrase(words: list[Column]) -> Column:
+    return F.xxhash64(*words)
 
-    def part(m: Column) -> Column:
-        head = F.regexp_extract(m["value"], "^" + LABEL, 0)
-        return F.struct(
-            F.lower(F.regexp_extract(head, "[A-Za-z_]+", 0)).alias("label"),
-            (m["start"] + F.char_length(head)).alias("start"),
-            m["end"].alias("end"),
-            F.substring(m["value"], F.char_length(head) + 1, F.char_length(m["value"])).alias("value"),
-        )
 
-    return F.transform(matches(text, LABEL + IDENTIFIER), part)
+def introduced_identifiers(text: Column) -> Column:
+    """Identifiers as structs of start, end, value and patterns; a pattern has a side and the hash of its words."""
+
+    def pattern(side: str, words: list[Column]) -> Column:
+        return F.struct(F.lit(side).alias("side"), phrase(words).alias("phrase"))
+
+    def around(before: Column, after: Column) -> Column:
+        label = F.lower(F.regexp_extract(F.regexp_extract(before, LABEL + "$", 0), "[A-Za-z_]+", 0))
+        labels = F.array(F.when(label != "", pattern("label", [label])))
 
+        def runs(side: str, part: Column) -> Column:
+            def of(words: Column) -> Column:
+                sizes = range(1, CONTEXT_WORDS + 1)
+                places = {n: range(-n, 0) if side == "before" else range(1, n + 1) for n in sizes}
+                return F.array(*[F.when(F.size(words) >= n, pattern(side, [F.try_element_at(words, F.lit(i)) for i in places[n]])) for n in sizes])
 
-def trusted_labels(found: DataFrame) -> DataFrame:
-    """Labels whose values are personal data, by repeated scoring of labels and values.
+            return bound(F.regexp_extract_all(F.lower(part), F.lit(LETTERS), F.lit(0)), of)
 
-    ``found`` has columns label, value and seed. Each value counts once for a label.
+        return F.filter(F.concat(labels, runs("before", before), runs("after", after)), lambda p: p.isNotNull())
+
+    gaps = F.split(text, IDENTIFIER, -1)
+    before = F.transform(gaps, lambda g: F.right(g, F.lit(CONTEXT)))
+    after = F.transform(F.slice(gaps, 2, 2**31 - 1), lambda g: F.left(g, F.lit(CONTEXT)))
+    places = F.arrays_zip(matches(text, IDENTIFIER).alias("m"), before.alias("before"), after.alias("after"))
+    found = F.filter(places, lambda p: p["m"].isNotNull())
+    return F.transform(found, lambda p: F.struct(p["m"]["start"].alias("start"), p["m"]["end"].alias("end"), p["m"]["value"].alias("value"), around(p["before"], p["after"]).alias("patterns")))
+
+
+def telling_patterns(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Patterns with enough seeds whose words seldom stand without an identifier. Labels always count.
+
+    ``found`` has columns pattern, value and seed; ``texts`` has one column, all texts.
+    """
+    counted = found.groupBy("pattern").agg(F.count("*").alias("n"), F.count_distinct(F.when(F.col("seed"), F.col("value"))).alias("seeds"))
+    counted = counted.where(F.col("seeds") >= MIN_SEEDS).select("pattern", "n").checkpoint()
+    phrases = counted.where(F.col("pattern.side") != "label").select("pattern.phrase").distinct()
+    words = texts.select(F.regexp_extract_all(F.lower(texts[0]), F.lit(LETTERS), F.lit(0)).alias("words"))
+    later = [F.slice("words", i + 1, 2**31 - 1).alias(f"w{i}") for i in range(CONTEXT_WORDS)]
+    runs = words.select(F.inline(F.arrays_zip(*later)))
+    ends = [F.when(F.col(f"w{n - 1}").isNotNull(), phrase([F.col(f"w{i}") for i in range(n)])) for n in range(1, CONTEXT_WORDS + 1)]
+    # Eight bytes for each phrase that introduces several seeds.
+    places = runs.select(F.explode(F.array(*ends)).alias("phrase")).join(F.broadcast(phrases), "phrase").groupBy("phrase").agg(F.count("*").alias("places"))
+    specific = counted.withColumn("phrase", F.col("pattern.phrase")).join(places, "phrase", "left")
+    return specific.where((F.col("pattern.side") == "label") | (F.col("n") >= MIN_SHARE * F.col("places"))).select("pattern")
+
+
+def trusted_patterns(found: DataFrame) -> DataFrame:
+    """Patterns whose values are personal data, by repeated scoring of patterns and values.
+
+    ``found`` has columns pattern, value and seed. Each value counts once for a pattern.
     """
-    pairs = found.groupBy("label", "value").agg(F.max("seed").alias("seed")).checkpoint()
+    pairs = found.groupBy("pattern", "value").agg(F.max("seed").alias("seed")).checkpoint()
     values = pairs.groupBy("value").agg(F.max(F.col("seed").cast("double")).alias("score"))
     for step in range(ROUNDS):
         scored = pairs.join(values, "value")
-        labels = scored.groupBy("label").agg(F.avg("score").alias("label_score"), F.sum(F.col("seed").cast("long")).alias("seeds"))
-        labels = labels.where((F.col("seeds") >= MIN_SEEDS) & (F.col("label_score") >= MIN_SCORE)).checkpoint()
+        patterns = scored.groupBy("pattern").agg(F.avg("score").alias("pattern_score"), F.sum(F.col("seed").cast("long")).alias("seeds"))
+        patterns = patterns.where((F.col("seeds") >= MIN_SEEDS) & (F.col("pattern_score") >= MIN_SCORE)).checkpoint()
         if step + 1 < ROUNDS:
-            by_label = pairs.join(labels, "label", "left")
-            best = F.max(F.greatest(F.col("seed").cast("double"), F.coalesce("label_score", F.lit(0.0))))
-            values = by_label.groupBy("value").agg(best.alias("score"))
-    return labels.select("label")
+            by_pattern = pairs.join(patterns, "pattern", "left")
+            best = F.max(F.greatest(F.col("seed").cast("double"), F.coalesce("pattern_score", F.lit(0.0))))
+            values = by_pattern.groupBy("value").agg(best.alias("score"))
+    return patterns.select("pattern")
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -107,12 +150,14 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     checkpoint_root(docs.sparkSession)
     whole = F.col(text)
-    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("hash"), known_data(whole).alias("known"), labelled_identifiers(whole).alias("labelled"))
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("hash"), known_data(whole).alias("known"), introduced_identifiers(whole).alias("introduced"))
     rows = rows.checkpoint()  # from here on without texts
     seed = F.exists("known", lambda k: (k["start"] < F.col("l.end")) & (F.col("l.start") < k["end"]))
-    behind = rows.where(F.size("labelled") > 0).withColumn("l", F.explode("labelled")).select("key", "hash", "l", seed.alias("seed"))
-    trusted = trusted_labels(behind.select("l.label", "l.value", "seed"))
-    new = behind.where(~F.col("seed")).withColumn("label", F.col("l.label")).join(trusted, "label", "left_semi")
+    inside = rows.where(F.size("introduced") > 0).withColumn("l", F.explode("introduced")).select("key", "hash", "l", seed.alias("seed"))
+    inside = inside.select("key", "hash", "l", "seed", F.explode("l.patterns").alias("pattern"))
+    pairs = inside.select("pattern", "l.value", "seed")
+    trusted = trusted_patterns(pairs.join(telling_patterns(pairs, docs.select(text)), "pattern", "left_semi"))
+    new = inside.where(~F.col("seed")).join(trusted, "pattern", "left_semi")
     entry = F.struct(F.lit(len(KINDS) - 1).alias("rank"), "l.start", "l.end", F.lit("labelled").alias("kind"), "l.value")
     every = rows.select("key", "hash", F.explode_outer("known").alias("entry")).unionByName(new.select("key", "hash", entry.alias("entry")))
     joined = every.groupBy("key", "hash").agg(F.sort_array(F.collect_set("entry")).alias("found"))

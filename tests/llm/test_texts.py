@@ -72,6 +72,15 @@ def test_labels_of_known_data_find_unknown_formats(spark):
     assert clean[8] == "Reach: [labelled] today" and clean[11] == "[ip] 999.1.1.1 [email]" and clean[12] is None
 
 
+def test_words_around_known_data_find_unknown_formats(spark):
+    # Invented persons' data; the last three numbers have no known format.
+    texts = [f"{w} please call me on +1 (555) 010-{i:04d} {w}" for i, w in enumerate(invented(8, 5, length=4))]
+    texts += [f"my passport no. a{i}@b.example" for i in range(4)] + ["so call me on 030 1234567.", "old passport no. X1234567, lost", "the part 030 7654321 is on the shelf"]
+    texts += ["it is on me"] * 100
+    found = {r.doc_id: [(p.kind, p.value) for p in r.found] for r in personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()}
+    assert [found[i] for i in (12, 13, 14)] == [[("labelled", "030 1234567")], [("labelled", "X1234567")], []]
+
+
 def linked_by_brute_force(texts):
     sets = {}
     for i, text in texts.items():
