@@ -17,10 +17,21 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return quality_rules.judged(docs, rules).where("kept").select(*docs.columns)
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """The smallest row of each doc_id, and all rows without one."""
+    repeated = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    row = F.struct(*[c for c in docs.columns if c != "doc_id"])
+    smallest = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(row).alias("row")).select("doc_id", "row.*")
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(smallest).select(*docs.columns)
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    stay = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(stay, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near-duplicates, and all rows without a doc_id."""
+    docs = one_row_each(docs)
+    rejected = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -134,9 +134,10 @@ def fit_rates(memberships: DataFrame, targets: dict[str, float], lowest: float =
 def mixed(docs: DataFrame, rates: DataFrame, key: str = "doc_id") -> DataFrame:
     """Each row as often as its rate says; a hash of the key decides about the fraction.
 
-    ``rates`` has one row for each key at most; rows without a rate are used once.
+    Of several rates for one key the highest counts; rows without a rate are used once.
     """
     part = F.pmod(F.xxhash64(key, F.lit("mix")), F.lit(1_000_000)) / 1_000_000
+    rates = rates.groupBy(key).agg(F.max("rate").alias("rate"))
     copies = rates.select(F.col(key).alias("__key"), F.floor(F.col("rate") + part).cast("int").alias("__copies"))
     joined = docs.join(copies, docs[key] == copies["__key"], "left").withColumn("__copies", F.coalesce("__copies", F.lit(1)))
     repeated = joined.where(F.col("__copies") > 0).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablewatch.llm import credentials, groups, licenses, mixing, near_duplicates, personal_data, quality_rules, search
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -198,6 +199,16 @@ def test_mixing_reaches_its_targets(spark):
     assert {r.doc_id for r in mixing.mixed(docs, rates).collect()} == {r.doc_id for r in docs.collect()}
 
 
+def test_repeated_and_missing_ids_have_one_outcome(spark):
+    a, b, c = invented(3, 11)
+    docs = spark.createDataFrame([(1, a), (1, a), (2, a), (3, c), (3, b), (None, b), (None, None)], SCHEMA)
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, a), (3, min(b, c)), (None, b), (None, None)])
+    rates = docs.select("doc_id", F.lit(2.0).alias("rate"))
+    used = Counter(r.doc_id for r in mixing.mixed(docs.where("doc_id = 1 or doc_id is null"), rates).collect())
+    assert used[1] in (4, 6) and used[None] == 2
+
+
 def test_empty_tables_stay_empty(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert quality_rules.judged(docs, []).count() == 0
