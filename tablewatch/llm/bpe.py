@@ -26,9 +26,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewatch.llm.columns import computed
+
 #: The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -275,41 +276,31 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", into: str = "ids
     A null or empty text has no ids.
     """
     content = shared_file(docs.sparkSession, tokenizer)
-    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c != text], F.col(text).alias("__text"))
-    fields = [f for f in kept.schema if f.name != "__text"]
-    out = T.StructType([*fields, T.StructField(into, T.ArrayType(T.IntegerType(), False))])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prepare():
         encoder = encoder_of(content.value)
-        for batch in batches:
-            for part in slices(batch):
-                blocks = [encoder.encode(t or "") for t in part.column(part.num_columns - 1).to_pylist()]
-                ends = np.cumsum([0, *map(len, blocks)]) // 4
-                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(blocks), "<i4")))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], names=[*part.schema.names[:-1], into])
 
-    return kept.mapInArrow(run, out)
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            blocks = [encoder.encode(t or "") for t in texts.to_pylist()]
+            ends = np.cumsum([0, *map(len, blocks)]) // 4
+            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(blocks), "<i4")))]
+
+        return compute
+
+    return computed(docs, text, {into: T.ArrayType(T.IntegerType(), False)}, prepare)
 
 
 def decode(tokens: DataFrame, tokenizer: str, ids: str = "ids", into: str = "text") -> DataFrame:
     """Add the text of each row's token ids as the new column ``into``; null ids give an empty text."""
     content = shared_file(tokens.sparkSession, tokenizer)
-    out = T.StructType([*tokens.schema, T.StructField(into, T.StringType())])
-    at = tokens.columns.index(ids)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prepare():
         decoder = decoder_of(content.value)
-        for batch in batches:
-            for part in slices(batch):
-                rows = [row.values if row.is_valid else [] for row in part.column(at)]
-                texts = ["".join(decoder.stream(row[i : i + BLOCK] for i in range(0, len(row), BLOCK))) for row in rows]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, into])
 
-    return tokens.mapInArrow(run, out)
+        def compute(column: pa.Array) -> list[pa.Array]:
+            rows = [row.values if row.is_valid else [] for row in column]
+            return [pa.array(["".join(decoder.stream(row[i : i + BLOCK] for i in range(0, len(row), BLOCK))) for row in rows], pa.string())]
 
+        return compute
 
-def slices(batch: pa.RecordBatch, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch of about ``size`` bytes, or single rows where those are larger."""
-    rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
-    for start in range(0, batch.num_rows, rows):
-        yield batch.slice(start, rows)
+    return computed(tokens, ids, {into: T.StringType()}, prepare, keep=True)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import bpe, credentials, licenses, mixing, near_duplicates, packing, personal_data, quality_rules, search, token_counts
+from tablewatch.llm import alignment, bpe, credentials, licenses, mixing, near_duplicates, packing, personal_data, quality_rules, search, token_counts, vector_codes
 from tablewatch.scratch import checkpoint_root
 from tablewatch.sources.tables import read_table
 
@@ -114,3 +114,25 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     checkpoint_root(spark)
     docs = read_table(spark, sf_dir, "documents")
     return search.search(docs, docs.where(F.col("doc_id") % 50 == 0))
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Code and error of each embedding, with the error of all embeddings that share its label."""
+    checkpoint_root(spark)
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit_codebooks(vectors, "vec_id", "embedding")
+    codes = vector_codes.encode_vectors(vectors, books, "embedding").checkpoint()
+    listed_books = ",".join(str(x) for book in books for entry in book.tolist() for x in entry)
+    by_label = codes.groupBy(F.col("label").alias("shared")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("shared"))).select(
+        "vec_id", "code", "error", "label_error", F.sha2(F.lit(listed_books), 256).alias("codebooks_sha256")
+    )
+
+
+def document_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of sentence pieces lie on each other in each document."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    aligned = alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared")

@@ -10,7 +10,6 @@ without encoding anything again.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 from operator import sub
@@ -23,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewatch.llm.bpe import Encoder, Memo, read_vocabulary, shared_file, slices
+from tablewatch.llm.bpe import Encoder, Memo, read_vocabulary, shared_file
+from tablewatch.llm.columns import computed
 
 
 def total(differences: bytes) -> int:
@@ -113,22 +113,19 @@ def prefix_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFr
     """
     content = shared_file(docs.sparkSession, tokenizer)
     new = {"n_bytes": T.LongType(), "n_tokens": T.LongType(), "prefix_counts": T.BinaryType()}
-    others = [c for c in docs.columns if c != text and c not in new]
-    kept = docs.select(*[F.col(f"`{c}`") for c in others], F.col(text).alias("__text"))
-    out = T.StructType([*kept.schema.fields[:-1], *(T.StructField(n, t) for n, t in new.items())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prepare():
         counter = counter_of(content.value)
-        for batch in batches:
-            for part in slices(batch):
-                texts = [t or "" for t in part.column(part.num_columns - 1).to_pylist()]
-                found = [counter.differences(t) for t in texts]
-                tokens = list(map(total, found))
-                sizes = [len(t.encode()) for t in texts]
-                columns = [pa.array(sizes, pa.int64()), pa.array(tokens, pa.int64()), pa.array(found, pa.binary())]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], names=[*others, *new])
-
-    return kept.mapInArrow(run, out)
+
+        def compute(column: pa.Array) -> list[pa.Array]:
+            texts = [t or "" for t in column.to_pylist()]
+            found = [counter.differences(t) for t in texts]
+            sizes = [len(t.encode()) for t in texts]
+            return [pa.array(sizes, pa.int64()), pa.array(list(map(total, found)), pa.int64()), pa.array(found, pa.binary())]
+
+        return compute
+
+    return computed(docs, text, new, prepare)
 
 
 def tokens_within(prefix_counts: Column, characters: int) -> Column:
