@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +31,14 @@ from tablewatch.scratch import checkpoint_root, scratch_path
 
 SPACE = "▁"
 
-#: A piece begins with a single space between two other characters.
-PIECES = re.compile(r" \S*(?:(?!(?<=\S) \S)\s+\S*)*")
+#: A piece begins with a single space or line feed between two other characters.
+PIECES = re.compile(r"[ \n]\S*(?:(?!(?<=\S)[ \n]\S)\s+\S*)*")
 
 #: Pieces that a worker remembers, twice, and the longest ones among them.
 REMEMBERED, LONGEST = 100_000, 64
 
 #: Products formed at a time, and links with their count in every task.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 FREQUENT = 1 << 18
 
 
@@ -97,42 +97,58 @@ class Aligner:
         self.a, self.b = Tokenizer.from_str(a), sentencepiece.SentencePieceProcessor(model_proto=b)
         self.a.encode_special_tokens = True
         byte_of = {symbol: value for value, symbol in enumerate(byte_symbols())}
-        tokens = sorted(self.a.get_vocab().items(), key=lambda t: t[1])
-        self.a_bytes = {i: bytes(byte_of[c] for c in token) for token, i in tokens}
+        tokens = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size())]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
-        self.cuts_words = all(SPACE not in p.lstrip(SPACE) for p in pieces)
+        self.cuts_words = all(SPACE not in p.lstrip(SPACE) and "\n" not in p for p in pieces)
+        pieces = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.bytes_of = [[bytes(byte_of[c] for c in t) for t in tokens], pieces]
+        self.lengths = [np.array(list(map(len, side))) for side in self.bytes_of]
+        # Every id with what can follow it in the text of the groups.
+        self.ids = max(len(tokens), len(pieces))
+        self.written = [f"{i}{follows}" for follows in ",|;" for i in range(self.ids)]
         self.known: dict[str, tuple] = {}
         self.older: dict[str, tuple] = {}
 
     def align(self, pieces: list[str]) -> list[tuple[bytes, str, bytes] | None]:
-        """For each piece its links, its groups as text and its numbers of tokens, groups and pairs in groups.
+        """For each piece its links, its groups as text with a last semicolon, and its numbers of tokens, groups and pairs in groups.
 
         None stands for pieces that a tokenizer does not give back as they were.
         """
         a = [e.ids for e in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
-        b = self.b.encode([p[1:] for p in pieces], num_threads=1)
+        # Sentence pieces put a space before every text: it is a piece's own, or a token before the line feed.
+        b = self.b.encode([p.removeprefix(" ") for p in pieces], num_threads=1)
+        b = [ids[1:] if p[0] == "\n" else ids for p, ids in zip(pieces, b)]
         whole = [p.encode() for p in pieces]
-        good = [b"".join([self.a_bytes[i] for i in x]) == w == b"".join([self.b_bytes[i] for i in y]) for x, y, w in zip(a, b, whole)]
-        ids = [np.array([i for x, g in zip(side, good) if g for i in x], np.int64) for side in (a, b)]
-        lengths = [np.array([len(table[i]) for i in side.tolist()], np.int64) for side, table in zip(ids, (self.a_bytes, self.b_bytes))]
+        read = [map(table.__getitem__, chain.from_iterable(side)) for side, table in zip((a, b), self.bytes_of)]
+        good = [True] * len(pieces)
+        if any(b"".join(side) != b"".join(whole) for side in read):
+            good = [all(b"".join([table[i] for i in ids]) == w for ids, table in zip(both, self.bytes_of)) for *both, w in zip(a, b, whole)]
+        ids = [np.fromiter(chain.from_iterable(compress(side, good)), np.int64) for side in (a, b)]
+        lengths = [table[side] for side, table in zip(ids, self.lengths)]
         left, right, _ = Csr.runs(lengths[0]).product(Csr.runs(lengths[1]).transposed())
-        links = ids[0][left] << 32 | ids[1][right]
+        links = (ids[0][left] << 32 | ids[1][right]).tobytes()
         ends = [np.cumsum(n) for n in lengths]
         groups = np.intersect1d(*ends, assume_unique=True)
-        in_group = [Csr.members(np.searchsorted(groups, e), len(groups)) for e in ends]
+        group_of = [np.searchsorted(groups, e) for e in ends]
+        in_group = [Csr.members(g, len(groups)) for g in group_of]
         sharing = np.bincount(in_group[0].product(in_group[1].transposed())[0], minlength=len(ids[0]))
 
+        # All ids in the order in which they are written: group by group, side A before side B.
+        part = np.concatenate([2 * group_of[0], 2 * group_of[1] + 1])
+        order = np.argsort(part, kind="stable")
+        part = part[order]
+        follows = np.where(part[1:] == part[:-1], 0, np.where(part[:-1] % 2 == 0, 1, 2))
+        written = list(map(self.written.__getitem__, (np.concatenate(ids)[order] + self.ids * np.r_[follows, 2][: len(order)]).tolist()))
+
         # Back to the single pieces: every one ends where a group ends.
-        edges = np.cumsum([0] + [len(w) for w, g in zip(whole, good) if g])
-        link_at = np.searchsorted(ends[0][left], edges, "right")
-        a_at, b_at, group_at = (np.searchsorted(e, edges, "right").tolist() for e in (*ends, groups))
-        shared = np.r_[0, np.cumsum(sharing)][a_at]
-        a_cut, b_cut = (np.r_[0, np.searchsorted(e, groups, "right")].tolist() for e in ends)
-        a_text, b_text = (list(map(str, side.tolist())) for side in ids)
-        texts = [f"{','.join(a_text[i:j])}|{','.join(b_text[k:m])}" for i, j, k, m in zip(a_cut, a_cut[1:], b_cut, b_cut[1:])]
-        numbers = np.diff(np.array([a_at, b_at, group_at, link_at.tolist(), shared.tolist()], np.int64)).T
-        found = iter([(links[link_at[i] : link_at[i + 1]].tobytes(), ";".join(texts[group_at[i] : group_at[i + 1]]), n.tobytes()) for i, n in enumerate(numbers)])
+        edges = np.cumsum([0, *map(len, compress(whole, good))])
+        a_at, b_at, group_at, link_at = (np.searchsorted(e, edges, "right") for e in (*ends, groups, ends[0][left]))
+        numbers = np.diff([a_at, b_at, group_at, link_at, np.r_[0, np.cumsum(sharing)][a_at]]).T.tobytes()
+        link_at, text_at = (8 * link_at).tolist(), (a_at + b_at).tolist()
+        found = iter(
+            (links[link_at[i] : link_at[i + 1]], "".join(written[text_at[i] : text_at[i + 1]]), numbers[40 * i : 40 * i + 40])
+            for i in range(len(edges) - 1)
+        )
         return [next(found) if g else None for g in good]
 
     def texts(self, texts: list[str | None]) -> list[tuple]:
@@ -157,7 +173,7 @@ class Aligner:
             return [0] * 5, "", np.empty(0, np.int64), np.empty(0, np.int64)
         links, groups, numbers = zip(*entries)
         pairs, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
-        return np.frombuffer(b"".join(numbers), np.int64).reshape(-1, 5).sum(axis=0).tolist(), ";".join(groups), pairs, times
+        return np.frombuffer(b"".join(numbers), np.int64).reshape(-1, 5).sum(axis=0).tolist(), "".join(groups)[:-1], pairs, times
 
 
 @lru_cache(maxsize=1)

@@ -33,7 +33,7 @@ def computed(rows: DataFrame, source: str, new: dict[str, T.DataType], prepare:
     return kept.mapInArrow(run, out).toDF(*[rows.columns[i] for i in others], *new)
 
 
-def slices(batch: pa.RecordBatch, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch of about ``size`` bytes, or single rows where those are larger."""
     rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
     for start in range(0, batch.num_rows, rows):
