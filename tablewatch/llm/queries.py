@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.llm import alignment, bpe, credentials, licenses, mixing, near_duplicates, packing, personal_data, quality_rules, search, token_counts, vector_codes
+from tablewatch.llm import alignment, bpe, credentials, licenses, mixing, near_duplicates, packing, personal_data, quality_rules, search, text_scores, token_counts, vector_codes
 from tablewatch.scratch import checkpoint_root
 from tablewatch.sources.tables import read_table
 
@@ -136,3 +136,11 @@ def document_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     counted = alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared")
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is by word counts and by a self-attention model; a fifth of them is not trained on."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = text_scores.score_texts(docs, held_out, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
