@@ -103,7 +103,9 @@ class TokenCounts:
         # What the pairs leave over goes to single tokens, more of it after tokens with many successors.
         self.spare = np.where(seen > 0, kinds / np.maximum(1, seen + kinds), 1.0)
         order = np.argsort(before * self.start + token)
-        self.pair, self.share = (before * self.start + token)[order], (n / (seen + kinds)[before])[order]
+        # The last pair is none, so that every search ends at one.
+        self.pair = np.r_[(before * self.start + token)[order], np.iinfo(np.int64).max]
+        self.share = np.r_[(n / (seen + kinds)[before])[order], 0.0]
 
         own = 3 * CLASSES // 4
         rank = np.minimum(np.argsort(np.argsort(-single, kind="stable"), kind="stable"), TOKENS - 1)
@@ -122,7 +124,7 @@ class TokenCounts:
         """The probability of one word's tokens."""
         before = np.array([self.start, *tokens[:-1]])
         pairs = before * self.start + tokens
-        at = np.minimum(np.searchsorted(self.pair, pairs), len(self.pair) - 1)
+        at = np.searchsorted(self.pair, pairs)
         share = np.where(self.pair[at] == pairs, self.share[at], 0.0)
         return float(np.log10(share + self.spare[before] * self.single[tokens]).sum())
 
@@ -214,7 +216,7 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer: str, key: str = "d
 
     scale = total + 0.5 * (distinct + 1)
     frequent = counted.where("word is not null").orderBy(F.desc("n"), "word").limit(WORDS).toPandas()
-    common = spark.sparkContext.broadcast({w.encode(): s for w, s in zip(frequent["word"], np.log10((frequent["n"] + 0.5) / scale).tolist())})
+    common = spark.sparkContext.broadcast({w.encode(): s for w, s in zip(frequent["word"], np.log10((frequent["n"].astype(float) + 0.5) / scale).tolist())})
     ends = counted.where("word is null").first()
     end_score = float(np.log10(((ends["n"] if ends else 0) + 0.5) / scale))
     rest = T.ArrayType(T.StructType([T.StructField("word", T.StringType()), T.StructField("times", T.LongType())]))
