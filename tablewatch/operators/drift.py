@@ -140,6 +140,11 @@ def _dated_snapshots(schema_versions: DataFrame) -> DataFrame:
     return snaps.select("id", *IDENTITY, "detected_on", parse_schema(F.col("detected_schema")).alias("schema"))
 
 
+def is_new_schema() -> Column:
+    """Whether a row of the drift history changed its table's schema; a first snapshot does, even without columns."""
+    return F.col("change_detected") | F.col("previous_id").isNull()
+
+
 def drift_history(schema_versions: DataFrame) -> DataFrame:
     """Every dated snapshot paired with its predecessor, with the three drift lists.
 
@@ -199,11 +204,11 @@ def drift_column_events(schema_versions: DataFrame) -> DataFrame:
 
 
 def schema_version_counts(schema_versions: DataFrame) -> DataFrame:
-    """Per identity: snapshots stored, how many changed the schema, first and last time."""
+    """Per identity: snapshots stored, how many changed the schema (a first one always does), first and last time."""
     d = drift_history(schema_versions)
     return d.groupBy(*IDENTITY).agg(
         F.count(F.lit(1)).alias("snapshots"),
-        F.count_if(F.col("change_detected")).alias("changes"),
+        F.count_if(is_new_schema()).alias("changes"),
         F.min("detected_on").alias("first_detected"),
         F.max("detected_on").alias("last_detected"),
     )

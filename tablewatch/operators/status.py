@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.alerts import severity_of_rank, severity_rank
 from tablewatch.operators.alerts import valid_alerts
-from tablewatch.operators.drift import drift_history
+from tablewatch.operators.drift import drift_history, is_new_schema
 from tablewatch.operators.runs import IDENTITY, RUN
 
 
@@ -30,8 +30,7 @@ def table_status_report(data_profile: DataFrame, schema_versions: DataFrame, ale
     last = runs.groupBy(*IDENTITY).agg(F.max_by(F.struct(F.col("run_id").alias("last_run_id"), *facts), order).alias("r"))
     last = last.select(*IDENTITY, "r.*")
 
-    changed = F.col("change_detected") | F.col("previous_id").isNull()
-    changes = drift_history(schema_versions).where(changed).groupBy(*IDENTITY).agg(F.max("detected_on").alias("last_schema_change"))
+    changes = drift_history(schema_versions).where(is_new_schema()).groupBy(*IDENTITY).agg(F.max("detected_on").alias("last_schema_change"))
     raised = valid_alerts(alerts).groupBy(F.col("run_id").alias("last_run_id")).agg(
         F.count(F.lit(1)).alias("alerts"),
         severity_of_rank(F.max(severity_rank(F.col("severity")))).alias("max_severity"),

@@ -22,6 +22,7 @@ from tablewatch.operators import drift as D
 from tablewatch.operators import profiling as P
 from tablewatch.operators import runs as R
 from tablewatch.operators import status as S
+from tablewatch.operators import values as V
 from tablewatch.plans import jobs as J
 from tablewatch.scratch import scratch_path
 from tablewatch.sources.tables import read_table
@@ -151,7 +152,7 @@ def type_changed_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_detected(spark: SparkSession, folder: str) -> DataFrame:
-    return D.drift_history(_t(spark, folder, "schema_versions")).select("id", "change_detected")
+    return D.drift_history(_t(spark, folder, "schema_versions")).select("id", D.is_new_schema().alias("change_detected"))
 
 
 def schema_history_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,6 +239,19 @@ def table_status_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def distribution_shift(spark: SparkSession, folder: str, table: str = "events", time: str = "ts") -> DataFrame:
+    """How far each numeric column's distribution moved between the days of an append-only table."""
+    return V.distribution_shift(_t(spark, folder, table), time)
+
+
+REFERENCE_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "events", "nation", "region", "documents", "labels", "schema_versions")
+
+
+def table_references(spark: SparkSession, folder: str, tables=REFERENCE_TABLES) -> DataFrame:
+    """Foreign keys that nobody declared, found by the columns' values."""
+    return V.table_references([(name, _t(spark, folder, name)) for name in tables])
+
+
 # -- alerts --------------------------------------------------------------------
 
 

@@ -156,7 +156,7 @@ SELECT id, datasource, table_name, previous_id, added, removed, type_changed FRO
 ADDED_COLUMNS_SQL = _DRIFT + "SELECT id, added FROM flagged"
 REMOVED_COLUMNS_SQL = _DRIFT + "SELECT id, removed FROM flagged"
 TYPE_CHANGED_COLUMNS_SQL = _DRIFT + "SELECT id, type_changed FROM flagged"
-CHANGE_DETECTED_SQL = _DRIFT + "SELECT id, change_detected FROM flagged"
+CHANGE_DETECTED_SQL = _DRIFT + "SELECT id, change_detected OR previous_id IS NULL AS change_detected FROM flagged"
 
 SCHEMA_HISTORY_REPLAY_SQL = _DRIFT + """
 SELECT id, datasource, table_name, previous_id, added, removed, type_changed, change_detected FROM flagged
@@ -178,7 +178,7 @@ FROM events
 """
 
 SCHEMA_VERSION_COUNTS_SQL = _DRIFT + """
-SELECT datasource, table_name, count(*) AS snapshots, count(*) FILTER (WHERE change_detected) AS changes,
+SELECT datasource, table_name, count(*) AS snapshots, count(*) FILTER (WHERE change_detected OR previous_id IS NULL) AS changes,
        min(detected_on) AS first_detected, max(detected_on) AS last_detected
 FROM flagged GROUP BY datasource, table_name
 """

@@ -140,3 +140,9 @@ def test_counts_per_table(spark):
     h = history(spark, [(1, "pg", "t", {"a": "A"}, 0), (2, "pg", "t", {"a": "A"}, 1), (3, "pg", "t", {"a": "B"}, 2)])
     r = D.schema_version_counts(h).where(F.col("table_name") == "t").collect()[0]
     assert (r["snapshots"], r["changes"]) == (3, 2)
+
+
+def test_a_first_snapshot_without_columns_is_a_change(spark):
+    h = history(spark, [(1, "pg", "t", {}, 0), (2, "pg", "t", {}, 1), (3, "pg", "t", {"a": "LongType()"}, 2)])
+    assert D.schema_version_counts(h).first()["changes"] == 2
+    assert {r["id"]: r["changed"] for r in D.drift_history(h).select("id", D.is_new_schema().alias("changed")).collect()} == {1: True, 2: False, 3: True}
