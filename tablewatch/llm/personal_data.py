@@ -15,14 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.llm.spans import bound, matches
+from tablewatch.llm.spans import blocks, bound, matches, walked
 from tablewatch.scratch import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone", "labelled")
 
-EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
-IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
-CARD = r"[0-9]([\x20-]?[0-9]){12,}"
+# Possessive, and tried once for each run of signs (or where the last match ended), so that long runs take linear time.
+EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
+CARD = r"[0-9](?:[\x20-]?+[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LABEL = r"""(?<![A-Za-z])[A-Za-z][A-Za-z_]{1,30}+["']?\x20?[:=#]\x20?["']?"""
 IDENTIFIER = r"(?<![A-Za-z0-9@._%+(-])(?:\+?[0-9(][0-9\x20().-]{4,30}[0-9](?![0-9A-Za-z@])|[A-Za-z]{0,4}[0-9][0-9A-Za-z.@+-]{3,}[0-9A-Za-z]|[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+)"
@@ -32,12 +33,19 @@ LETTERS = r"\p{L}+"
 CONTEXT_WORDS = 3
 CONTEXT = 64
 
+#: Phrases of eight bytes that every task may hold; more of them are met by a shuffled join.
+SMALL_TABLE = 1_000_000
+
 ROUNDS = 3
 MIN_SEEDS = 3
 MIN_SCORE = 0.6
 MIN_SHARE = 0.1  # of all places of the words of a pattern, those with an identifier
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def passes_luhn(digits: Column) -> Column:
     """The check digit rule of payment cards."""
     def value(c: Column, i: Column) -> Column:
@@ -106,6 +114,27 @@ def introduced_identifiers(text: Column) -> Column:
     return F.transform(found, lambda p: F.struct(p["m"]["start"].alias("start"), p["m"]["end"].alias("end"), p["m"]["value"].alias("value"), around(p["before"], p["after"]).alias("patterns")))
 
 
+def with_seeds(introduced: Column, known: Column) -> Column:
+    """The identifiers with ``seed``: whether one overlaps data of a known format. Takes one walk each way."""
+    kind = "struct<start:int,rank:int,end:int,seed:boolean,value:string,patterns:array<struct<side:string,phrase:bigint>>>"
+
+    def mark(m: Column, rank: int, seed: Column, at: Column | None = None) -> Column:
+        value, patterns = (m["value"], m["patterns"]) if rank or at is not None else (F.lit(None), F.lit(None))
+        return F.struct(m["start"].alias("start"), (F.lit(rank) if at is None else m["rank"]).alias("rank"), m["end"].alias("end"), seed.alias("seed"), value.alias("value"), patterns.alias("patterns")).cast(kind)
+
+    def forward(at: Column, m: Column) -> tuple[Column, Column]:
+        """``at`` is the furthest end of known data so far."""
+        return F.when(m["rank"] == 0, F.greatest(at, m["end"])).otherwise(at), mark(m, 0, at > m["start"], at)
+
+    def back(at: Column, m: Column) -> tuple[Column, Column]:
+        """``at`` is one more than the start of the next known data, or 0."""
+        return F.when(m["rank"] == 0, m["start"] + 1).otherwise(at), mark(m, 0, m["seed"] | ((at > 0) & (at <= m["end"])), at)
+
+    marks = F.concat(F.transform(known, lambda m: mark(m, 0, F.lit(True))), F.transform(introduced, lambda m: mark(m, 1, F.lit(False))))
+    both = walked(F.reverse(walked(F.sort_array(marks), forward, kind)), back, kind)
+    return F.filter(both, lambda m: m["rank"] == 1)
+
+
 def telling_patterns(found: DataFrame, texts: DataFrame) -> DataFrame:
     """Patterns with enough seeds whose words seldom stand without an identifier. Labels always count.
 
@@ -113,13 +142,14 @@ def telling_patterns(found: DataFrame, texts: DataFrame) -> DataFrame:
     """
     counted = found.groupBy("pattern").agg(F.count("*").alias("n"), F.count_distinct(F.when(F.col("seed"), F.col("value"))).alias("seeds"))
     counted = counted.where(F.col("seeds") >= MIN_SEEDS).select("pattern", "n").checkpoint()
-    phrases = counted.where(F.col("pattern.side") != "label").select("pattern.phrase").distinct()
+    phrases = counted.where(F.col("pattern.side") != "label").select("pattern.phrase").distinct().checkpoint()
+    if phrases.count() <= SMALL_TABLE:
+        phrases = F.broadcast(phrases)
     words = texts.select(F.regexp_extract_all(F.lower(texts[0]), F.lit(LETTERS), F.lit(0)).alias("words"))
     later = [F.slice("words", i + 1, 2**31 - 1).alias(f"w{i}") for i in range(CONTEXT_WORDS)]
     runs = words.select(F.inline(F.arrays_zip(*later)))
     ends = [F.when(F.col(f"w{n - 1}").isNotNull(), phrase([F.col(f"w{i}") for i in range(n)])) for n in range(1, CONTEXT_WORDS + 1)]
-    # Eight bytes for each phrase that introduces several seeds.
-    places = runs.select(F.explode(F.array(*ends)).alias("phrase")).join(F.broadcast(phrases), "phrase").groupBy("phrase").agg(F.count("*").alias("places"))
+    places = runs.select(F.explode(F.array(*ends)).alias("phrase")).join(phrases, "phrase").groupBy("phrase").agg(F.count("*").alias("places"))
     specific = counted.withColumn("phrase", F.col("pattern.phrase")).join(places, "phrase", "left")
     return specific.where((F.col("pattern.side") == "label") | (F.col("n") >= MIN_SHARE * F.col("places"))).select("pattern")
 
@@ -151,10 +181,10 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     checkpoint_root(docs.sparkSession)
     whole = F.col(text)
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("hash"), known_data(whole).alias("known"), introduced_identifiers(whole).alias("introduced"))
+    rows = rows.withColumn("introduced", F.when(F.size("introduced") > 0, with_seeds(F.col("introduced"), F.col("known"))))
     rows = rows.checkpoint()  # from here on without texts
-    seed = F.exists("known", lambda k: (k["start"] < F.col("l.end")) & (F.col("l.start") < k["end"]))
-    inside = rows.where(F.size("introduced") > 0).withColumn("l", F.explode("introduced")).select("key", "hash", "l", seed.alias("seed"))
-    inside = inside.select("key", "hash", "l", "seed", F.explode("l.patterns").alias("pattern"))
+    inside = rows.select("key", "hash", F.explode("introduced").alias("l"))
+    inside = inside.select("key", "hash", "l", "l.seed", F.explode("l.patterns").alias("pattern"))
     pairs = inside.select("pattern", "l.value", "seed")
     trusted = trusted_patterns(pairs.join(telling_patterns(pairs, docs.select(text)), "pattern", "left_semi"))
     new = inside.where(~F.col("seed")).join(trusted, "pattern", "left_semi")
@@ -171,18 +201,23 @@ def redacted(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     """
     found = find_personal_data(docs, key, text).where(F.size("found") > 0)
     found = found.select(F.col(key).alias("__key"), F.col("text_hash").alias("__hash"), F.sort_array(F.transform("found", lambda f: F.struct(f["start"], f["end"], f["kind"]))).alias("__spans"))
-    joined = docs.join(found, docs[key].eqNullSafe(found["__key"]) & (F.xxhash64(docs[text]) == found["__hash"]), "left")
-    whole, spans = F.col(text), F.col("__spans")
-
-    def add(done: Column, span: Column) -> Column:
-        gap = F.substring(whole, done["at"] + 1, span["start"] - done["at"])
-        piece = F.concat(gap, F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= done["at"], F.concat(done["out"], F.array(piece))).otherwise(done["out"]).alias("out"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    rest = lambda done: F.concat(F.array_join(done["out"], ""), F.substring(whole, done["at"] + 1, F.char_length(whole)))
-    clean = F.when(spans.isNull(), whole).otherwise(F.aggregate(spans, start, add, rest))
-    return joined.select(*[clean.alias(c) if c == text else docs[c] for c in docs.columns])
+    names, docs = docs.columns, docs.withColumn("__text", F.col(text))
+    joined = docs.join(found, F.col(key).eqNullSafe(F.col("__key")) & (F.xxhash64(text) == F.col("__hash")), "left")
+    whole, spans = F.col("__text"), F.col("__spans")
+
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        """Each span with where the last one ended, or nothing if it begins before that."""
+        kept = F.struct(at.alias("after"), span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, kept)
+
+    def cut(part: Column) -> Column:
+        """The text up to the last span of a block; a substring's cost grows with its place, so the block's is cut out first."""
+        first = part[0]["after"]
+        own = F.substring(whole, first + 1, F.element_at(part, -1)["start"] - first)
+        return bound(own, lambda o: F.array_join(F.transform(part, lambda s: F.concat(F.substring(o, s["after"] - first + 1, s["start"] - s["after"]), F.lit("["), s["kind"], F.lit("]"))), ""))
+
+    apart = F.filter(walked(spans, step, "struct<after:int,start:int,end:int,kind:string>"), lambda s: s.isNotNull())
+    end = F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0))
+    clean = F.concat(F.array_join(F.transform(blocks(apart), cut), ""), F.substring(whole, end + 1, F.char_length(whole)))
+    clean = F.when(spans.isNull(), whole).otherwise(clean)
+    return joined.select(*[clean.alias(c) if c == text else F.col(quoted(c)) for c in names])
