@@ -15,11 +15,12 @@ from tablewatch.functions.schemas import any_change, parse_schema, schema_json
 from tablewatch.operators.alerts import distinct_alerts, with_violations
 from tablewatch.operators.catalog import capture_schemas
 from tablewatch.operators.catchup import daily_profiles
-from tablewatch.operators.drift import drift_columns
+from tablewatch.operators.drift import drift_column_events, drift_columns
 from tablewatch.operators.ordering import with_previous
 from tablewatch.operators.profiling import grouped_profile, profile_records, table_profile
 from tablewatch.operators.retention import last_profile_runs, last_snapshots
 from tablewatch.operators.runs import profile_history_dedupe, utc_date
+from tablewatch.plans.monitor import MonitoredTable, RunResult, first_time, monitor_run, stored_run
 from tablewatch.scratch import checkpoint_root
 from tablewatch.sources.csv import read_csv, with_source_file
 from tablewatch.sources.jdbc import JdbcSettings, read_jdbc
@@ -79,6 +80,35 @@ def jdbc_profile_job(spark: SparkSession, settings: JdbcSettings, table: str, st
     )
 
 
+def database_monitor_run(spark: SparkSession, settings: JdbcSettings, table: str, store: HistoryStore, run_id: str, run_time,
+                         datasource: str, table_name: str, partition_column: str, num_partitions: int = 8,
+                         column_types: dict[str, str] | None = None) -> RunResult:
+    """One monitor run over a table that lies in the same database as the histories.
+
+    The table is read in parallel ranges of ``partition_column``, whose bounds the database tells; rows with a
+    NULL there are read too. With an :class:`AssignedIdStore` the database numbers the stored rows. A
+    connection error stops the run, which can then be repeated under its run id. A run whose snapshot is stored
+    is complete: repeated, it adds nothing, even if the table has changed since.
+    """
+    before = first_time(store, run_id)
+    if before is not None:
+        stored = stored_run(store, run_id, before, [(datasource, table_name)])
+        if not stored.snapshots.isEmpty():
+            return stored
+    frame = read_jdbc(spark, settings, table, partition_column, num_partitions=num_partitions, column_types=column_types)
+    return monitor_run(spark, [MonitoredTable(datasource, table_name, frame)], store, run_id, run_time)
+
+
+def profiles_with_changes(store: HistoryStore) -> DataFrame:
+    """The stored profile rows with ``change``: what happened to the column since the table's previous snapshot.
+
+    It is 'added', 'type_changed' or NULL. A run's rows and its snapshot share the table and the time.
+    """
+    key = [*IDENTITY, "column_name", "profile_date"]
+    events = drift_column_events(store.read("schema_versions")).select(*IDENTITY, "column_name", F.col("detected_on").alias("profile_date"), "change")
+    return store.read("data_profile").join(events, key, "left")
+
+
 def catchup_run_id(datasource: str, table_name: str, day: Column) -> Column:
     """The same UUID each time for one table and day."""
     digest = F.md5(F.to_json(F.array(F.lit(datasource), F.lit(table_name), day.cast("string"))))
