@@ -40,7 +40,7 @@ WINDOW = 256
 BLOCK = 1 << 16
 
 #: Distinct words whose tokens a worker remembers, and pairs of tokens that it has compared.
-MEMO_ENTRIES = 200_000
+MEMO_ENTRIES = 300_000
 
 
 def byte_symbols() -> list[str]:
@@ -105,15 +105,18 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]], word_end: str = "")
 
 
 class Memo(dict):
-    """Results by argument, forgotten all at once when there are too many."""
+    """Results by argument in two generations: when the new one is full, only what was not used since the last time is forgotten."""
 
     def __init__(self, compute, entries: int = MEMO_ENTRIES):
         super().__init__()
-        self.compute, self.entries = compute, entries
+        self.compute, self.entries, self.older = compute, entries, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(self) >= self.entries:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value

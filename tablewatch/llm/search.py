@@ -4,8 +4,9 @@ Document frequencies and the mean length are those of the whole table, so scores
 depend on the shard. A shard holds an inverted index whose postings are cut into blocks
 of neighbouring documents, each with its highest score. The blocks with the highest sums of
 these bounds give a query its first k-th score. Terms that together stay below it cannot
-bring in a document, so only the others' postings are read; the documents found there are
-scored in the order of their bounds until no other can reach the k best. The shards'
+bring in a document, so only the others' postings are read, and these only in blocks whose bound
+reaches it: all other blocks are skipped. The documents found there are pivots, which are
+scored in the order of their own bounds until no other can reach the k best. The shards'
 best are then merged.
 """
 
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch.llm.groups import grouped
@@ -25,7 +26,7 @@ from tablewatch.llm.groups import grouped
 K1, B = 1.2, 0.75
 
 #: Postings in a shard on average, and documents in a block.
-SHARD_POSTINGS = 4_000_000
+SHARD_POSTINGS = 500_000
 BLOCK = 32
 
 #: Blocks scored first, documents scored next (then twice as many each time), and room for rounding.
@@ -93,6 +94,7 @@ class Shard:
         self.start = np.searchsorted(term, np.arange(len(self.terms) + 1))
         new = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])])
         self.entry_block, self.entry_max = block[new], np.maximum.reduceat(self.score, new)
+        self.entry_at = np.r_[new, len(term)]
         self.entry_start = np.searchsorted(term[new], np.arange(len(self.terms) + 1))
         self.highest = np.maximum.reduceat(self.score, self.start[:-1])
         self.weights = np.zeros(len(self.terms))
@@ -125,7 +127,8 @@ class Shard:
             least = -found[-1][0] if len(found) == k else 0.0
 
         # The most promising blocks give a first k-th score.
-        blocks = np.argsort(-self.block_bounds(at), kind="stable")[:FIRST_BLOCKS]
+        whole = self.block_bounds(at)
+        blocks = np.argsort(-whole, kind="stable")[:FIRST_BLOCKS]
         first = ranges(blocks * BLOCK, np.minimum((blocks + 1) * BLOCK, len(self.keys)))
         meet(first)
         # Terms that cannot reach it together need no look at their postings. Sums are
@@ -133,8 +136,12 @@ class Shard:
         at = at[np.argsort(self.weights[at] * self.highest[at], kind="stable")]
         weak = np.cumsum(self.weights[at] * self.highest[at]) * SLACK < least
         telling = at[~weak]
-        postings = ranges(self.start[telling], self.start[telling + 1])
-        own = np.repeat(self.weights[telling], self.start[telling + 1] - self.start[telling]) * self.score[postings]
+        entries = ranges(self.entry_start[telling], self.entry_start[telling + 1])
+        own = np.repeat(self.weights[telling], self.entry_start[telling + 1] - self.entry_start[telling])
+        reached = whole[self.entry_block[entries]] * SLACK >= least
+        entries, own = entries[reached], own[reached]
+        postings = ranges(self.entry_at[entries], self.entry_at[entries + 1])
+        own = np.repeat(own, self.entry_at[entries + 1] - self.entry_at[entries]) * self.score[postings]
         bounds = np.bincount(self.owner[postings], own, minlength=len(self.keys))
         bounds[first] = 0
         docs = np.flatnonzero(bounds)
@@ -196,5 +203,5 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id"
 
     met = held.unionByName(asked).repartitionById(shards, "shard").sortWithinPartitions("shard", "part")
     found = met.mapInArrow(run, f"query_id {kind}, key {kind}, score double")
-    best = found.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "key"))), 1, k).alias("best"))
-    return best.select("query_id", F.posexplode("best").alias("place", "hit")).select("query_id", (F.col("place") + 1).alias("rank"), F.col("hit.key").alias(key), (-F.col("hit.s")).alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "key")
+    return found.select("query_id", F.row_number().over(order).alias("rank"), F.col("key").alias(key), "score").where(F.col("rank") <= k)
