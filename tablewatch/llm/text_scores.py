@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewatch.llm import attention
-from tablewatch.llm.bpe import Memo, shared_file
+from tablewatch.llm.bpe import shared_file
 from tablewatch.llm.columns import computed, slices
 from tablewatch.llm.packing import encoding_of
 from tablewatch.scratch import checkpoint_root
@@ -35,7 +36,7 @@ PAIRS, WORDS = 1 << 20, 1 << 17
 
 ROUNDS, BATCH = 4, 128
 
-#: Distinct words counted before they are passed on, and weights in a row.
+#: Distinct words that a worker counts before it passes them on, or remembers twice, and weights in a row.
 HELD, ROW = 200_000, 512
 
 
@@ -120,13 +121,12 @@ class TokenCounts:
         spare[weight == 0] = 1.0
         self.odds = ((odds + spare[:, None] * usual) / (weight + spare)[:, None]).astype(np.float32)
 
-    def log10(self, tokens: list[int]) -> float:
-        """The probability of one word's tokens."""
-        before = np.array([self.start, *tokens[:-1]])
+    def log10(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The probability of each token after the one before it."""
         pairs = before * self.start + tokens
         at = np.searchsorted(self.pair, pairs)
         share = np.where(self.pair[at] == pairs, self.share[at], 0.0)
-        return float(np.log10(share + self.spare[before] * self.single[tokens]).sum())
+        return np.log10(share + self.spare[before] * self.single[tokens])
 
 
 class Reader:
@@ -134,18 +134,34 @@ class Reader:
 
     def __init__(self, counts: TokenCounts, content: str):
         self.counts, self.encoding = counts, encoding_of(content)
-        self.known = Memo(self._word)
-        self.end = self._word(None)
-
-    def _word(self, word: bytes | None) -> tuple[bytes, float]:
-        tokens = tokens_of(self.encoding, word.decode() if word is not None else None)
-        ranks = self.counts.rank[tokens]
-        ranks[0] |= 1 << 20  # the start of a word
-        return ranks.tobytes(), self.counts.log10(tokens)
+        self.known: dict[bytes, tuple[bytes, float]] = {}
+        self.older: dict[bytes, tuple[bytes, float]] = {}
+        self.end = self._entries([None])[0]
+
+    def _entries(self, words: list[bytes | None]) -> list[tuple[bytes, float]]:
+        """For each word the model's tokens, the first one marked, and the probability of all of them."""
+        tokens = [tokens_of(self.encoding, w.decode() if w is not None else None) for w in words]
+        flat = np.fromiter(chain.from_iterable(tokens), np.int64)
+        ends = np.cumsum(list(map(len, tokens)))
+        starts = np.r_[0, ends[:-1]]
+        before = np.r_[0, flat[:-1]]
+        before[starts] = self.counts.start
+        sums = np.add.reduceat(self.counts.log10(before, flat), starts).tolist()
+        ranks = self.counts.rank[flat]
+        ranks[starts] |= 1 << 20
+        raw = ranks.tobytes()
+        return [(raw[4 * i : 4 * j], s) for i, j, s in zip(starts.tolist(), ends.tolist(), sums)]
 
     def read(self, texts: list[list[bytes]]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """Lengths of the texts, the model's three inputs for all of them, and what counts say of each."""
-        entries = [[*map(self.known.__getitem__, words), self.end] for words in texts]
+        found = {w: self.known.get(w) or self.older.get(w) for w in set().union(*texts)}
+        new = [w for w, entry in found.items() if entry is None]
+        if new:
+            found.update(zip(new, self._entries(new)))
+        self.known.update(found)
+        if len(self.known) > HELD:
+            self.known, self.older = {}, self.known
+        entries = [[*map(found.__getitem__, words), self.end] for words in texts]
         ids = [b"".join([e[0] for e in own]) for own in entries]
         lengths = np.array([len(i) // 4 for i in ids], np.int64)
         marked = np.frombuffer(b"".join(ids), np.int32)
@@ -234,11 +250,15 @@ def score_texts(docs: DataFrame, held_out: Column, tokenizer: str, key: str = "d
                 some = slice(start, start + BATCH)
                 change, _ = model.forward(*(i[places[some]] for i in inputs))
                 np.add.at(score, owner[some], (change * counting[some]).sum(axis=1, dtype=float) / np.log(10))
-            known = [[base[w] for w in own if w in base] for own in words]
-            others = [Counter(w for w in own if w not in base) for own in words]
-            left = [[{"word": w.decode(), "times": n} for w, n in own.items()] for own in others]
-            n_known = [len(k) + bool(ends) for k in known]
-            return [pa.array([len(own) + 1 for own in words]), pa.array(n_known), pa.array([sum(k) + end_score for k in known]), pa.array(score), pa.array(left, pa.list_(pa.struct({"word": pa.string(), "times": pa.int64()})))]
+            found = [list(map(base.get, own)) for own in words]
+            known = [[s for s in own if s is not None] for own in found]
+            others = [Counter([w for w, s in zip(own, scores) if s is None]) for own, scores in zip(words, found)]
+            left = [pa.array([w for own in others for w in own], pa.binary()).cast(pa.string()), pa.array([n for own in others for n in own.values()], pa.int64())]
+            ends_at = pa.array(np.cumsum([0, *map(len, others)]), pa.int32())
+            return [
+                pa.array([len(own) + 1 for own in words]), pa.array([len(k) + bool(ends) for k in known]), pa.array([sum(k) + end_score for k in known]),
+                pa.array(score), pa.ListArray.from_arrays(ends_at, pa.StructArray.from_arrays(left, ["word", "times"])),
+            ]
 
         return compute
 
