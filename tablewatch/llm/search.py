@@ -26,7 +26,7 @@ from tablewatch.llm.groups import grouped
 K1, B = 1.2, 0.75
 
 #: Postings in a shard on average, and documents in a block.
-SHARD_POSTINGS = 500_000
+SHARD_POSTINGS = 2_000_000
 BLOCK = 32
 
 #: Blocks scored first, documents scored next (then twice as many each time), and room for rounding.
