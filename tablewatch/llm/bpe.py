@@ -40,7 +40,7 @@ WINDOW = 256
 BLOCK = 1 << 16
 
 #: Distinct words whose tokens a worker remembers, and pairs of tokens that it has compared.
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 500_000
 
 
 def byte_symbols() -> list[str]:
