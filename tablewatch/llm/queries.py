@@ -105,8 +105,14 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """License notices in all documents, with coverage and place."""
-    return licenses.find_licenses(read_table(spark, sf_dir, "documents"))
+    """License notices and whole licenses in all documents, with coverage and place.
+
+    Whole licenses are those in the folder that LICENSE_DIR names, or in that of a Debian system; without
+    either, only notices are found.
+    """
+    folder = os.environ.get("LICENSE_DIR", "/usr/share/common-licenses")
+    texts = licenses.license_texts(folder) if os.path.isdir(folder) else ()
+    return licenses.find_licenses(read_table(spark, sf_dir, "documents"), texts=texts)
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,6 +186,49 @@ def test_short_notices_may_miss_any_word_but_the_name():
     assert [name for name, *_ in every.scan("Released under MIT License. Released under MIT.")] == ["MIT", "MIT"]
 
 
+def test_all_licenses_of_a_notice_are_found():
+    cases = {
+        "Licensed under the MIT License and the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+        "Dual licensed under the MIT and GPL licenses.": ["MIT", "GPL"],
+        "Licensed under MIT/Apache-2.0": ["MIT", "Apache-2.0"],
+        "Licensed under the MIT, BSD and GPL version 3 licenses": ["MIT", "BSD", "GPL-3.0"],
+        "Licensed under the MIT License. BSD systems and others": ["MIT"],
+    }
+    index = licenses.TemplateIndex(licenses.TEMPLATES)
+    assert {text: [name for name, *_ in index.scan(text)] for text in cases} == cases
+
+
+def test_whole_licenses_are_found_cut_and_changed():
+    # Invented licenses; the second one is a version of the first.
+    one, other = " ".join(invented(20, 21)), " ".join(invented(20, 22))
+    words = one.split()
+    next_version = " ".join(words[:300] + ["newly", "written"] * 20 + words[340:])
+    index = licenses.TemplateIndex(licenses.TEMPLATES, (("One-1.0", one), ("One-2.0", next_version), ("Other", other + " Licensed under the MIT License. " + other)))
+    assert [index.scan(t)[0][0] for t in (one, next_version)] == ["One-1.0", "One-2.0"]
+    changed = " ".join("x" if i % 25 == 0 else w for i, w in enumerate(words[60:], 1))
+    ((name, coverage, start, end),) = index.scan(f"Our license: {changed} (end)")
+    assert (name, start, end) == ("One-1.0", 13, 13 + len(changed)) and 0.8 < coverage < 1
+    assert [name for name, *_ in index.scan(other + " Licensed under the MIT License. " + other)] == ["Other"]
+    assert index.scan(" ".join(words[: len(words) // 2])) == []
+
+
+def longest_common(a, b):
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = row[:]
+        for j, y in enumerate(b, 1):
+            row[j] = before[j - 1] + 1 if x == y else max(before[j], row[j - 1])
+    return row[-1]
+
+
+def test_banded_alignment_equals_the_full_one():
+    rnd = random.Random(4)
+    for _ in range(200):
+        a, b = ([rnd.randint(1, 5) for _ in range(rnd.randint(0, 12))] for _ in range(2))
+        n, in_text, in_words = licenses.TemplateIndex.follow(a, np.array(b, np.int64), 12)
+        assert n == longest_common(a, b) == longest_common(a[:in_words], b[:in_text])
+
+
 def test_mixing_reaches_its_targets(spark):
     one, two = invented(90, 8), invented(30, 9)
     docs = spark.createDataFrame([(i, t, "one" if i < 90 else "two") for i, t in enumerate(one + two)] + [(200, None, None), (201, "", "two")], "doc_id long, text string, lang string")
