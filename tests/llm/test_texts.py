@@ -61,6 +61,34 @@ def test_suspicious_parts_need_their_complement(spark):
     assert [kind for kind, _ in found[4]] == ["assign", "access", "hex"]
 
 
+def test_an_endpoint_and_a_secret_complete_each_other(spark):
+    # Invented addresses and credentials.
+    token, place = "Ab3dEf6hIj9lMn2pQr5t", "https://api.example/v1"
+    texts = [f"{place} with {token}", f"{place} {'x ' * 50}{token}", f"see {place}?{token}", place, f"{place} user: alice"]
+    rows = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    found = {r.doc_id: [p.kind for p in r.parts] for r in credentials.find_credentials(rows).collect()}
+    assert found == {0: ["endpoint", "mixed"], 1: [], 2: [], 3: [], 4: []}
+
+
+KNOWN_SECRETS = {
+    "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
+    "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+    "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 24),
+}
+
+
+def test_certain_secrets_equal_plain_matching(spark):
+    # Random mixtures of invented credentials and their pieces.
+    rnd = random.Random(6)
+    pieces = ["password", "PassWd", "api_key", "apikey", "token", "secret", '"', "'", " ", ":", "=", "AKIA", "ABCD1234", "0123456789abcdef", "deadbeef", "x", "é", "🙂", "\n", "_", "-"]
+    texts = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(1, 60))) for _ in range(400)]
+    found = credentials.find_credentials(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    for r in found:
+        expected = [(m.start(), k, m.end()) for k, (p, test) in KNOWN_SECRETS.items() for m in re.finditer(p, texts[r.doc_id]) if test(m)]
+        got = [(p.start, p.kind, p.end) for p in r.parts if p.kind in credentials.CERTAIN]
+        assert sorted(got) == sorted(expected), texts[r.doc_id]
+
+
 def test_labels_of_known_data_find_unknown_formats(spark):
     # Invented persons' data; the last number has no known format.
     texts = [f"Reach: +1 (555) 010-{i:04d} today" for i in range(8)] + ["Reach: 5550109999 today", "Page: 5550109999x", "card 4111 1111 1111 1111, 4111111111111112", "1.2.3.4 999.1.1.1 a@b.co", None, ""]
