@@ -71,7 +71,7 @@ def latest_run_profile(data_profile: DataFrame, as_of=None) -> DataFrame:
     return rows.select(*IDENTITY, "column_name", "id", "run_id", "run_time", *METRICS)
 
 
-def _one_row_per_column(data_profile: DataFrame) -> DataFrame:
+def one_row_per_column(data_profile: DataFrame) -> DataFrame:
     """One row per (run, column): the lowest id wins when a run repeats a column."""
     best = data_profile.groupBy(*RUN, "column_name").agg(
         F.min_by(F.struct(*METRICS), F.col("id")).alias("m")
@@ -89,7 +89,7 @@ def profile_metric_deltas(data_profile: DataFrame, paired: DataFrame | None = No
     """
     paired = runs_with_previous(data_profile) if paired is None else paired
     paired = paired.where(F.col("prev_run_id").isNotNull())
-    cols = _one_row_per_column(data_profile)
+    cols = one_row_per_column(data_profile)
     cur = cols.join(paired.select(*RUN, "prev_run_id"), RUN, "inner")
     prev = cols.select(
         F.col("run_id").alias("prev_run_id"),

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.operators import alerts as A
+from tablewatch.operators import anomalies as AN
 from tablewatch.operators import catalog as C
 from tablewatch.operators import chains as CH
 from tablewatch.operators import drift as D
+from tablewatch.operators import keys as K
 from tablewatch.operators import profiling as P
 from tablewatch.operators import runs as R
 from tablewatch.operators import status as S
@@ -252,6 +254,19 @@ def table_references(spark: SparkSession, folder: str, tables=REFERENCE_TABLES)
     return V.table_references([(name, _t(spark, folder, name)) for name in tables])
 
 
+KEYED_TABLES = ("crm_contacts", "customer", "supplier", "part", "orders", "lineitem", "events")
+
+
+def table_keys(spark: SparkSession, folder: str, tables=KEYED_TABLES) -> DataFrame:
+    """Keys that nobody declared: every smallest set of columns that identifies a table's rows."""
+    return K.table_keys([(name, _t(spark, folder, name)) for name in tables])
+
+
+def profile_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile metrics far outside what the same column showed over the last 30 runs."""
+    return AN.profile_anomalies(_t(spark, folder, "data_profile"))
+
+
 # -- alerts --------------------------------------------------------------------
 
 

@@ -320,6 +320,30 @@ JOIN cols p ON p.run_id = o.prev_run_id AND p.datasource = c.datasource
            AND p.table_name = c.table_name AND p.column_name = c.column_name
 """
 
+PROFILE_ANOMALIES_SQL = _RUNS + """
+, cols AS (
+  SELECT DISTINCT ON (run_id, datasource, table_name, column_name) *
+  FROM dp ORDER BY run_id, datasource, table_name, column_name, id
+),
+metrics AS (
+  SELECT run_id, datasource, table_name, column_name, 'null_percentage' AS metric, printf('%.2f', null_percentage)::DECIMAL(22, 2) AS value
+  FROM cols WHERE null_percentage IS NOT NULL
+  UNION ALL
+  SELECT run_id, datasource, table_name, column_name, 'distinct_count', distinct_count FROM cols WHERE distinct_count IS NOT NULL
+  UNION ALL
+  SELECT run_id, datasource, table_name, column_name, 'duplicate_count', duplicate_count FROM cols WHERE duplicate_count IS NOT NULL
+),
+compared AS (
+  SELECT m.*, count(*) OVER w AS n, min(value) OVER w AS low, max(value) OVER w AS high
+  FROM metrics m JOIN runs r USING (run_id, datasource, table_name)
+  WHERE column_name IS NOT NULL
+  WINDOW w AS (PARTITION BY datasource, table_name, column_name, metric ORDER BY run_time, first_id
+               ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
+)
+SELECT datasource, table_name, run_id, column_name, metric, value::DOUBLE AS value, low::DOUBLE AS low, high::DOUBLE AS high
+FROM compared WHERE n >= 10 AND (value > high + (high - low) OR value < low - (high - low))
+"""
+
 COLUMN_FIRST_LAST_SEEN_SQL = """
 WITH dp AS (SELECT DISTINCT ON (id) * FROM data_profile ORDER BY id)
 SELECT datasource, table_name, column_name, min(profile_date) AS first_seen, max(profile_date) AS last_seen,

@@ -38,6 +38,7 @@ CASES = {
     "drift_alerts": Q.DRIFT_ALERTS_SQL,
     "latest_run_profile": Q.LATEST_RUN_PROFILE_SQL,
     "profile_metric_deltas": Q.PROFILE_METRIC_DELTAS_SQL,
+    "profile_anomalies": Q.PROFILE_ANOMALIES_SQL,
     "column_first_last_seen": Q.COLUMN_FIRST_LAST_SEEN_SQL,
     "run_summary": Q.RUN_SUMMARY_SQL,
     "repeated_runs": Q.REPEATED_RUNS_SQL,
