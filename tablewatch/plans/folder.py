@@ -267,6 +267,15 @@ def profile_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return AN.profile_anomalies(_t(spark, folder, "data_profile"))
 
 
+def csv_typed_load(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Load the contact exports with the types that their values really have; returns what each file held.
+
+    The typed rows and the values that don't fit lie under ``path``, by default a new folder under the
+    session's checkpoint folder.
+    """
+    return J.typed_load(_t(spark, folder, "contact_feed"), "feed_file", path or scratch_path(spark, "typed-load"))
+
+
 # -- alerts --------------------------------------------------------------------
 
 

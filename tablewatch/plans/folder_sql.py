@@ -569,3 +569,35 @@ SELECT 'null_spike',
 FROM deltas d JOIN ordered o USING (run_id, datasource, table_name)
 WHERE d.null_percentage_change >= 20.0
 """
+
+# What each CSV export holds, by the types that more than half of all values fit.
+CSV_TYPED_LOAD_SQL = """
+WITH cells AS (
+  UNPIVOT (SELECT feed_file, nullif(trim(COLUMNS(* EXCLUDE (feed_file)), ' '), '') FROM contact_feed)
+  ON COLUMNS(* EXCLUDE (feed_file)) INTO NAME column_name VALUE value
+),
+typed AS (
+  SELECT feed_file, column_name,
+         CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') THEN TRY_CAST(value AS BIGINT) END AS as_integer,
+         CASE WHEN regexp_full_match(value, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(value AS DOUBLE) END AS as_number,
+         CASE WHEN regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(value AS DATE) END AS as_date
+  FROM cells
+),
+types AS (
+  SELECT column_name,
+         CASE WHEN 2 * count(as_integer) > count(*) THEN 'integer' WHEN 2 * count(as_number) > count(*) THEN 'number'
+              WHEN 2 * count(as_date) > count(*) THEN 'date' ELSE 'text' END AS detected_type
+  FROM typed GROUP BY column_name
+),
+every AS (
+  SELECT DISTINCT feed_file, c.column_name
+  FROM contact_feed, (SELECT unnest(['id', 'name', 'email', 'score', 'signup', 'country', 'consent']) AS column_name) c
+)
+SELECT e.feed_file, e.column_name, coalesce(detected_type, 'text') AS detected_type, count(t.column_name) AS value_count,
+       count(t.column_name) - CASE detected_type WHEN 'integer' THEN count(as_integer) WHEN 'number' THEN count(as_number)
+                                                 WHEN 'date' THEN count(as_date) ELSE count(t.column_name) END AS misfit_count,
+       CASE detected_type WHEN 'integer' THEN min(as_integer)::DOUBLE WHEN 'number' THEN min(as_number) END AS min_value,
+       CASE detected_type WHEN 'integer' THEN max(as_integer)::DOUBLE WHEN 'number' THEN max(as_number) END AS max_value
+FROM every e LEFT JOIN types USING (column_name) LEFT JOIN typed t USING (feed_file, column_name)
+GROUP BY e.feed_file, e.column_name, detected_type
+"""

@@ -20,11 +20,12 @@ from tablewatch.operators.ordering import with_previous
 from tablewatch.operators.profiling import grouped_profile, profile_records, table_profile
 from tablewatch.operators.retention import last_profile_runs, last_snapshots
 from tablewatch.operators.runs import profile_history_dedupe, utc_date
+from tablewatch.operators.typed import detected_types, file_report, misfits, typed_rows, value_fits
 from tablewatch.plans.monitor import MonitoredTable, RunResult, first_time, monitor_run, stored_run
 from tablewatch.scratch import checkpoint_root
 from tablewatch.sources.csv import read_csv, with_source_file
 from tablewatch.sources.jdbc import JdbcSettings, read_jdbc
-from tablewatch.store import HistoryStore
+from tablewatch.store import Generations, HistoryStore
 
 IDENTITY = ["datasource", "table_name"]
 
@@ -57,6 +58,25 @@ def csv_profile_job(spark: SparkSession, root: str, store: HistoryStore, run_id:
     )
 
 
+def typed_load(exports: DataFrame, file: str, path: str) -> DataFrame:
+    """Load text exports as one typed table and set aside the values that don't fit their column.
+
+    ``file`` is the column that names each row's file. Every load is a new version under ``path``: its folder
+    has ``rows``, the typed table with NULL for misfits, and ``misfits``, one row for each of these with its
+    file, column and original text. A load that fails leaves the version before it current. Returns one row per file and column.
+    """
+    spark = exports.sparkSession
+    checkpoint_root(spark)
+    fits = value_fits(exports, file).checkpoint()
+    types = detected_types(fits, [c for c in exports.columns if c != file])
+    versions = Generations(spark, path)
+    number, folder = versions.start()
+    typed_rows(exports, types).write.parquet(f"{versions.folder_path(folder)}/rows")
+    misfits(exports, types, file).write.parquet(f"{versions.folder_path(folder)}/misfits")
+    versions.commit(number, folder)
+    return file_report(fits, types, file)
+
+
 def jdbc_profile_job(spark: SparkSession, settings: JdbcSettings, table: str, store: HistoryStore,
                      run_id: str, run_time, datasource: str = "postgresql",
                      partition_column: str | None = None, lower_bound: int | None = None,

@@ -51,6 +51,7 @@ CASES = {
     "alert_resend_dedupe": Q.ALERT_RESEND_DEDUPE_SQL,
     "alert_daily_counts": Q.ALERT_DAILY_COUNTS_SQL,
     "orphan_alert_runs": Q.ORPHAN_ALERT_RUNS_SQL,
+    "csv_typed_load": Q.CSV_TYPED_LOAD_SQL,
     "alert_sink": Q.ALERT_SINK_SQL,
     "alert_delivery_job": Q.ALERT_DELIVERY_JOB_SQL,
 }
