@@ -14,6 +14,9 @@ WIDTH, HIDDEN = 8, 24
 #: Tokens in a window, and those at its start that an earlier window has scored.
 WINDOW, CONTEXT = 32, 8
 
+#: Keeps products of queries and keys small, and the highest exponent on either side.
+SCALE, LIMIT = np.float32(WIDTH**-0.5), np.float32(30)
+
 Weights = dict[str, np.ndarray]
 
 
@@ -54,7 +57,7 @@ class Model:
     def __init__(self, weights: Weights, class_of: np.ndarray, odds: np.ndarray):
         self.weights, self.class_of, self.odds = weights, class_of, odds
         apart = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
-        self.apart, self.later = np.maximum(apart, 0), np.where(apart < 0, np.float32(-1e9), np.float32(0))
+        self.apart, self.earlier = np.maximum(apart, 0), (apart >= 0).astype(np.float32)
 
     def forward(self, before: np.ndarray, after: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, tuple]:
         """How much attention changes the natural log odds of each token.
@@ -63,49 +66,56 @@ class Model:
         and ``following`` the token that comes next.
         """
         w = self.weights
-        x = w["embedding"][before]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
+        x = w["embedding"].take(before, axis=0)
+        flat = x.reshape(-1, WIDTH)
+        q, k, v = ((flat @ part).reshape(x.shape) for part in (w["query"] * SCALE, w["key"], w["value"]))
         a = q @ k.transpose(0, 2, 1)
-        a *= np.float32(WIDTH**-0.5)
-        a += w["distance"][self.apart] + self.later
-        a -= a.max(axis=2, keepdims=True)
+        a += w["distance"][self.apart]
+        np.clip(a, -LIMIT, LIMIT, out=a)
         np.exp(a, out=a)
-        a /= a.sum(axis=2, keepdims=True)
-        joined = np.concatenate([x, a @ v], axis=2).reshape(-1, 2 * WIDTH)
-        hidden = np.maximum(joined @ w["mix"] + w["mix_bias"], 0)
+        a *= self.earlier
+        # A column of ones beside the values adds up what each place attends to.
+        mixed = a @ np.concatenate([v, np.ones((*v.shape[:2], 1), np.float32)], axis=2)
+        attended = mixed[..., WIDTH:]
+        joined = np.concatenate([x, mixed[..., :WIDTH] / attended], axis=2).reshape(-1, 2 * WIDTH)
+        hidden = joined @ w["mix"]
+        hidden += w["mix_bias"]
+        np.maximum(hidden, 0, out=hidden)
         scores = hidden @ w["output"]
+        np.clip(scores, -LIMIT, LIMIT, out=scores)
         own = scores[np.arange(len(scores)), self.class_of[following.ravel()]]
-        np.clip(scores, -30, 30, out=scores)
         np.exp(scores, out=scores)
-        scores *= self.odds[after.ravel()]
-        total = scores.sum(axis=1)
-        change = np.clip(own, -30, 30) - np.log(total)
-        return change.reshape(before.shape), (x, q, k, v, a, joined, hidden, scores, total)
+        scores *= self.odds.take(after.ravel(), axis=0)
+        total = scores @ np.ones(scores.shape[1], np.float32)
+        return (own - np.log(total)).reshape(before.shape), (x, q, k, v, a, attended, joined, hidden, scores, total)
 
     def gradients(self, before: np.ndarray, after: np.ndarray, following: np.ndarray, counts: np.ndarray) -> Weights:
         """The gradient of the mean negative log probability of the places that count."""
         w = self.weights
-        _, (x, q, k, v, a, joined, hidden, scores, total) = self.forward(before, after, following)
-        d_scores = scores / total[:, None]
-        d_scores[np.arange(len(d_scores)), self.class_of[following.ravel()]] -= 1
-        d_scores *= (counts.ravel() / max(1, counts.sum())).astype(np.float32)[:, None]
-        d_hidden = (d_scores @ w["output"].T) * (hidden > 0)
-        d_joined = (d_hidden @ w["mix"].T).reshape(*before.shape, 2 * WIDTH)
-        d_x, d_mixed = d_joined[..., :WIDTH], d_joined[..., WIDTH:]
+        _, (x, q, k, v, a, attended, joined, hidden, d_scores, total) = self.forward(before, after, following)
+        share = (counts.ravel() / max(1, counts.sum())).astype(np.float32)
+        d_scores *= (share / total)[:, None]
+        d_scores[np.arange(len(d_scores)), self.class_of[following.ravel()]] -= share
+        d_hidden = d_scores @ w["output"].T
+        d_hidden *= hidden > 0
+        d_joined = d_hidden @ w["mix"].T
+        # What a place's mean of values gains is what it gains from each value, weighted by attention.
+        mean = (d_joined[:, WIDTH:] * joined[:, WIDTH:]).sum(axis=1).reshape(*before.shape, 1)
+        d_x, d_mixed = d_joined[:, :WIDTH], d_joined[:, WIDTH:].reshape(x.shape)
+        a /= attended
         d_a = d_mixed @ v.transpose(0, 2, 1)
-        d_a -= (d_a * a).sum(axis=2, keepdims=True)
+        d_a -= mean
         d_a *= a
-        scale = np.float32(WIDTH**-0.5)
-        d_q, d_k, d_v = d_a @ k * scale, d_a.transpose(0, 2, 1) @ q * scale, a.transpose(0, 2, 1) @ d_mixed
-        flat = x.reshape(-1, WIDTH)
-        by_name = {"query": d_q, "key": d_k, "value": d_v}
+        by_name = {"query": d_a @ k * SCALE, "key": d_a.transpose(0, 2, 1) @ q, "value": a.transpose(0, 2, 1) @ d_mixed}
+        by_name = {name: d.reshape(-1, WIDTH) for name, d in by_name.items()}
         d_x = d_x + sum(d @ w[name].T for name, d in by_name.items())
-        d_embedding = np.stack([np.bincount(before.ravel(), c, len(w["embedding"])) for c in d_x.reshape(-1, WIDTH).T], axis=1)
-        by_distance = np.bincount(self.apart.ravel(), (d_a.sum(axis=0) * (self.later == 0)).ravel(), WINDOW)
+        flat = x.reshape(-1, WIDTH)
+        d_embedding = np.stack([np.bincount(before.ravel(), c, len(w["embedding"])) for c in d_x.T], axis=1)
+        by_distance = np.bincount(self.apart.ravel(), d_a.sum(axis=0).ravel(), WINDOW)
         return {
             "embedding": d_embedding, "distance": by_distance, "output": hidden.T @ d_scores,
             "mix": joined.T @ d_hidden, "mix_bias": d_hidden.sum(axis=0),
-        } | {name: flat.T @ d.reshape(-1, WIDTH) for name, d in by_name.items()}
+        } | {name: flat.T @ d for name, d in by_name.items()}
 
 
 class Trainer:

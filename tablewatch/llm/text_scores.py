@@ -175,6 +175,9 @@ class Reader:
 @lru_cache(maxsize=1)
 def reader_of(counts: Broadcast, content: Broadcast) -> Reader:
     """The worker's reader, kept between tasks."""
+    # Freeing one large block makes the C library keep later ones for reuse. Otherwise each
+    # step of the model would get new pages from the system, which takes longer than its work.
+    np.empty(24 << 20, np.uint8)
     return Reader(counts.value, content.value)
 
 
