@@ -4,23 +4,23 @@
 and writes through the file sink, whose commit log makes every payload appear
 once across batches and restarts. The state holds one entry per alert id ever
 seen; for long-running streams use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``), which keeps it on disk. ``start_alert_sink`` appends valid alerts to
-the alert history and invalid ones to the quarantine through
-``HistoryStore.append``, which skips stored ids, so a re-executed batch adds
-nothing.
+(``spark.sql.streaming.stateStore.providerClass``), which keeps it on disk. ``start_alert_sink`` keeps the seen ids in the same way, and
+appends valid alerts to the alert history and invalid ones to the quarantine. Alerts
+without a time get that of their batch, which stays the same when the batch runs again. So
+``HistoryStore.append`` finds what a failed attempt, or another job, has stored among the rows of the
+batch's own time range, and reads no others. Only an alert without a time that another job has
+stored is not recognised.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tablewatch.functions.alerts import alert_is_valid, text_payload
-from tablewatch.operators.alerts import distinct_alerts, with_violations
+from tablewatch.operators.alerts import with_violations
 from tablewatch.store import HistoryStore
 
 
@@ -50,19 +50,18 @@ def start_alert_sink(spark: SparkSession, source: str, schema: StructType, check
     """Validate arriving alerts; valid ones go to ``alerts``, the others to ``alert_quarantine``."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
+    # In a stream, the current time is that of the batch.
+    stamped = stream.dropDuplicates(["id"]).withColumn("stamp", F.coalesce("created_at", F.current_timestamp()))
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        now = _dt.datetime.now(_dt.timezone.utc)
-        checked = with_violations(distinct_alerts(batch)).persist()
+        checked = with_violations(batch).persist()
         ok = F.size(F.col("violations")) == 0
-        valid = checked.where(ok).withColumn(
-            "created_at", F.coalesce(F.col("created_at"), F.lit(now).cast("timestamp"))
-        )
-        store.append("alerts", valid)
-        store.append("alert_quarantine", checked.where(~ok))
+        store.append("alerts", checked.where(ok).withColumn("created_at", F.col("stamp")), range_col="created_at")
+        store.append("alert_quarantine", checked.where(~ok), range_col="created_at")
         checked.unpersist()
 
     return (
-        stream.writeStream.option("checkpointLocation", checkpoint)
+        stamped.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(process)
         .trigger(availableNow=True)
         .start()

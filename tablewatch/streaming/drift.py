@@ -8,6 +8,10 @@ is read as well, so the first recomputed row is paired correctly. Results
 are appended with their batch id; a snapshot's current drift is its row from
 the latest batch that recomputed it. Nothing is overwritten: a batch that runs
 again appends the same rows again.
+
+Stored snapshots lie in folders by a hash of their identity, and a batch reads
+only those of its own tables. Its cost thus follows the history of the tables
+that it brings, not that of all tables.
 """
 
 from __future__ import annotations
@@ -19,6 +23,16 @@ from pyspark.sql.types import StructType
 
 from tablewatch.operators.drift import IDENTITY, drift_history
 
+#: Folders that the tables' snapshots are spread over. Another number would not find earlier ones.
+FOLDERS = 64
+
+
+def read_snapshots(spark: SparkSession, path: str, schema: StructType, new: DataFrame, batch_id: int) -> DataFrame:
+    """The snapshots stored up to a batch, from the folders of the tables in ``new`` alone."""
+    touched = [r.folder for r in new.select("folder").distinct().collect()]
+    stored = spark.read.schema(StructType([*schema.fields]).add("batch", "long").add("folder", "integer")).parquet(path)
+    return stored.where(F.col("folder").isin(touched) & (F.col("batch") <= batch_id)).select(*schema.fieldNames())
+
 
 def recompute_window(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Stored snapshots whose drift may change because of ``new``, and the per-identity lower bound.
@@ -46,15 +60,13 @@ def start_streaming_drift(spark: SparkSession, source: str, schema: StructType,
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("detected_on").isNotNull())
-        new.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{out}/snapshots")
+        new = batch.where(F.col("detected_on").isNotNull()).withColumns({
+            "batch": F.lit(batch_id).cast("bigint"), "folder": F.pmod(F.xxhash64(*IDENTITY), F.lit(FOLDERS)).cast("int")})
+        # Rebalancing gives each folder few files, and a table with many new snapshots several.
+        new.hint("rebalance", "folder").write.mode("append").partitionBy("folder").parquet(f"{out}/snapshots")
         # Copies of a snapshot (same id) may arrive in several batches, or be
         # appended twice when a batch runs again; the drift pass folds them.
-        stored = (
-            spark.read.parquet(f"{out}/snapshots")
-            .where(F.col("batch") <= F.lit(batch_id))
-            .select(*schema.fieldNames())
-        )
+        stored = read_snapshots(spark, f"{out}/snapshots", schema, new, batch_id)
         rows, bounds = recompute_window(stored, new)
         drift = drift_history(rows).join(bounds, IDENTITY, "inner").where(
             F.struct("detected_on", "id") >= F.col("lo")

@@ -86,3 +86,44 @@ def test_alert_streams_write_each_alert_once(spark, scratch):
     assert [r["id"] for r in fresh.read("alert_quarantine").collect()] == [2]
     notes = spark.read.parquet(os.path.join(scratch, "notes")).collect()
     assert sorted((r["id"], json.loads(r["payload"])["text"]) for r in notes) == [(1, "one"), (3, "three")]
+
+
+def test_drift_batch_reads_its_own_tables_only(spark, scratch):
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [(10 * i + n, "pg", t, json.dumps({f"c{i}": "T"}), t0 + dt.timedelta(days=i), False, None)
+            for i in range(3) for n, t in enumerate(["orders", "parts"])]
+    df = spark.createDataFrame(rows, SV)
+    ckpt, out, inbox = (os.path.join(scratch, name) for name in ("ckpt", "out", "inbox"))
+    _drop(spark, df.where("id < 20"), scratch, "a")
+    SD.start_streaming_drift(spark, inbox, df.schema, ckpt, out).awaitTermination()
+    # Unreadable files of the other table show that nothing reads them.
+    other = spark.read.parquet(f"{out}/snapshots").where("table_name = 'parts'").select("_metadata.file_path").distinct().collect()
+    assert other
+    for r in other:
+        path = r.file_path.removeprefix("file:")
+        os.remove(os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc"))
+        with open("/" + path.lstrip("/"), "wb") as f:
+            f.write(b"not a table")
+    _drop(spark, df.where("id = 20"), scratch, "b")
+    SD.start_streaming_drift(spark, inbox, df.schema, ckpt, out).awaitTermination()
+    found = {r["id"]: (r["previous_id"], r["added"]) for r in SD.read_streaming_drift(spark, out).collect()}
+    assert found == {0: (None, ["c0"]), 1: (None, ["c0"]), 10: (0, ["c1"]), 11: (1, ["c1"]), 20: (10, ["c2"])}
+
+
+def test_alert_batch_that_runs_again_adds_nothing(spark, scratch):
+    day = dt.datetime(2024, 1, 1)
+    rows = [(1, "t", "one", None, "info", "r"), (2, "t", "two", None, "bad", "r"), (3, "t", "three", day, None, "r"), (4, "t", "four", day, "bad", "r")]
+    df = spark.createDataFrame(rows, ALERT)
+    inbox, ckpt = os.path.join(scratch, "inbox"), os.path.join(scratch, "ckpt")
+    store = HistoryStore(spark, os.path.join(scratch, "store"))
+    _drop(spark, df, scratch, "a")
+    SA.start_alert_sink(spark, inbox, df.schema, ckpt, store).awaitTermination()
+    first = sorted(store.read("alerts").collect())
+    # Without its commit, the batch counts as failed after its writes.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    _drop(spark, df, scratch, "b")
+    SA.start_alert_sink(spark, inbox, df.schema, ckpt, store).awaitTermination()
+    assert sorted(store.read("alerts").collect()) == first
+    assert [r["id"] for r in first] == [1, 3] and None not in [r["created_at"] for r in first]
+    assert sorted(r["id"] for r in store.read("alert_quarantine").collect()) == [2, 4]
