@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +39,12 @@ def slices(batch: pa.RecordBatch, size: int = 1 << 20) -> Iterator[pa.RecordBatc
     rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
+
+
+def keep_freed_memory() -> None:
+    """Make the C library keep freed blocks of up to 24 MB for reuse in this process.
+
+    It does so once a block of that size has been freed. Otherwise every larger array gets new pages from the
+    system, which can take longer than the work on it.
+    """
+    np.empty(24 << 20, np.uint8)

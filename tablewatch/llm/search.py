@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewatch.llm.columns import keep_freed_memory
 from tablewatch.llm.groups import grouped
 
 K1, B = 1.2, 0.75
@@ -184,6 +185,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id"
         def arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
             return [row.values.to_numpy() for row in column]
 
+        keep_freed_memory()
         shard, at = None, None
         for table in grouped(split(batches), ["shard", "part", "slice"]):
             number, part = table.column("shard")[0].as_py(), table.column("part")[0].as_py()

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tablewatch.llm import attention
 from tablewatch.llm.bpe import shared_file
-from tablewatch.llm.columns import computed, slices
+from tablewatch.llm.columns import computed, keep_freed_memory, slices
 from tablewatch.llm.packing import encoding_of
 from tablewatch.scratch import checkpoint_root
 
@@ -175,9 +175,7 @@ class Reader:
 @lru_cache(maxsize=1)
 def reader_of(counts: Broadcast, content: Broadcast) -> Reader:
     """The worker's reader, kept between tasks."""
-    # Freeing one large block makes the C library keep later ones for reuse. Otherwise each
-    # step of the model would get new pages from the system, which takes longer than its work.
-    np.empty(24 << 20, np.uint8)
+    keep_freed_memory()
     return Reader(counts.value, content.value)
 
 
