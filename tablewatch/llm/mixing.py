@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -27,8 +28,8 @@ BUCKETS = 1 << 13
 #: Neighbouring words say much the same: a text counts as so many independent words at most.
 INDEPENDENT_WORDS = 20
 
-STEPS = 20
-CLOSE_ENOUGH = 1e-4
+STEPS = 30
+CLOSE_ENOUGH, SMALLEST_STEP = 1e-4, 1e-3
 
 word_buckets = Memo(lambda word: xxhash.xxh3_64_intdigest(word) % BUCKETS, 50_000)
 
@@ -108,27 +109,52 @@ def fit_rates(memberships: DataFrame, targets: dict[str, float], lowest: float =
     """Add ``rate``, how often to use each document, so that domain totals come closest to the targets.
 
     Rates start at 1 and never fall below ``lowest``. Domains without a target have 0 as theirs.
-    Steps go along the gradient of the squared distance, weighted so that overlapping
-    domains do not slow each other down, and are projected onto the allowed rates.
+    Steps go along the gradient of the squared distance and are projected onto the allowed rates. They are
+    weighted so that overlapping domains do not slow each other down. Rates at ``lowest`` that would fall
+    further take no part in that, and a step that leads away from the targets is made smaller.
     """
     domains = sorted(set(targets) | set(domain_totals(memberships)))
     if not domains:
         return memberships.withColumn("rate", F.lit(1.0))
     shares = [F.coalesce(F.col("domains")[d], F.lit(0.0)) for d in domains]
     tokens, k = F.col("n_tokens"), len(domains)
-    products = memberships.agg(*[F.sum(tokens * a * b) for a in shares for b in shares]).first()
-    overlap = np.array([p or 0.0 for p in products]).reshape(k, k)
     wanted = np.array([targets.get(d, 0.0) for d in domains])
-    rate = F.lit(1.0)
+
+    def after(steps: list[tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+        """The rates after some steps, each with the gap before it and its weights by domain."""
+
+        @F.pandas_udf("double")
+        def rate(rows: pd.Series) -> pd.Series:
+            own = np.stack(rows.to_numpy())
+            found = np.full(len(own), max(1.0, lowest))
+            for gap, step in steps:
+                free = (found > lowest) | (own @ gap < 0)
+                found = np.where(free, np.maximum(lowest, found - own @ step), found)
+            return pd.Series(found)
+
+        return memberships.withColumn("rate", rate(F.array(*shares)))
+
+    def gap_of(rates: DataFrame) -> np.ndarray:
+        row = rates.agg(*[F.sum(tokens * s * F.col("rate")) for s in shares]).first()
+        return np.array([n or 0.0 for n in row]) - wanted
+
+    steps: list[tuple[np.ndarray, np.ndarray]] = []
+    rates, size = after(steps), 1.0
+    gap = gap_of(rates)
     for _ in range(STEPS):
-        row = memberships.agg(*[F.sum(tokens * s * rate) for s in shares]).first()
-        gap = np.array([n or 0.0 for n in row]) - wanted
-        if np.abs(gap).max() <= CLOSE_ENOUGH * max(1.0, wanted.sum()):
+        if np.abs(gap).max() <= CLOSE_ENOUGH * max(1.0, wanted.sum()) or size < SMALLEST_STEP:
             break
-        step = np.linalg.pinv(overlap) @ gap
-        change = sum((s * float(g) for s, g in zip(shares, step)), F.lit(0.0))
-        rate = F.greatest(F.lit(float(lowest)), rate - change)
-    return memberships.withColumn("rate", rate)
+        free = (F.col("rate") > lowest) | (sum((s * float(g) for s, g in zip(shares, gap)), F.lit(0.0)) < 0)
+        products = rates.where(free).agg(*[F.sum(tokens * a * b) for a in shares for b in shares]).first()
+        overlap = np.array([p or 0.0 for p in products]).reshape(k, k)
+        step = (gap, size * np.linalg.pinv(overlap) @ gap)
+        moved = after([*steps, step])
+        gap_then = gap_of(moved)
+        if np.linalg.norm(gap_then) < np.linalg.norm(gap):
+            steps, rates, gap, size = [*steps, step], moved, gap_then, min(1.0, 2 * size)
+        else:
+            size /= 4
+    return rates
 
 
 def mixed(docs: DataFrame, rates: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -291,3 +291,18 @@ def test_empty_tables_stay_empty(spark):
     assert licenses.find_licenses(docs).count() == 0
     memberships = mixing.domain_memberships(docs, docs)
     assert mixing.fit_rates(memberships, mixing.flattened(memberships)).count() == 0
+
+def test_mixing_comes_closest_to_targets_out_of_reach(spark):
+    rnd = np.random.default_rng(5)
+    shares = rnd.dirichlet([0.5, 0.5, 0.5], 12)
+    tokens = rnd.integers(10, 100, 12)
+    memberships = spark.createDataFrame(
+        [(i, int(n), dict(zip("abc", map(float, s)))) for i, (n, s) in enumerate(zip(tokens, shares))], "doc_id long, n_tokens long, domains map<string,double>")
+    for wanted, lowest in (([900.0, 0.0, 0.0], 0.0), ([0.0, 500.0, 20.0], 0.5), ([10.0, 10.0, 10.0], 1.0)):
+        amounts = shares * tokens[:, None]
+        rates = np.ones(12)
+        for _ in range(200_000):
+            rates = np.maximum(lowest, rates - (amounts @ (rates @ amounts - wanted)) / np.linalg.norm(amounts, 2) ** 2)
+        found = mixing.fit_rates(memberships, dict(zip("abc", wanted)), lowest).orderBy("doc_id").collect()
+        distances = [np.linalg.norm(np.array(r) @ amounts - wanted) for r in ([f.rate for f in found], rates)]
+        assert min(f.rate for f in found) >= lowest and distances[0] <= 1.02 * distances[1] + 1, (wanted, distances)

@@ -99,3 +99,19 @@ def test_empty_tables(spark):
     assert bpe.decode(bpe.encode(rows, path(FILES[1])), path(FILES[1])).count() == 0
     assert token_counts.prefix_counts(rows, path(FILES[0])).count() == 0
     assert packing.pack(rows, path("byte_bpe_50k.tiktoken")).count() == 0
+
+
+def test_best_fit_equals_a_scan_of_all_open_sequences():
+    rnd = np.random.default_rng(3)
+    for capacity in (1, 2, 7, 64, 100):
+        for size in (0, 1, 300):
+            lengths = rnd.integers(1, capacity + 1, size)
+            free: list[int] = []
+            for n in sorted(lengths.tolist(), reverse=True):
+                taking = [f for f in free if f >= n]
+                if taking:
+                    free.remove(min(taking))
+                free.append((min(taking) if taking else capacity) - n)
+            sequences = packing.best_fit(lengths, capacity)
+            assert sorted(capacity - int(lengths[s].sum()) for s in sequences) == sorted(free)
+            assert sorted(piece for s in sequences for piece in s) == list(range(size))
