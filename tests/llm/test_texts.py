@@ -24,13 +24,17 @@ def invented(n, seed=1, words=400, length=60):
 
 def test_text_statistics_with_odd_texts(spark):
     texts = [None, "", " \n ", "a b c d e f x a b c d e f", "L\nL\n\n \nl *|", "one two", "x " * 50, *invented(20)]
-    found = {r.doc_id: r.statistics for r in quality_rules.text_statistics(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()}
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    found = {r.doc_id: r.statistics for r in quality_rules.text_statistics(docs).collect()}
+    judged = {r.doc_id: (r.base_failed, r.kept) for r in quality_rules.judged(docs, []).collect()}
     for i, text in enumerate(texts):
         words, lines = WORD.findall(text or ""), [line for line in (text or "").split("\n") if WORD.search(line)]
         windows = Counter(tuple(words[j : j + 5]) for j in range(len(words) - 4))
         repeated = {j + k for j in range(len(words) - 4) if windows[tuple(words[j : j + 5])] > 1 for k in range(5)}
         got = found[i]
         assert (got.n_words, got.word_chars, got.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+        failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
+        assert judged[i] == (failed, not failed)
         assert (got.n_dup_lines, got.n_symbols) == (len(lines) - len(set(lines)), len(re.findall(r"[#*$%&|<>]", text or "")))
 
 
