@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from tablewatch.functions.alerts import alert_is_valid, text_payload
 from tablewatch.operators.alerts import with_violations
 from tablewatch.store import HistoryStore
+from tablewatch.streaming.batches import arriving_files, planned_by_size
 
 
 def alert_notification_stream(stream: DataFrame) -> DataFrame:
@@ -46,15 +47,16 @@ def start_alert_notifications(spark: SparkSession, source: str, schema: StructTy
 
 
 def start_alert_sink(spark: SparkSession, source: str, schema: StructType, checkpoint: str,
-                     store: HistoryStore, files_per_batch: int = 1) -> StreamingQuery:
+                     store: HistoryStore, files_per_batch: int | None = None) -> StreamingQuery:
     """Validate arriving alerts; valid ones go to ``alerts``, the others to ``alert_quarantine``."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = arriving_files(spark, source, schema, files_per_batch)
 
     # In a stream, the current time is that of the batch.
     stamped = stream.dropDuplicates(["id"]).withColumn("stamp", F.coalesce("created_at", F.current_timestamp()))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        checked = with_violations(batch).persist()
+        # The batch has as many partitions as the state. Each would become a file.
+        checked = with_violations(batch).repartition(spark.sparkContext.defaultParallelism).persist()
         ok = F.size(F.col("violations")) == 0
         store.append("alerts", checked.where(ok).withColumn("created_at", F.col("stamp")), range_col="created_at")
         store.append("alert_quarantine", checked.where(~ok), range_col="created_at")
@@ -62,7 +64,7 @@ def start_alert_sink(spark: SparkSession, source: str, schema: StructType, check
 
     return (
         stamped.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(process)
+        .foreachBatch(planned_by_size(spark, process))
         .trigger(availableNow=True)
         .start()
     )

@@ -127,3 +127,21 @@ def test_alert_batch_that_runs_again_adds_nothing(spark, scratch):
     assert sorted(store.read("alerts").collect()) == first
     assert [r["id"] for r in first] == [1, 3] and None not in [r["created_at"] for r in first]
     assert sorted(r["id"] for r in store.read("alert_quarantine").collect()) == [2, 4]
+
+
+def _small_files(spark, df, scratch):
+    """Each row in a file of its own."""
+    df.repartition(df.count(), "id").write.option("maxRecordsPerFile", 1).parquet(os.path.join(scratch, "inbox"))
+    return os.path.join(scratch, "inbox"), os.path.join(scratch, "ckpt"), os.path.join(scratch, "out")
+
+
+def _batches(checkpoint):
+    return sum(name.isdigit() for name in os.listdir(os.path.join(checkpoint, "commits")))
+
+
+def test_small_files_make_one_batch_of_alerts(spark, scratch):
+    df = spark.createDataFrame([(i, "t", "text", None, "info", "r") for i in range(30)], ALERT)
+    inbox, ckpt, out = _small_files(spark, df, scratch)
+    store = HistoryStore(spark, out)
+    SA.start_alert_sink(spark, inbox, df.schema, ckpt, store).awaitTermination()
+    assert (_batches(ckpt), store.read("alerts").count()) == (1, 30)
