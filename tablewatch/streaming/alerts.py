@@ -34,8 +34,8 @@ def alert_notification_stream(stream: DataFrame) -> DataFrame:
 
 
 def start_alert_notifications(spark: SparkSession, source: str, schema: StructType, checkpoint: str,
-                              output: str, files_per_batch: int = 1) -> StreamingQuery:
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+                              output: str, files_per_batch: int | None = None) -> StreamingQuery:
+    stream = arriving_files(spark, source, schema, files_per_batch)
     return (
         alert_notification_stream(stream).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

@@ -145,3 +145,10 @@ def test_small_files_make_one_batch_of_alerts(spark, scratch):
     store = HistoryStore(spark, out)
     SA.start_alert_sink(spark, inbox, df.schema, ckpt, store).awaitTermination()
     assert (_batches(ckpt), store.read("alerts").count()) == (1, 30)
+
+
+def test_small_files_make_one_batch_of_notifications(spark, scratch):
+    df = spark.createDataFrame([(i, "t", "text", None, "info", "r") for i in range(5)], ALERT)
+    inbox, ckpt, out = _small_files(spark, df, scratch)
+    SA.start_alert_notifications(spark, inbox, df.schema, ckpt, out).awaitTermination()
+    assert (_batches(ckpt), spark.read.parquet(out).count()) == (1, 5)
