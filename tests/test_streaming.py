@@ -152,3 +152,10 @@ def test_small_files_make_one_batch_of_notifications(spark, scratch):
     inbox, ckpt, out = _small_files(spark, df, scratch)
     SA.start_alert_notifications(spark, inbox, df.schema, ckpt, out).awaitTermination()
     assert (_batches(ckpt), spark.read.parquet(out).count()) == (1, 5)
+
+
+def test_small_files_make_one_batch_of_snapshots(spark, scratch):
+    df = spark.createDataFrame([(i, "pg", "t", "{}", dt.datetime(2024, 1, 1 + i), False, None) for i in range(5)], SV)
+    inbox, ckpt, out = _small_files(spark, df, scratch)
+    SD.start_streaming_drift(spark, inbox, df.schema, ckpt, out).awaitTermination()
+    assert (_batches(ckpt), SD.read_streaming_drift(spark, out).count()) == (1, 5)
