@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tablewatch.functions.labels import is_numeric
 from tablewatch.functions.numbers import render_number
 from tablewatch.operators.profiling import canonical_value, quote_name
+from tablewatch.streaming.batches import arriving_files, planned_by_size
 
 
 def profile_counts(stream: DataFrame) -> DataFrame:
@@ -59,17 +60,14 @@ def profile_counts(stream: DataFrame) -> DataFrame:
 
 
 def start_profile_counts(spark: SparkSession, source: str, schema: StructType, checkpoint: str,
-                         output: str, files_per_batch: int = 1, file_format: str = "parquet") -> StreamingQuery:
+                         output: str, files_per_batch: int | None = None, file_format: str = "parquet") -> StreamingQuery:
     """Run ``profile_counts`` over the files arriving in ``source`` until none are left.
 
     Each micro-batch appends the complete current result, tagged with its
     batch id, to ``output``. A re-executed batch appends the same rows again,
     which the reader folds together; nothing is overwritten.
     """
-    stream = (
-        spark.readStream.schema(schema).format(file_format)
-        .option("maxFilesPerTrigger", files_per_batch).load(source)
-    )
+    stream = arriving_files(spark, source, schema, files_per_batch, file_format)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(output)
@@ -77,7 +75,7 @@ def start_profile_counts(spark: SparkSession, source: str, schema: StructType, c
     return (
         profile_counts(stream).writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
+        .foreachBatch(planned_by_size(spark, write))
         .trigger(availableNow=True)
         .start()
     )

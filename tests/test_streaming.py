@@ -159,3 +159,10 @@ def test_small_files_make_one_batch_of_snapshots(spark, scratch):
     inbox, ckpt, out = _small_files(spark, df, scratch)
     SD.start_streaming_drift(spark, inbox, df.schema, ckpt, out).awaitTermination()
     assert (_batches(ckpt), SD.read_streaming_drift(spark, out).count()) == (1, 5)
+
+
+def test_small_files_make_one_batch_of_counts(spark, scratch):
+    df = spark.range(5)
+    inbox, ckpt, out = _small_files(spark, df, scratch)
+    SP.start_profile_counts(spark, inbox, df.schema, ckpt, out).awaitTermination()
+    assert (_batches(ckpt), SP.read_profile_counts(spark, out).first().rows) == (1, 5)
