@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablewatch.llm import credentials, groups, licenses, mixing, near_duplicates, personal_data, quality_rules, search
+from tablewatch.llm import credentials, groups, licenses, mixing, near_duplicates, personal_data, quality_rules, queries, search
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string"
@@ -310,3 +310,10 @@ def test_mixing_comes_closest_to_targets_out_of_reach(spark):
         found = mixing.fit_rates(memberships, dict(zip("abc", wanted)), lowest).orderBy("doc_id").collect()
         distances = [np.linalg.norm(np.array(r) @ amounts - wanted) for r in ([f.rate for f in found], rates)]
         assert min(f.rate for f in found) >= lowest and distances[0] <= 1.02 * distances[1] + 1, (wanted, distances)
+
+
+def test_missing_license_texts_are_an_error(spark, monkeypatch, tmp_path):
+    for folder in (tmp_path, tmp_path / "none"):
+        monkeypatch.setenv("LICENSE_DIR", str(folder))
+        with pytest.raises(FileNotFoundError, match="LICENSE_DIR"):
+            queries.document_licenses(spark, str(tmp_path))
