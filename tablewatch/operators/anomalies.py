@@ -30,25 +30,31 @@ def profile_anomalies(data_profile: DataFrame, block: int = BLOCK) -> DataFrame:
     The baseline is the metric's last 30 values in earlier runs; NULLs are no values. With fewer than
     10 there is no verdict. Any change of a constant metric is an anomaly.
     """
-    rows = one_row_per_column(data_profile).join(timed_runs(data_profile), RUN)
-    metrics = {"null_percentage": round_2dp(F.col("null_percentage")), "distinct_count": F.col("distinct_count"), "duplicate_count": F.col("duplicate_count")}
-    each = F.array(*[F.struct(F.lit(name).alias("metric"), value.cast(EXACT).alias("value")) for name, value in metrics.items()])
+    names = ["null_percentage", "distinct_count", "duplicate_count"]
+    share = round_2dp(F.col("null_percentage"))
+    rows = one_row_per_column(data_profile, names).withColumn("null_percentage", F.when(share.cast(EXACT).isNotNull(), share))
     month = F.date_trunc("month", "run_time").alias("month")
-    values = rows.select(*RUN, "column_name", "run_time", "first_id", month, F.inline(each)).where("value is not null")
+    values = rows.join(timed_runs(data_profile), RUN).select(*RUN, "column_name", "run_time", "first_id", month, *names)
 
-    series = [*IDENTITY, "column_name", "metric"]
+    # A row keeps its three metrics together, each with its own position: NULLs take none.
+    series = [*IDENTITY, "column_name"]
     earlier = Window.partitionBy(*series).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    months = values.groupBy(*series, "month").count()
-    months = months.select(*series, "month", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy(*series, "month").orderBy("run_time", "first_id", "run_id")
-    numbered = values.withColumn("number", F.row_number().over(within)).join(months, [*series, "month"])
-    placed = numbered.withColumn("position", F.col("before") + F.col("number"))
-
-    own, next_one = [F.floor((F.col("position") + n) / block) for n in (0, BASELINE)]
-    blocks = placed.withColumn("own", own).withColumn("block", F.explode(F.array_distinct(F.array(own, next_one))))
-    last = Window.partitionBy(*series, "block").orderBy("position").rowsBetween(-BASELINE, -1)
-    compared = blocks.select("*", F.count("value").over(last).alias("n"), F.min("value").over(last).alias("low"), F.max("value").over(last).alias("high"))
+    months = values.groupBy(*series, "month").agg(*[F.count(c).alias(c) for c in names])
+    months = months.select(*series, "month", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"before_{c}") for c in names])
+    within = Window.partitionBy(*series, "month").orderBy("run_time", "first_id", "run_id").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = values.select("*", *[F.count(c).over(within).alias(f"number_{c}") for c in names]).join(months, [*series, "month"])
+    placed = numbered.select(*RUN, "column_name", *names, *[(F.col(f"before_{c}") + F.col(f"number_{c}")).alias(f"at_{c}") for c in names])
+
+    needed = F.array(*[F.floor((F.col(f"at_{c}") + n) / block) for c in names for n in (0, BASELINE)])
+    blocks = placed.withColumn("block", F.explode(F.array_distinct(needed)))
+    compared = blocks
+    for c in names:
+        last = Window.partitionBy(*series, "block").orderBy(f"at_{c}").rangeBetween(-BASELINE, -1)
+        compared = compared.select("*", *[f(c).over(last).alias(f"{name}_{c}") for name, f in (("n", F.count), ("low", F.min), ("high", F.max))])
+    each = [F.struct(F.lit(c).alias("metric"), F.floor(F.col(f"at_{c}") / block).alias("own"), F.col(f"n_{c}").alias("n"),
+                     *[F.col(x).cast(EXACT).alias(name) for name, x in (("value", c), ("low", f"low_{c}"), ("high", f"high_{c}"))]) for c in names]
+    metrics = compared.select(*RUN, "column_name", "block", F.inline(F.array(*each)))
     width = F.col("high") - F.col("low")
     outside = (F.col("value") > F.col("high") + width) | (F.col("value") < F.col("low") - width)
-    found = compared.where((F.col("block") == F.col("own")) & (F.col("n") >= LEAST) & outside)
+    found = metrics.where((F.col("block") == F.col("own")) & (F.col("n") >= LEAST) & outside)
     return found.select(*IDENTITY, "run_id", "column_name", "metric", *[F.col(c).cast("double").alias(c) for c in ("value", "low", "high")])

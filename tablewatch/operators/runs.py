@@ -71,12 +71,12 @@ def latest_run_profile(data_profile: DataFrame, as_of=None) -> DataFrame:
     return rows.select(*IDENTITY, "column_name", "id", "run_id", "run_time", *METRICS)
 
 
-def one_row_per_column(data_profile: DataFrame) -> DataFrame:
-    """One row per (run, column): the lowest id wins when a run repeats a column."""
+def one_row_per_column(data_profile: DataFrame, metrics: list[str] = METRICS) -> DataFrame:
+    """One row per (run, column), with these metrics: the lowest id wins when a run repeats a column."""
     best = data_profile.groupBy(*RUN, "column_name").agg(
-        F.min_by(F.struct(*METRICS), F.col("id")).alias("m")
+        F.min_by(F.struct(*metrics), F.col("id")).alias("m")
     )
-    return best.select(*RUN, "column_name", *[F.col("m." + m).alias(m) for m in METRICS])
+    return best.select(*RUN, "column_name", *[F.col("m." + m).alias(m) for m in metrics])
 
 
 def profile_metric_deltas(data_profile: DataFrame, paired: DataFrame | None = None) -> DataFrame:

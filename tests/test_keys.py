@@ -59,3 +59,11 @@ def test_anomalies_do_not_depend_on_blocks(spark):
         found = profile_anomalies(history.union(history), block).collect()
         assert sorted((r.run_id, r.value, r.low, r.high) for r in found) == sorted(expected)
         assert {r.metric for r in found} == {"distinct_count"}
+
+
+def test_anomalies_read_the_compared_metrics_only(spark, scratch):
+    spark.sql("select 1L id, 'db' datasource, 't' table_name, timestamp'2024-01-01' profile_date, 'c' column_name, 5.0D null_percentage, "
+              "1L distinct_count, 2L duplicate_count, '1' min_value, '9' max_value, 'r' run_id").write.parquet(f"{scratch}/history")
+    found = profile_anomalies(spark.read.parquet(f"{scratch}/history"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "distinct_count" in plan and "min_value" not in plan
