@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tablewatch.plans.monitor import MonitoredTable, monitor_run
 from tablewatch.store import HistoryStore
+from tablewatch.streaming.batches import arriving_files, planned_by_size
 
 
 def batch_run_id(checkpoint: str, batch_id: int) -> str:
@@ -26,8 +27,8 @@ def batch_run_id(checkpoint: str, batch_id: int) -> str:
 
 def start_microbatch_runs(spark: SparkSession, source: str, schema: StructType, checkpoint: str,
                           store: HistoryStore, datasource: str, table_name: str,
-                          files_per_batch: int = 1) -> StreamingQuery:
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+                          files_per_batch: int | None = None) -> StreamingQuery:
+    stream = arriving_files(spark, source, schema, files_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -40,7 +41,7 @@ def start_microbatch_runs(spark: SparkSession, source: str, schema: StructType,
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(process)
+        .foreachBatch(planned_by_size(spark, process))
         .trigger(availableNow=True)
         .start()
     )
