@@ -35,6 +35,17 @@ def test_keys_equal_those_of_comparing_all_sets(spark, monkeypatch, first_rows):
     assert K.smallest_keys(df.union(df.limit(1))) == []
 
 
+def test_sets_that_share_a_column_are_compared_together():
+    sets = {0b0011, 0b0101, 0b1001, 0b0110, 0b1000}
+    assert K.by_column(sets, [0, 1]) == {0: {0b0011, 0b0101, 0b1001}, 1: {0b0110}, None: {0b1000}}
+    assert K.by_column(sets, []) == {None: sets}
+
+
+def test_keys_with_a_very_frequent_value(spark):
+    rows = spark.range(5000).selectExpr("if(id % 10 = 0, id, 0) a", "id div 2 b", "id % 2 c", "cast(id div 2 as string) d")
+    assert sorted(K.smallest_keys(rows)) == [["b", "c"], ["c", "d"]]
+
+
 def test_keys_of_odd_tables(spark):
     odd = spark.sql("select * from values (0.0D, map(1, 2, 3, 4), null), (-0.0D, map(3, 4, 1, 2), null) t(x, m, n)")
     assert K.smallest_keys(odd) == []
