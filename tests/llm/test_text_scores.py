@@ -44,6 +44,17 @@ def test_scores_of_documents(spark, tmp_path, monkeypatch):
     assert sum(r.score for r in unseen) > 0.95 * sum(r.base_score for r in unseen)
 
 
+def test_rare_pairs_of_tokens_count_in_full(spark, monkeypatch):
+    # Invented words of several tokens each.
+    texts = [" ".join(f"{a}{b}zq{a}" for b in "bdkm") for a in ("xo", "vu", "qi", "wy")] * 3
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(1)
+    found = []
+    for held in (1 << 20, 5):
+        monkeypatch.setattr(text_scores, "PAIRS", held)
+        found.append({r.doc_id: r.score for r in text_scores.score_texts(rows, F.col("doc_id") % 4 == 1, FILE).collect()})
+    assert found[1] == pytest.approx(found[0])
+
+
 def model(classes=5, tokens=7):
     rnd = np.random.default_rng(2)
     weights = attention.new_weights(tokens, classes)
