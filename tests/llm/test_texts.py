@@ -176,6 +176,18 @@ def test_search_equals_scoring_all_documents(spark, monkeypatch):
         assert got == [(i, -s) for s, i in sorted(scores)[:5]]
 
 
+def test_search_writes_no_copy_of_the_queries_for_each_shard(spark, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate(invented(90, 6))), SCHEMA)
+    whole = search.search(docs, docs.where("doc_id % 4 = 0"), k=5).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(search, "SHARD_POSTINGS", 300)
+    monkeypatch.setattr(search, "BUNDLE_TERMS", 200)
+    monkeypatch.setattr(search, "GROUPS", 2)
+    found = search.search(docs, docs.where("doc_id % 4 = 0"), k=5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "explode" not in plan
+    assert found.orderBy("query_id", "rank").collect() == whole
+
+
 def test_licenses_are_found_where_they_stand(spark):
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and its associated documentation files, to deal in the Software without any restriction"
     texts = ["é Released under the MIT License. More.", f"x {mit} y", "the license of the version", None, "", "Licensed under CC BY-NC 4.0.\n" * 2]
