@@ -91,6 +91,18 @@ def test_later_tokens_change_nothing_and_probabilities_add_up():
     assert np.allclose(total, 1)
 
 
+def test_places_that_only_give_context_are_not_worked_out():
+    own, rnd = model(), np.random.default_rng(6)
+    lengths = np.array([3, 0, 500, attention.WINDOW])
+    inputs = [rnd.integers(0, 7, lengths.sum()) for _ in range(3)]
+    text, places, counting = attention.windows(lengths, attention.WINDOW - attention.CONTEXT)
+    whole = own.forward(*(i[places] for i in inputs))[0]
+    before, after, token = (i[places] for i in inputs)
+    late = own.forward(before, after[:, attention.CONTEXT :], token[:, attention.CONTEXT :])[0]
+    assert late.shape[1] == attention.WINDOW - attention.CONTEXT and np.allclose(late, whole[:, attention.CONTEXT :])
+    assert np.allclose(own.changes(lengths, inputs, 5), np.bincount(text, (whole * counting).sum(axis=1), len(lengths)))
+
+
 @pytest.mark.parametrize("stride", [attention.WINDOW, attention.WINDOW - attention.CONTEXT])
 def test_windows_count_each_place_once(stride):
     lengths = np.array([0, 1, attention.WINDOW, attention.WINDOW + 1, 500, 0, 3])
